@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.vocabulary import FOODS, Vocabulary
 
 NUTRIENTS = ("protein_g", "carbs_g", "fat_g", "calories")
+CLASS_FLAGS = ("is_macronutrient", "is_sports_nutrition", "is_whole_food")
 
 # Kilocalories in one gram of each macronutrient.
 CALORIES_PER_GRAM = {"protein_g": 4, "carbs_g": 4, "fat_g": 9}
@@ -27,11 +28,8 @@ def canonical_food(name: Column, vocabulary: Vocabulary = FOODS) -> Column:
 
 def class_flags(food_name: Column, vocabulary: Vocabulary = FOODS) -> dict[str, Column]:
     """The three class flags of a canonical food name, by column name."""
-    return {
-        "is_macronutrient": food_name.isin(*vocabulary.macronutrients),
-        "is_sports_nutrition": food_name.isin(*vocabulary.sports_nutrition),
-        "is_whole_food": food_name.isin(*vocabulary.whole_foods),
-    }
+    classes = (vocabulary.macronutrients, vocabulary.sports_nutrition, vocabulary.whole_foods)
+    return {flag: food_name.isin(*foods) for flag, foods in zip(CLASS_FLAGS, classes)}
 
 
 def food_category(food_name: Column, vocabulary: Vocabulary = FOODS) -> Column:

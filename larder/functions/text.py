@@ -43,3 +43,12 @@ def has_whole_word(text: Column, phrase: str) -> Column:
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in `text`, in order."""
     return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+
+
+def computed_once(costly: Column) -> Column:
+    """`costly`, as a column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the expression into it, which for a keyword
+    search means lower-casing the text once more per keyword. It never does so past a generator.
+    """
+    return F.explode(F.array(costly))

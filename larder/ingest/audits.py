@@ -16,9 +16,10 @@ from larder.ingest.responses import (
     result_count,
     with_keyword_hits,
 )
+from larder.operators.counting import stack, total
 from larder.operators.merge import unseen, unseen_in_history
 from larder.operators.ranking import top_per_key
-from larder.session import materialize
+from larder.scratch import materialize
 from larder.vocabulary import FOODS, Vocabulary
 
 # The most results that one run takes for one search phrase.
@@ -111,18 +112,12 @@ def yield_per_phrase(
         .where("phrases = 1")
     )
     new = unseen_in_history(found, raw_videos, "video_id")
-
-    # Each part adds to one count of its phrase, so one aggregation replaces four outer joins.
-    parts = responses.select("search_phrase").distinct()
-    counts = {
-        "valid_results": (per_video, F.col("valid_results")),
-        "food_videos": (found, F.lit(1)),
-        "new_videos": (new, F.lit(1)),
-        "sole_videos": (sole, F.lit(1)),
-    }
-    for name, (rows, amount) in counts.items():
-        part = rows.select("search_phrase", amount.alias(name))
-        parts = parts.unionByName(part, allowMissingColumns=True)
-    return parts.groupBy("search_phrase").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
-    )
+    parts = [
+        responses.select("search_phrase"),
+        per_video.select("search_phrase", "valid_results"),
+        found.select("search_phrase", F.lit(1).alias("food_videos")),
+        new.select("search_phrase", F.lit(1).alias("new_videos")),
+        sole.select("search_phrase", F.lit(1).alias("sole_videos")),
+    ]
+    counts = map(total, ["valid_results", "food_videos", "new_videos", "sole_videos"])
+    return stack(parts).groupBy("search_phrase").agg(*counts)

@@ -21,7 +21,8 @@ from larder.ingest.responses import ARRIVAL_ORDER, food_results, parse_responses
 from larder.operators.literals import literal_rows
 from larder.operators.merge import unseen_in_history
 from larder.operators.ranking import first_per_key
-from larder.session import in_parallel, materialize
+from larder.scratch import materialize
+from larder.session import in_parallel
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -82,9 +83,8 @@ def _marks(
 
 
 def _marks_table(spark: SparkSession, marks: Mapping[date, datetime]) -> DataFrame:
-    rows = [{"run_date": night, "mark": mark.isoformat()} for night, mark in marks.items()]
-    texts = literal_rows(spark, rows, "run_date date, mark string")
-    return texts.withColumn("mark", F.col("mark").cast("timestamp_ntz"))
+    rows = [{"run_date": night, "mark": mark} for night, mark in marks.items()]
+    return literal_rows(spark, rows, "run_date date, mark timestamp_ntz")
 
 
 def _at_or_after_mark(results: DataFrame, marks: DataFrame) -> DataFrame:

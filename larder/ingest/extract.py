@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import format_iso_seconds, time_literal
 from larder.ingest.responses import ARRIVAL_ORDER, food_results, parse_responses, result_count
+from larder.operators.counting import total
 from larder.operators.merge import unseen
 from larder.operators.ranking import first_per_key
-from larder.session import in_parallel, materialize_measured
+from larder.scratch import materialize
+from larder.session import in_parallel
+from larder.sources.table import Table
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -27,23 +30,23 @@ FIRST_LOOK_BACK = timedelta(days=7)
 
 
 @dataclass(frozen=True)
-class Intake:
-    """Responses that were parsed once, without repeated deliveries, and what was wrong in them."""
+class Skipped:
+    """What could not be used among some responses. A repeated delivery counts once."""
 
-    parsed: DataFrame
     unreadable_responses: int
     invalid_results: int
 
 
 @dataclass(frozen=True)
 class Extract:
-    """A stored batch, one row per video, and how it came about."""
+    """A stored batch, one row per video, and how it came about. Later batches have higher numbers."""
 
+    number: int
     batch: DataFrame
     size: int
-    mark: datetime
-    unreadable_responses: int
-    invalid_results: int
+    run_time: datetime
+    mark: str
+    skipped: Skipped
 
 
 def newest_published(raw_videos: DataFrame) -> datetime | None:
@@ -56,25 +59,23 @@ def high_water_mark(raw_videos: DataFrame, run_time: datetime) -> datetime:
     return newest_published(raw_videos) or run_time - FIRST_LOOK_BACK
 
 
-def take_in(responses: DataFrame) -> Intake:
-    """Parse each distinct response once, counting what cannot be used instead of failing on it."""
-    parsed, counts = materialize_measured(
-        parse_responses(responses.dropDuplicates(["response_id"])),
-        "responses",
-        unreadable_responses=F.count_if(~F.col("is_readable")),
-        invalid_results=F.coalesce(F.sum(result_count(valid=False)), F.lit(0)),
-    )
-    log.info("Skipped: %s", counts)
-    return Intake(parsed, **counts)
+def take_in(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Skipped]:
+    """Parse `responses` once, counting what cannot be used instead of failing on it.
 
+    Unreadable bodies are kept in the table `unreadable_responses`, so they can be fetched again.
+    """
+    parsed = parse_responses(responses).withColumn("invalid_results", result_count(valid=False))
+    parsed = materialize(parsed, "responses")
+    faulty = parsed.where("not is_readable or invalid_results > 0").drop("results").distinct()
+    tallies = faulty.agg(F.count_if(~F.col("is_readable")), total("invalid_results"))
+    counts, _ = in_parallel(warehouse.spark, tallies.first, lambda: _set_aside(faulty, warehouse))
+    log.info("Skipped %d unreadable responses and %d invalid results", *counts)
+    return parsed, Skipped(*counts)
 
-def set_aside_unreadable(intake: Intake, warehouse: Warehouse) -> None:
-    """Keep unreadable bodies in `unreadable_responses`, once each, so they can be fetched again."""
+
+def _set_aside(faulty: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse["unreadable_responses"]
-    if table.exists() and not intake.unreadable_responses:
-        return
-    rows = intake.parsed.where(~F.col("is_readable"))
-    rows = rows.select("response_id", "fetched_at", "search_phrase", "body")
+    rows = faulty.where("not is_readable").select("response_id", "fetched_at", "search_phrase", "body")
     table.append(unseen(rows, table.read(), "response_id") if table.exists() else rows)
 
 
@@ -101,21 +102,36 @@ def extract(
     vocabulary: Vocabulary = FOODS,
 ) -> Extract:
     """Store, as `extracted_videos`, the food videos published at or after the high-water mark."""
-    spark = warehouse.spark
-    mark, intake = in_parallel(
-        spark, lambda: high_water_mark(raw_videos, run_time), lambda: take_in(responses)
+    mark, (parsed, skipped) = in_parallel(
+        warehouse.spark,
+        lambda: high_water_mark(raw_videos, run_time),
+        lambda: take_in(responses, warehouse),
     )
-    found = food_results(intake.parsed, vocabulary)
-    batch = first_result_per_video(found.where(F.col("published_at") >= time_literal(mark)))
-    notes = {
-        "run_time": run_time.isoformat(),
-        "mark": format_iso_seconds(mark),
-        "unreadable_responses": intake.unreadable_responses,
-        "invalid_results": intake.invalid_results,
-    }
-    # The batch is stored last: a run that finds it goes straight on to the load.
-    set_aside_unreadable(intake, warehouse)
+    recent = food_results(parsed, vocabulary).where(F.col("published_at") >= time_literal(mark))
     table = warehouse["extracted_videos"]
-    size = table.replace(batch, **notes)
-    log.info("Extracted %d videos published since %s", size, notes["mark"])
-    return Extract(table.read(), size, mark, intake.unreadable_responses, intake.invalid_results)
+    size = table.replace(
+        first_result_per_video(recent),
+        run_time=run_time.isoformat(),
+        mark=format_iso_seconds(mark),
+        skipped=asdict(skipped),
+    )
+    log.info("Extracted %d videos published since %s", size, format_iso_seconds(mark))
+    return _described(table, size)
+
+
+def last_extract(warehouse: Warehouse) -> Extract:
+    """The batch that was extracted last, from stored state alone."""
+    table = warehouse["extracted_videos"]
+    return _described(table, table.read().count())
+
+
+def _described(table: Table, size: int) -> Extract:
+    version = table.version()
+    return Extract(
+        number=version.number,
+        batch=table.read(),
+        size=size,
+        run_time=datetime.fromisoformat(version.notes["run_time"]),
+        mark=version.notes["mark"],
+        skipped=Skipped(**version.notes["skipped"]),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import time_literal
 from larder.operators.merge import unseen_in_history
-from larder.session import materialize
+from larder.scratch import materialize
 from larder.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

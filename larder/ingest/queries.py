@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.ingest import audits
 from larder.ingest.backfill import load_nights
-from larder.ingest.extract import Extract, extract, set_aside_unreadable, take_in
+from larder.ingest.extract import Extract, extract, take_in
 from larder.ingest.load import load, repair_ledger
 from larder.ingest.responses import flatten_results
 from larder.schedule import RUN_TIME
@@ -19,9 +19,8 @@ from larder.sources.warehouse import Warehouse
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of the landed responses, typed and marked valid or not."""
-    intake = take_in(landed_responses(spark, data_dir))
-    set_aside_unreadable(intake, Warehouse.scratch(spark))
-    return flatten_results(intake.parsed)
+    parsed, _ = take_in(landed_responses(spark, data_dir).distinct(), Warehouse.scratch(spark))
+    return flatten_results(parsed)
 
 
 def extract_videos(spark: SparkSession, data_dir: str) -> DataFrame:

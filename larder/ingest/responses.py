@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import searchable_text, substring_hits
+from larder.functions.text import computed_once, searchable_text, substring_hits
 from larder.functions.times import parse_iso_seconds
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -109,9 +109,7 @@ def with_keyword_hits(results: DataFrame, vocabulary: Vocabulary = FOODS) -> Dat
     """The valid results with `mentioned_foods`: the keywords in their text, '' if there is none."""
     texts = results.where("is_valid").withColumn("text", searchable_text())
     hits = substring_hits(F.col("text"), vocabulary.keywords)
-    # Passing the hits through a generator keeps later filters on them from being pushed below the
-    # projection, where the text would be lower-cased again for every keyword.
-    return texts.withColumn("mentioned_foods", F.explode(F.array(hits))).drop("text")
+    return texts.withColumn("mentioned_foods", computed_once(hits)).drop("text")
 
 
 def food_results(parsed: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:

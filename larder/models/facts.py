@@ -19,12 +19,17 @@ from larder.operators.keys import composite_key
 from larder.vocabulary import FOODS, Vocabulary
 
 
+def is_fact(calendar: Calendar = CALENDAR) -> Column:
+    """Whether a mention can be keyed to a channel and a day."""
+    return F.col("has_channel") & calendar.covers("published_date")
+
+
 def facts_of(
     raw_videos: DataFrame, vocabulary: Vocabulary = FOODS, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The named facts of raw videos, in one shuffle and without building any dimension."""
     mentions = latest_mentions(stage(raw_videos), vocabulary)
-    return mentions.where(F.col("has_channel") & calendar.covers("published_date")).select(
+    return mentions.where(is_fact(calendar)).select(
         "video_id",
         "food_name",
         "channel_title_normalized",

@@ -22,14 +22,15 @@ def usda_columns() -> list[Column]:
 def food_mart(facts: DataFrame, dim_foods: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Mention counts, active span, nutrition and ranks per food, from the keyed facts.
 
-    Facts are reduced to one row per food_key before the food's attributes are joined on.
+    Facts are reduced to one row per food_key before the food's attributes are joined on. A video
+    has at most one fact per food, so counting facts counts videos, and no video id is shuffled.
     """
     totals = (
         facts.join(dim_date, "date_key")
         .groupBy("food_key")
         .agg(
-            F.count_distinct("video_id").alias("video_mention_count"),
-            F.count("*").alias("total_mentions"),
+            F.count("*").alias("video_mention_count"),
+            F.sum("mention_count").alias("total_mentions"),
             F.min("full_date").alias("first_mentioned"),
             F.max("full_date").alias("last_mentioned"),
         )

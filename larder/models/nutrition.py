@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.foods import CALORIES_PER_GRAM, NUTRIENTS, calorie_pct, measured_or_zero
 from larder.functions.text import normalized
-from larder.operators.ranking import first_per_key
+from larder.operators.counting import stack
+from larder.operators.ranking import RANGE, first_per_key, in_sorted_ranges
 
 REVISION_ORDER = ("revised_at", "revision_id")
 
@@ -46,43 +47,40 @@ def version_history(raw_foods: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every distinct state of each entry's nutrients, numbered, with the time it was valid.
 
     The raw_foods row is the first state and has no start. A state equal to the one before it is
-    dropped. No task sorts a whole entry: states are compared within calendar months, and one
-    summary row per entry and month carries what neighbouring months need from each other.
+    dropped. No task has to sort a whole entry: states are cut into ranges of equal size and
+    compared within those, and a summary of each piece carries what its neighbours need to know.
     """
     nutrients = F.struct(*NUTRIENTS).alias("nutrients")
     original = raw_foods.select("fdc_id", nutrients)
     revised = revisions.select("fdc_id", nutrients, "revised_at", "revision_id")
-    states = first_per_key(
-        original.unionByName(revised, allowMissingColumns=True),
-        ["fdc_id", "revised_at"],
-        [F.desc("revision_id")],
-    )
-    month = F.coalesce(F.year("revised_at") * 12 + F.month("revised_at"), F.lit(0))
-    in_month = Window.partitionBy("fdc_id", "month").orderBy("revised_at")
+    moment = ["fdc_id", "revised_at"]
+    states = first_per_key(stack([original, revised]), moment, [F.desc("revision_id")])
+    in_piece = Window.partitionBy("fdc_id", RANGE).orderBy("revised_at")
 
-    # A month's first state is kept for now: only the month before can tell whether it is a change.
+    # A piece's first state is kept for now: only the piece before can tell whether it is a change.
     candidates = (
-        states.withColumn("month", month)
-        .withColumn("before", F.lag("nutrients").over(in_month))
+        in_sorted_ranges(states, moment)
+        .withColumn("before", F.lag("nutrients").over(in_piece))
         .where(~F.col("nutrients").eqNullSafe(F.col("before")))
         .select(
             "fdc_id",
-            "month",
+            RANGE,
             "nutrients",
             "revised_at",
-            F.row_number().over(in_month).alias("place"),
-            F.lead("revised_at").over(in_month).alias("next_in_month"),
+            F.row_number().over(in_piece).alias("place"),
+            F.lead("revised_at").over(in_piece).alias("next_in_piece"),
         )
     )
-    valid_to = F.coalesce("next_in_month", "next_after_month")
+    version = F.col("versions_before") + F.col("place") - F.col("repeats")
+    valid_to = F.coalesce("next_in_piece", "next_after_piece")
+    # Only the entries that a cut runs through have links, so there are at most two per range.
     return (
-        candidates.join(_month_links(candidates), ["fdc_id", "month"])
+        candidates.join(F.broadcast(_links_between_pieces(candidates)), ["fdc_id", RANGE], "left")
+        .fillna(0, ["repeats", "versions_before"])
         .where(F.col("place") > F.col("repeats"))
         .select(
             "fdc_id",
-            (F.col("versions_before") + F.col("place") - F.col("repeats"))
-            .cast("int")
-            .alias("version"),
+            version.cast("int").alias("version"),
             "nutrients.*",
             F.col("revised_at").alias("valid_from"),
             valid_to.alias("valid_to"),
@@ -91,27 +89,31 @@ def version_history(raw_foods: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def _month_links(candidates: DataFrame) -> DataFrame:
-    """Per entry and month: if it opens with a repeat, the versions before it, the next change."""
-    months = candidates.groupBy("fdc_id", "month").agg(
+def _links_between_pieces(candidates: DataFrame) -> DataFrame:
+    """Per piece of a cut entry: if it opens with a repeat, the versions before, the next change."""
+    pieces = candidates.groupBy("fdc_id", RANGE).agg(
         F.count("*").alias("states"),
         F.min_by("nutrients", "place").alias("opening"),
         F.max_by("nutrients", "place").alias("closing"),
         F.min("revised_at").alias("first_at"),
-        F.min("next_in_month").alias("second_at"),
+        F.min("next_in_piece").alias("second_at"),
     )
-    forwards = Window.partitionBy("fdc_id").orderBy("month")
-    backwards = Window.partitionBy("fdc_id").orderBy(F.desc("month"))
+    forwards = Window.partitionBy("fdc_id").orderBy(RANGE)
+    backwards = Window.partitionBy("fdc_id").orderBy(F.desc(RANGE))
     earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     repeats = F.col("opening").eqNullSafe(F.lag("closing").over(forwards)).cast("int")
     first_change = F.when(F.col("repeats") == 0, F.col("first_at")).otherwise(F.col("second_at"))
     versions_before = F.sum(F.col("states") - F.col("repeats")).over(earlier)
-    return months.withColumn("repeats", repeats).select(
-        "fdc_id",
-        "month",
-        "repeats",
-        F.coalesce(versions_before, F.lit(0)).alias("versions_before"),
-        F.min(first_change).over(later).alias("next_after_month"),
+    return (
+        pieces.withColumn("repeats", repeats)
+        .select(
+            "fdc_id",
+            RANGE,
+            "repeats",
+            versions_before.alias("versions_before"),
+            F.min(first_change).over(later).alias("next_after_piece"),
+        )
+        .where(F.col("versions_before").isNotNull() | F.col("next_after_piece").isNotNull())
     )

@@ -10,7 +10,8 @@ from larder.functions.text import normalized
 from larder.operators.ranking import first_per_key
 from larder.vocabulary import FOODS, Vocabulary
 
-FOOD_MENTION_COLUMNS = ("video_id", "food_name", "title_clean", "published_date", "year", "month")
+# Of the rows in which a video mentions a food, the last in this order counts.
+MENTION_ORDER = ("published_date", "loaded_at")
 
 
 def stage(raw_videos: DataFrame) -> DataFrame:
@@ -46,19 +47,26 @@ def channel_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def mention_rows(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
+def mention_rows(
+    staged: DataFrame, vocabulary: Vocabulary = FOODS, *extra_columns: str
+) -> DataFrame:
     """One row per staged row and non-blank entry of its list, under the food's canonical name.
 
     A video that was loaded twice, or lists two synonyms, repeats here. Works on streams too.
     """
     described = staged.select(
-        *[name for name in FOOD_MENTION_COLUMNS if name != "food_name"],
+        "video_id",
+        "title_clean",
         "published_at",
+        "published_date",
+        "year",
+        "month",
         "loaded_at",
         "extracted_foods",
         normalized("channel_title_clean").alias("channel_title_normalized"),
         # Lets jobs that only need to know whether there is a channel leave its name unshuffled.
         F.col("channel_title_clean").isNotNull().alias("has_channel"),
+        *extra_columns,
     )
     return (
         described.withColumn("entry", F.explode_outer("extracted_foods"))
@@ -70,10 +78,17 @@ def mention_rows(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame
 
 def latest_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
     """One row per video and food: that of the latest published date, then of the latest load."""
-    newest_first = [F.desc("published_date"), F.desc("loaded_at")]
+    newest_first = [F.desc(name) for name in MENTION_ORDER]
     return first_per_key(mention_rows(staged, vocabulary), ["video_id", "food_name"], newest_first)
 
 
+def food_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
+    """The latest mentions with the columns that the warehouse offers as a view."""
+    return latest_mentions(staged, vocabulary).select(
+        "video_id", "food_name", "title_clean", "published_date", "year", "month"
+    )
+
+
 def video_foods(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
     """The distinct pairs of video_id and food_name, for jobs that need nothing else of a mention."""
     return mention_rows(staged, vocabulary).select("video_id", "food_name").distinct()

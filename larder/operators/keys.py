@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most tasks that can hand out keys at once.
-KEY_LANES = 4096
+# A row's lane is the number that this many hexadecimal digits of its natural key's MD5 spell.
+LANE_DIGITS = 3
+KEY_LANES = 16**LANE_DIGITS
 
 
 def with_surrogate_keys(
@@ -23,11 +24,12 @@ def with_surrogate_keys(
     highest = F.lit(0)
     if stored is not None:
         highest = stored.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
-    lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
-    unkeyed_first = Window.partitionBy(lane).orderBy(F.asc_nulls_first(column), natural_key)
+    lane = F.conv(F.substring(F.md5(natural_key), 1, LANE_DIGITS), 16, 10).cast("int")
+    unkeyed_first = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(column), natural_key)
     turn = F.row_number().over(unkeyed_first).cast("bigint") - 1
-    key = F.coalesce(column, highest + turn * KEY_LANES + lane + 1)
-    return rows.select(key.alias(column), *[name for name in rows.columns if name != column])
+    key = F.coalesce(column, highest + turn * KEY_LANES + F.col("_lane") + 1)
+    others = [name for name in rows.columns if name != column]
+    return rows.withColumn("_lane", lane).select(key.alias(column), *others)
 
 
 def composite_key(*parts: str) -> Column:

@@ -1,19 +1,24 @@
-"""Short lists from settings, such as keywords or test names, as DataFrames."""
+"""Short lists from settings, such as keywords or test names, as columns and DataFrames."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def literal_array(rows: Iterable[Mapping[str, Any]], schema: str) -> Column:
+    """`rows` as one constant array of structs. Dates and times may be among the values."""
+    text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
+    return F.from_json(F.lit(text), f"array<struct<{schema}>>")
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """`rows` as a DataFrame that lives in the plan itself.
 
     Unlike `createDataFrame`, this starts no Python workers and the planner knows that it is small.
     """
-    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(rows, schema)))

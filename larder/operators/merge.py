@@ -52,3 +52,16 @@ def changed_rows(
         .where(F.col("_stored").isNull() | is_change)
         .select(*incoming.columns, *[F.col(f"_stored.{name}") for name in carried])
     )
+
+
+def with_merge_action(
+    after: DataFrame, before: DataFrame, key: str, compared: Sequence[str]
+) -> DataFrame:
+    """A table after a merge, with each row's earlier state in the struct `before`.
+
+    merge_action is inserted, updated or unchanged, going by the `compared` columns.
+    """
+    earlier = before.select(key, F.struct(*before.columns).alias("before"))
+    same = F.struct(*compared).eqNullSafe(F.struct(*[f"before.{name}" for name in compared]))
+    action = F.when(F.col(f"before.{key}").isNull(), "inserted").when(same, "unchanged")
+    return after.join(earlier, key, "left").withColumn("merge_action", action.otherwise("updated"))

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import materialize
+from larder.scratch import materialize
 
 Order = Sequence[Column | str]
 
+RANGE = "_range"
+
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The first `k` rows of each key, numbered from 1 in the column `rank`.
@@ -33,28 +35,35 @@ def top(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias(rank), "*")
 
 
+def in_sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut `rows` along `order` into ranges of similar size, numbered in the column RANGE.
+
+    The bounds come from a sample and differ between attempts, so the cut is stored before use.
+    """
+    cut = rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
+    return materialize(cut, "ranges")
+
+
 def with_ranks(rows: DataFrame, order: Order, ranks: Mapping[str, Sequence[str]]) -> DataFrame:
     """Number all rows from 1 by `order`, which must leave no ties.
 
     `ranks` maps each new column to the low-cardinality columns within which it counts; an empty
-    list counts overall. Rows are cut into sorted ranges and numbered within their range, and the
-    sizes of the earlier ranges are added. Range bounds come from a sample, so the cut is stored
-    before it is used twice.
+    list counts overall. Rows are numbered within sorted ranges, and the sizes of the earlier
+    ranges are added.
     """
-    cut = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    cut = materialize(cut, "ranges")
-    groups = sorted({name for within in ranks.values() for name in within})
+    cut = in_sorted_ranges(rows, order)
+    cell = [RANGE, *sorted({name for within in ranks.values() for name in within})]
 
     # One row per shuffle partition and group: small enough for one window and for a broadcast.
-    sizes = cut.groupBy("_range", *groups).count()
+    sizes = cut.groupBy(*cell).count()
     offsets = sizes.select(
-        *[F.col(name).alias(f"_of_{name}") for name in ("_range", *groups)],
+        *[F.col(name).alias(f"_of_{name}") for name in cell],
         *[_rows_before(within).alias(f"_before_{rank}") for rank, within in ranks.items()],
     )
-    same_cell = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in ("_range", *groups)]
+    same_cell = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in cell]
 
     def place(rank: str, within: Sequence[str]) -> Column:
-        in_range = F.row_number().over(Window.partitionBy("_range", *within).orderBy(*order))
+        in_range = F.row_number().over(Window.partitionBy(RANGE, *within).orderBy(*order))
         return (F.col(f"_before_{rank}") + in_range).alias(rank)
 
     return cut.join(F.broadcast(offsets), same_cell).select(
@@ -63,7 +72,5 @@ def with_ranks(rows: DataFrame, order: Order, ranks: Mapping[str, Sequence[str]]
 
 
 def _rows_before(within: Sequence[str]) -> Column:
-    earlier = (
-        Window.partitionBy(*within).orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(*within).orderBy(RANGE).rangeBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum("count").over(earlier), F.lit(0))

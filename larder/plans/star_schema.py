@@ -15,11 +15,11 @@ from larder.models.calendar import CALENDAR, Calendar
 from larder.models.dimensions import channel_members, food_members, revised_food_members
 from larder.models.facts import keyed_facts, with_names
 from larder.models.mart import food_mart
-from larder.models.staging import FOOD_MENTION_COLUMNS, latest_mentions, mention_rows, stage
+from larder.models.staging import MENTION_ORDER, food_mentions, latest_mentions, mention_rows, stage
 from larder.operators.keys import with_surrogate_keys
 from larder.operators.merge import changed_rows, unseen, unseen_in_history
 from larder.session import in_parallel
-from larder.sources.table import Table
+from larder.sources.table import IS_DELETED, Table
 from larder.sources.warehouse import Warehouse
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -73,7 +73,7 @@ class StarSchema:
 
     def views(self) -> dict[str, DataFrame]:
         """The models that are recomputed on every read instead of being stored."""
-        mentions = latest_mentions(self.staged, self.vocabulary).select(*FOOD_MENTION_COLUMNS)
+        mentions = food_mentions(self.staged, self.vocabulary)
         return {"stage_videos": self.staged, "food_mentions": mentions}
 
     def tables(self) -> dict[str, DataFrame]:
@@ -121,8 +121,22 @@ class StarSchema:
         members = revised_food_members(table.read(), revisions)
         return self._store_dimension(table, members, "food_key", Mode.UPSERT)
 
-    def keyed(self, staged: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """The facts of `staged`, with their keys from the stored dimensions."""
+    def merge_facts(self) -> int:
+        """Merge the facts of `raw_videos`, which may be any part of the history, in any order.
+
+        A mention is written only if it is later than the stored one. If the later one is no fact,
+        it is stored as a deletion, which also keeps an older row from bringing the fact back.
+        """
+        table = self.warehouse["fact_mentions"]
+        is_fact = F.col("date_key").isNotNull() & F.col("channel_key").isNotNull()
+        rows = self._keyed(self.staged, keep_unmatched=True).withColumn(IS_DELETED, ~is_fact)
+        if table.exists():
+            day = {"published_date": F.col("published_at").cast("date")}
+            stored = table.read(with_deleted=True).withColumns(day)
+            rows = changed_rows(rows.withColumns(day), stored, "mention_key", MENTION_ORDER)
+        return table.upsert(self._with_created_at(rows.drop("published_date")))
+
+    def _keyed(self, staged: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         return keyed_facts(
             latest_mentions(staged, self.vocabulary),
             self.warehouse["dim_foods"].read(),
@@ -173,12 +187,12 @@ class StarSchema:
     def _store_facts(self, mode: Mode) -> int:
         table = self.warehouse["fact_mentions"]
         if mode is Mode.REBUILD or not table.exists():
-            rows, write = self.keyed(self.staged), table.replace
+            rows, write = self._keyed(self.staged), table.replace
         elif mode is Mode.INSERT:
             # No mention_key of these videos is stored, so merging on it comes down to appending.
-            rows, write = self.keyed(self._rows_of_videos_without_facts(table)), table.append
+            rows, write = self._keyed(self._rows_of_videos_without_facts(table)), table.append
         else:
-            rows = changed_rows(self.keyed(self.staged), table.read(), "mention_key")
+            rows = changed_rows(self._keyed(self.staged), table.read(), "mention_key")
             write = table.upsert
         return write(self._with_created_at(rows))
 

@@ -1,6 +1,6 @@
 """The moments that the named queries are pinned to, so that their results can be reproduced."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 # The nightly run that the queries perform.
 RUN_TIME = datetime(2027, 1, 4, 2)
@@ -8,3 +8,9 @@ RUN_TIME = datetime(2027, 1, 4, 2)
 # Queries that follow a table across two runs place the earlier one here. It sees the rows loaded
 # before this moment; the later one, at RUN_TIME, sees all.
 EARLIER_RUN_TIME = datetime(2025, 1, 1)
+
+# The start and the exclusive end of the quarter that the range read of the fact table asks for.
+REPORT_QUARTER = (datetime(2025, 4, 1), datetime(2025, 7, 1))
+
+# The first month that is forecast. Only facts from before it are learned from.
+FORECAST_START = date(2026, 1, 1)

@@ -1,15 +1,13 @@
-"""The Spark session, the cluster's shared scratch space, and running independent jobs together."""
+"""The Spark session, and running independent jobs together."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,44 +31,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
-    return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_dir(spark).rstrip('/')}/larder/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into Parquet in the shared folder, and read them back.
-
-    This cuts the lineage in a way that survives lost executors. It also gives the planner the
-    true size, so it broadcasts the result only when that is small, and leaves a plain scan that
-    adaptive execution can pair with the split partitions of a hot join key.
-    """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_measured(
-    rows: DataFrame, label: str, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning the named aggregates, taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named), label), observation.get
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once so that none leaves the cluster idle; return results."""
     if len(steps) < 2:

@@ -9,7 +9,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,6 +19,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def create_until_exit(self) -> None:
+        """Make the folder for as long as the application runs. One that exists is left alone."""
+        if not self.exists():
+            self._files.mkdirs(self._root)
+            self._files.deleteOnExit(self._root)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -27,6 +27,19 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input folder keeps the table `name`, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, a Parquet file or folder at `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The input table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def stream_files(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the table `name` as a stream, from a folder that Parquet files are added to."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)

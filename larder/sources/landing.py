@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import scratch_path
+from larder.scratch import scratch_path
 from larder.sources.folders import Folder
 from larder.sources.inputs import SCHEMAS, read_input
 
@@ -26,9 +26,13 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS).json(landing_dir)
 
 
-def stream_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The responses in a landing folder as a stream that picks up each new file once."""
-    return spark.readStream.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS).json(landing_dir)
+def stream_landed(
+    spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The responses in a landing folder as a stream that takes each file once, oldest first."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS, **limit)
+    return reader.json(landing_dir)
 
 
 def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from larder.sources.folders import Folder
 
 COMMIT = "commit"
 
-# In an upsert, a true value in this column removes the stored row with that key.
+# A row with a true value in this column is a deletion: it replaces its key's row and is hidden.
 IS_DELETED = "is_deleted"
 
 # Reading costs one anti join against the upserted keys; this many upserts trigger a rewrite.
@@ -30,18 +29,14 @@ UPSERTS_BEFORE_COMPACTION = 16
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, its commit folders, and the writers' notes."""
+    """One state of a table: its column types, its commit folders, and the writers' notes."""
 
     number: int = 0
-    schema: str | None = None
+    columns: dict[str, str] = field(default_factory=dict)
     commits: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema)) if self.schema else StructType()
-
 
 class Table:
     """A stored table. `key` is needed for upserts; `layout` arranges rows before each write."""
@@ -72,19 +67,21 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at an earlier version number."""
-        state = self.version() if version is None else self._load(version)
-        return self._scan(state).select(*state.columns.names)
+    def read(self, with_deleted: bool = False) -> DataFrame:
+        """The table as it is now. The DataFrame keeps showing this state after later writes."""
+        return self._scan(with_deleted).drop(COMMIT)
 
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after an earlier version; all rows for version 0."""
-        state = self.version()
         seen = max(self._load(version).commits) if version else 0
-        return self._scan(state).where(F.col(COMMIT) > seen).select(*state.columns.names)
+        return self._scan().where(F.col(COMMIT) > seen).drop(COMMIT)
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
-        """Make `rows` the whole table. Like every write, this returns the rows written."""
+        """Make `rows` the whole table.
+
+        Like every write, this returns the number of rows written, and stores `notes` in the same
+        step, so that a job can record how far it has come without a second write that might fail.
+        """
         return self._commit(rows, Version(notes=self.version().notes), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
@@ -98,52 +95,53 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on.")
-        written = self._commit(rows, self.version(), notes, supersedes=True)
+        written = self._commit(rows, self.version(), notes, supersedes=self.exists())
         if len(self.version().upserts) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
         return written
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit, leaving out superseded ones."""
-        self.replace(self.read())
+        self.replace(self.read(with_deleted=True))
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
-    def _scan(self, state: Version) -> DataFrame:
+    def _scan(self, with_deleted: bool = False) -> DataFrame:
+        state = self.version()
         if not state.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
+        columns = {**state.columns, COMMIT: "int"}
         rows = (
-            self.spark.read.schema(state.columns.add(IS_DELETED, "boolean").add(COMMIT, "int"))
+            self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
             .option("basePath", self.path)
             .parquet(*[f"{self.path}/{COMMIT}={commit}" for commit in state.commits])
+            .select(*columns)
         )
-        if not state.upserts:
-            return rows
-        later = rows.where(F.col(COMMIT).isin(state.upserts)).select(*self.key, COMMIT)
-        superseded = F.col(f"row.{COMMIT}") < F.col(f"later.{COMMIT}")
-        for name in self.key:
-            superseded &= F.col(f"row.{name}") == F.col(f"later.{name}")
-        current = rows.alias("row").join(later.alias("later"), superseded, "left_anti")
-        return current.where(~F.col(IS_DELETED).eqNullSafe(True))
+        if state.upserts:
+            later = rows.where(F.col(COMMIT).isin(state.upserts)).select(*self.key, COMMIT)
+            same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in self.key]
+            is_older = F.col(f"row.{COMMIT}") < F.col(f"later.{COMMIT}")
+            rows = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
+        if IS_DELETED in columns and not with_deleted:
+            rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
+        return rows
 
     def _commit(
         self, rows: DataFrame, base: Version, notes: dict[str, Any], supersedes: bool = False
     ) -> int:
         previous = self.version()
-        columns = _with_new_columns(base.columns, rows.drop(IS_DELETED).schema)
+        columns = _with_new_columns(base.columns, rows)
         # Folders of failed writes stay behind, unlisted; their numbers are not used again.
-        commit = _last_present(
-            max(previous.commits, default=0), lambda n: self._folder.has(f"{COMMIT}={n}")
-        ) + 1
+        newest = max(previous.commits, default=0)
+        commit = _last_present(newest, lambda n: self._folder.has(f"{COMMIT}={n}")) + 1
         written = self._write(rows, f"{self.path}/{COMMIT}={commit}")
         if written or notes or columns != base.columns:
-            needs_resolving = supersedes and (base.commits or IS_DELETED in rows.columns)
             state = Version(
                 number=previous.number + 1,
-                schema=columns.json(),
+                columns=columns,
                 commits=[*base.commits, commit],
-                upserts=[*base.upserts, commit] if needs_resolving else base.upserts,
+                upserts=[*base.upserts, commit] if supersedes and written else base.upserts,
                 notes={**base.notes, **notes},
             )
             self._folder.publish_text(_version_file(state.number), json.dumps(asdict(state)))
@@ -173,15 +171,9 @@ def _last_present(known: int, is_present: Callable[[int], bool]) -> int:
     return known
 
 
-def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
-    types = {column.name: column.dataType for column in stored}
-    for column in incoming.toNullable():
-        if types.setdefault(column.name, column.dataType) != column.dataType:
-            raise TypeError(
-                f"Column {column.name} is stored as {types[column.name].simpleString()}, "
-                f"not {column.dataType.simpleString()}."
-            )
-    merged = StructType()
-    for name, data_type in types.items():
-        merged.add(name, data_type)
-    return merged
+def _with_new_columns(stored: dict[str, str], rows: DataFrame) -> dict[str, str]:
+    columns = dict(stored)
+    for name, kind in rows.dtypes:
+        if columns.setdefault(name, kind) != kind:
+            raise TypeError(f"Column {name} is stored as {columns[name]}, not {kind}.")
+    return columns

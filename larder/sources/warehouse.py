@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import in_parallel, scratch_path
+from larder.scratch import scratch_path
+from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.table import Table
 
