@@ -14,7 +14,7 @@ from larder.schedule import RUN_TIME
 from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.landing import landed_responses
-from larder.sources.warehouse import Warehouse
+from larder.sources.warehouse import LOADED_TABLES, Warehouse
 
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def load_raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     night, _ = in_parallel(
         spark,
         lambda: _extract(warehouse, data_dir),
-        lambda: warehouse.seed(data_dir, "raw_videos", "processed_videos"),
+        lambda: warehouse.seed(data_dir, *LOADED_TABLES),
     )
     seeded = warehouse["raw_videos"].version().number
     load(night.batch, warehouse, RUN_TIME)
@@ -43,7 +43,7 @@ def load_raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's mark and counts when all responses are loaded night by night."""
-    warehouse = Warehouse.scratch(spark).seed(data_dir, "raw_videos", "processed_videos")
+    warehouse = Warehouse.scratch(spark).seed(data_dir, *LOADED_TABLES)
     return load_nights(read_input(spark, data_dir, "search_responses"), warehouse)
 
 

@@ -18,6 +18,10 @@ class Calendar:
     first_year: int = 2020
     last_year: int = 2026
 
+    def __post_init__(self) -> None:
+        if self.first_year > self.last_year:
+            raise ValueError("A calendar cannot end before it starts.")
+
     @property
     def first_day(self) -> date:
         return date(self.first_year, 1, 1)

@@ -27,7 +27,7 @@ from larder.quality.suite import declared_checks
 from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.landing import landed_responses
-from larder.sources.warehouse import Warehouse
+from larder.sources.warehouse import LOADED_TABLES, Warehouse
 from larder.vocabulary import FOODS, Vocabulary
 
 log = logging.getLogger(__name__)
@@ -101,10 +101,10 @@ def _batch_to_load(
     warehouse: Warehouse, input_dir: str, run_time: datetime, vocabulary: Vocabulary
 ) -> Extract:
     """This run's batch: the one from its first start, whose mark may since have moved, or a new one."""
-    spark, raw = warehouse.spark, warehouse["raw_videos"]
+    spark = warehouse.spark
 
     def seed() -> None:
-        warehouse.seed(input_dir, "raw_videos", "processed_videos")
+        warehouse.seed(input_dir, *LOADED_TABLES)
 
     finished = warehouse["runs"].version().notes.get("batch", 0)
     if warehouse["extracted_videos"].version().number > finished:
@@ -115,7 +115,7 @@ def _batch_to_load(
             return unfinished
         load(unfinished.batch, warehouse, unfinished.run_time)
 
-    stored = raw.read() if raw.exists() else read_input(spark, input_dir, "raw_videos")
+    stored = warehouse.read_or_input("raw_videos", input_dir)
 
     def new_batch() -> Extract:
         return extract(landed_responses(spark, input_dir), stored, warehouse, run_time, vocabulary)

@@ -77,10 +77,9 @@ class StarSchema:
         return {"stage_videos": self.staged, "food_mentions": mentions}
 
     def tables(self) -> dict[str, DataFrame]:
-        """The sources, the views and the stored models, by name."""
+        """The sources, the views and the models, which must have been built, by name."""
         sources = {"raw_videos": self.raw_videos, "raw_foods": self.raw_foods}
-        stored = [model for model in MODELS if self.warehouse[model].exists()]
-        return sources | self.views() | {model: self.warehouse[model].read() for model in stored}
+        return sources | self.views() | {model: self.warehouse[model].read() for model in MODELS}
 
     def register_views(self) -> None:
         """Make all of `tables` available to `spark.sql` under their names."""

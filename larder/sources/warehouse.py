@@ -11,6 +11,9 @@ from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.table import Table
 
+# The tables that start as copies of input tables and that every load adds to.
+LOADED_TABLES = ("raw_videos", "processed_videos")
+
 
 def clustered_by_publication(facts: DataFrame) -> DataFrame:
     """Give each file its own range of published_at; video_id splits a crowded timestamp."""
@@ -54,6 +57,11 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.path}/{name}", **options)
         return self._tables[name]
 
+    def read_or_input(self, name: str, data_dir: str) -> DataFrame:
+        """The stored table or, until there is one, the input table that it will start from."""
+        table = self[name]
+        return table.read() if table.exists() else read_input(self.spark, data_dir, name)
+
     def seed(self, data_dir: str, *names: str) -> Warehouse:
         """Start the named tables from their input tables, unless they are stored already."""
         copies = [

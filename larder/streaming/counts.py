@@ -21,9 +21,22 @@ from larder.vocabulary import FOODS, Vocabulary
 # A video is late if it was first loaded this many days after its week began, or later.
 LATE_AFTER_DAYS = 14
 
+TABLES = ("running_food_counts", "running_weekly_mentions", "running_load_quality")
 
-def keep_current(totals: DataFrame, warehouse: Warehouse, table: str) -> int:
-    """Bring the warehouse's `table` up to date with a stream of totals; return the batches taken."""
+
+def keep_current(
+    table: str,
+    raw_videos: DataFrame,
+    warehouse: Warehouse,
+    vocabulary: Vocabulary = FOODS,
+    calendar: Calendar = CALENDAR,
+) -> int:
+    """Bring one of TABLES up to date with a stream of raw videos; return the batches taken."""
+    totals = {
+        "running_food_counts": lambda: food_counts(raw_videos, vocabulary),
+        "running_weekly_mentions": lambda: weekly_mentions(raw_videos, vocabulary),
+        "running_load_quality": lambda: load_quality(raw_videos, calendar),
+    }[table]()
     return catch_up(totals, warehouse, table, warehouse[table].upsert, output_mode="update")
 
 

@@ -6,8 +6,6 @@ folder, and returns what the job has stored when it stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.foods import NUTRIENTS
@@ -19,7 +17,7 @@ from larder.scratch import scratch_path
 from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.landing import land_responses, stream_landed
-from larder.sources.warehouse import Warehouse
+from larder.sources.warehouse import LOADED_TABLES, Warehouse
 from larder.streaming import counts, loads
 from larder.streaming.replay import in_fetch_order, replayed
 
@@ -30,7 +28,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landings, _ = in_parallel(
         spark,
         lambda: in_fetch_order(read_input(spark, data_dir, "search_responses")),
-        lambda: warehouse.seed(data_dir, "raw_videos", "processed_videos"),
+        lambda: warehouse.seed(data_dir, *LOADED_TABLES),
     )
     seeded = warehouse["raw_videos"].version().number
     for responses in landings:
@@ -57,22 +55,20 @@ def stream_nutrition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_food_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of how many videos mention each food."""
-    return _running(spark, data_dir, counts.food_counts, "running_food_counts")
+    return _running(spark, data_dir, "running_food_counts")
 
 
 def stream_weekly_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of mentions per week, in which late videos correct past weeks."""
-    return _running(spark, data_dir, counts.weekly_mentions, "running_weekly_mentions")
+    return _running(spark, data_dir, "running_weekly_mentions")
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running report of the raw table's data tests per day of loading."""
-    return _running(spark, data_dir, counts.load_quality, "running_load_quality")
+    return _running(spark, data_dir, "running_load_quality")
 
 
-def _running(
-    spark: SparkSession, data_dir: str, totals_of: Callable[[DataFrame], DataFrame], table: str
-) -> DataFrame:
+def _running(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    counts.keep_current(totals_of(replayed(spark, data_dir, "raw_videos")), warehouse, table)
+    counts.keep_current(table, replayed(spark, data_dir, "raw_videos"), warehouse)
     return warehouse[table].read()

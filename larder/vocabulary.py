@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 
 # What the loader looks for in titles and descriptions. Hits are listed in this order.
 KEYWORDS = (
@@ -32,13 +34,20 @@ WHOLE_FOODS = (
 class Vocabulary:
     """The word lists that a job works with. All entries are lower case and hold no commas."""
 
-    keywords: tuple[str, ...] = KEYWORDS
-    synonyms: Mapping[str, tuple[str, ...]] = field(default_factory=lambda: dict(SYNONYMS))
-    macronutrients: tuple[str, ...] = MACRONUTRIENTS
-    sports_nutrition: tuple[str, ...] = SPORTS_NUTRITION
-    whole_foods: tuple[str, ...] = WHOLE_FOODS
+    keywords: Sequence[str] = KEYWORDS
+    synonyms: Mapping[str, Sequence[str]] = field(default_factory=lambda: dict(SYNONYMS))
+    macronutrients: Sequence[str] = MACRONUTRIENTS
+    sports_nutrition: Sequence[str] = SPORTS_NUTRITION
+    whole_foods: Sequence[str] = WHOLE_FOODS
+
+    @classmethod
+    def from_file(cls, path: str) -> Vocabulary:
+        """The lists in a local JSON object, by field name; those it leaves out are the built-in ones."""
+        return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
     def __post_init__(self) -> None:
+        if not self.keywords:
+            raise ValueError("There must be at least one keyword.")
         for keyword in self.keywords:
             if not keyword or "," in keyword or keyword != keyword.strip(" ").lower():
                 raise ValueError(f"Keyword {keyword!r} must be trimmed, lower case and comma-free.")
