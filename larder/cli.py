@@ -18,8 +18,10 @@ from larder.matching import keywords
 from larder.models.calendar import CALENDAR, Calendar
 from larder.plans.daily import run_daily
 from larder.plans.nutrition import apply_revisions, start_nutrition
-from larder.plans.star_schema import MODELS, Mode, StarSchema
+from larder.plans.reports import REPORTS, stored_report
+from larder.plans.star_schema import MODELS, Mode, StarSchema, register_views
 from larder.quality.checks import run_checks
+from larder.quality.sources import freshness
 from larder.quality.suite import declared_checks
 from larder.session import build_session
 from larder.sources.inputs import read_input, stream_files
@@ -45,11 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def daily_run(args: Arguments) -> int:
     """Load the landed responses, update the models, test and report; or finish a stopped run."""
-    report = run_daily(
+    outcome = run_daily(
         _spark(args), args.input, args.warehouse, args.run_time, args.vocabulary, args.calendar
     )
-    print(json.dumps(asdict(report), default=str))
-    return 0 if report.passed else DATA_TESTS_FAILED
+    print(json.dumps(asdict(outcome), default=str))
+    return 0 if outcome.passed else DATA_TESTS_FAILED
 
 
 def build(args: Arguments) -> None:
@@ -64,10 +66,27 @@ def check(args: Arguments) -> int:
     return 0 if results.passed else DATA_TESTS_FAILED
 
 
+def check_freshness(args: Arguments) -> int:
+    """Test that videos were loaded and responses fetched in the 48 hours before the run time."""
+    warehouse = _warehouse(args)
+    sources = {
+        "raw_videos": warehouse.read_or_input("raw_videos", args.input),
+        "search_responses": landed_responses(warehouse.spark, args.input),
+    }
+    per_source = freshness(sources, args.run_time).collect()
+    print(json.dumps([source.asDict() for source in per_source], default=str))
+    return 0 if all(source.is_fresh for source in per_source) else DATA_TESTS_FAILED
+
+
+def report(args: Arguments) -> None:
+    """Answer a standing question from the stored models."""
+    _deliver(stored_report(args.name, _star(args)), args)
+
+
 def sql(args: Arguments) -> None:
     """Run Spark SQL over the sources and the stored models."""
     star = _star(args)
-    star.register_views()
+    register_views(star.tables())
     _deliver(star.warehouse.spark.sql(args.statement), args)
 
 
@@ -122,6 +141,14 @@ def stream(args: Arguments) -> None:
         counts.keep_current(args.job, arriving("raw_videos"), warehouse, vocabulary, calendar)
 
 
+def compact(args: Arguments) -> None:
+    """Rewrite tables into one folder each, and list the folders that they no longer use."""
+    warehouse = _warehouse(args)
+    for name in args.tables:
+        warehouse[name].compact()
+        print(*warehouse[name].unused_folders(), sep="\n")
+
+
 def query(args: Arguments) -> None:
     """Run a named query on the input tables."""
     _deliver(named_queries()[args.name](_spark(args), args.input), args)
@@ -182,10 +209,10 @@ def _explained(parse: Callable[[str], object]) -> Callable[[str], object]:
     return parsed
 
 
-def _parser() -> argparse.ArgumentParser:
+def _shared_options() -> list[argparse.ArgumentParser]:
+    """The options of commands that read inputs, that use a warehouse, and that return rows."""
     reads, stores, returns = [argparse.ArgumentParser(add_help=False) for _ in range(3)]
     reads.add_argument("--input", required=True, help="folder of the input tables")
-    reads.add_argument("--master", help="Spark master, where spark-submit does not set it")
     stores.add_argument("--warehouse", required=True, help="folder of the stored tables")
     stores.add_argument(
         "--run-time",
@@ -207,8 +234,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     returns.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     returns.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    return [reads, stores, returns]
 
+
+def _parser() -> argparse.ArgumentParser:
+    reads, stores, returns = _shared_options()
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
+    parser.add_argument("--master", help="Spark master, where spark-submit does not set it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -217,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for command in (daily_run, check, revise_nutrition):
+    for command in (daily_run, check, check_freshness, revise_nutrition):
         add(command, reads, stores)
     for command in (load_nights, repair_ledger, backfill_keywords):
         add(command, reads, stores, returns)
@@ -228,6 +260,8 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=["ingest", "star_schema", "nutrition", *counts.TABLES])
     streaming.add_argument("--source", required=True, help="folder that new files arrive in")
     streaming.add_argument("--files-per-batch", type=int)
+    add(compact, stores).add_argument("tables", nargs="+")
+    add(report, reads, stores, returns).add_argument("name", choices=REPORTS)
     add(sql, reads, stores, returns).add_argument("statement")
     add(query, reads, returns).add_argument("name", choices=named_queries(), metavar="name")
     add(list_queries)

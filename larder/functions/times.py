@@ -25,6 +25,11 @@ def format_iso_seconds(moment: datetime) -> str:
     return moment.isoformat(timespec="seconds") + "Z"
 
 
+def iso_seconds(moment: Column) -> Column:
+    """`format_iso_seconds` for a column; `date_format` would go through the session's zone."""
+    return F.concat(F.translate(moment.cast("string").substr(1, 19), " ", "T"), F.lit("Z"))
+
+
 def date_key(day: Column | str | date) -> Column:
     """A day as the integer YYYYMMDD."""
     if isinstance(day, date):

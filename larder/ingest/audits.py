@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.times import time_literal
+from larder.functions.times import iso_seconds, time_literal
 from larder.ingest.extract import newest_published
 from larder.ingest.load import handled_ids
 from larder.ingest.responses import (
@@ -28,18 +30,22 @@ RESULTS_PER_SEARCH = 50
 OUTCOMES = ("unreadable", "answered", "failed", "no_results")
 
 
-def outcomes_per_day(responses: DataFrame) -> DataFrame:
-    """Per fetch date: the responses by outcome, their repeated deliveries and their results."""
-    outcome = (
+def outcome() -> Column:
+    """The first of OUTCOMES that fits a parsed response."""
+    return (
         F.when(~F.col("is_readable"), "unreadable")
         .when(F.size("results") > 0, "answered")
         .when(F.col("has_error"), "failed")
         .otherwise("no_results")
     )
+
+
+def outcomes_per_day(responses: DataFrame) -> DataFrame:
+    """Per fetch date: the responses by outcome, their repeated deliveries and their results."""
     judged = parse_responses(responses).select(
         F.col("fetched_at").cast("date").alias("fetch_date"),
         "response_id",
-        outcome.alias("outcome"),
+        outcome().alias("outcome"),
         result_count(valid=True).alias("valid"),
         result_count(valid=False).alias("invalid"),
     )
@@ -53,6 +59,23 @@ def outcomes_per_day(responses: DataFrame) -> DataFrame:
     )
 
 
+def next_requests(responses: DataFrame, mark: datetime) -> DataFrame:
+    """What the fetcher should ask for next with each search phrase.
+
+    A phrase normally starts from the high-water mark. If its last successful search is older, the
+    mark has moved on through other phrases while this one failed, so it starts from that search.
+    """
+    succeeded_at = F.when(outcome().isin("answered", "no_results"), F.col("fetched_at"))
+    start = F.least("last_success_at", time_literal(mark))
+    return (
+        parse_responses(responses)
+        .groupBy("search_phrase")
+        .agg(F.max(succeeded_at).alias("last_success_at"))
+        .withColumn("published_after", iso_seconds(start))
+        .withColumn("max_results", F.lit(RESULTS_PER_SEARCH))
+    )
+
+
 def first_results(responses: DataFrame, limit: int = RESULTS_PER_SEARCH) -> DataFrame:
     """The first `limit` results, valid or not, of each search phrase on each fetch date."""
     fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")

@@ -45,7 +45,9 @@ def load_nights(
         lambda: before.agg(F.max("published_at"), F.count("*")).first(),
     )
     handled = handled_ids(before, warehouse["processed_videos"].read())
-    timing = found.select("video_id", "run_date", "published_at", *ARRIVAL_ORDER)
+    # Of one night's results with the same video and time, only the first can ever be inserted.
+    offer = ["video_id", "run_date", "published_at"]
+    timing = first_per_key(found.select(*offer, *ARRIVAL_ORDER), offer, ARRIVAL_ORDER)
     insertable = materialize(unseen_in_history(timing, handled, "video_id"), "insertable")
     marks = _marks_table(spark, _settle_marks(insertable, nights, newest))
 
@@ -95,7 +97,10 @@ def _at_or_after_mark(results: DataFrame, marks: DataFrame) -> DataFrame:
 def _nightly_report(
     marks: DataFrame, extracted: DataFrame, added: DataFrame, raw_rows_before: int
 ) -> DataFrame:
-    found = extracted.groupBy("run_date").agg(F.count_distinct("video_id").alias("extracted_videos"))
+    """One row per night, so the calendar bounds the running total's window."""
+    found = extracted.groupBy("run_date").agg(
+        F.count_distinct("video_id").alias("extracted_videos")
+    )
     inserted = added.groupBy(F.col("loaded_at").cast("date").alias("run_date")).agg(
         F.count("*").alias("inserted_videos")
     )

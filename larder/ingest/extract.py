@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from larder.functions.times import format_iso_seconds, time_literal
 from larder.ingest.responses import ARRIVAL_ORDER, food_results, parse_responses, result_count
 from larder.operators.counting import total
-from larder.operators.merge import unseen
 from larder.operators.ranking import first_per_key
 from larder.scratch import materialize
 from larder.session import in_parallel
@@ -39,7 +38,7 @@ class Skipped:
 
 @dataclass(frozen=True)
 class Extract:
-    """A stored batch, one row per video, and how it came about. Later batches have higher numbers."""
+    """A stored batch, one row per video, and how it came about. Batches are numbered in order."""
 
     number: int
     batch: DataFrame
@@ -75,8 +74,9 @@ def take_in(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, Skip
 
 def _set_aside(faulty: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse["unreadable_responses"]
-    rows = faulty.where("not is_readable").select("response_id", "fetched_at", "search_phrase", "body")
-    table.append(unseen(rows, table.read(), "response_id") if table.exists() else rows)
+    unreadable = faulty.where("not is_readable")
+    rows = unreadable.select("response_id", "fetched_at", "search_phrase", "body")
+    table.append(rows.subtract(table.read()) if table.exists() else rows)
 
 
 def first_result_per_video(found: DataFrame, *extra_columns: str) -> DataFrame:

@@ -37,7 +37,8 @@ def insert_videos(batch: DataFrame, warehouse: Warehouse, loaded_at: Column) ->
     stored = raw.read()
     handled = handled_ids(stored, warehouse["processed_videos"].read())
     cut = {name: F.substring(name, 1, limit) for name, limit in TEXT_LIMITS.items()}
-    rows = unseen_in_history(batch, handled, "video_id").withColumns({**cut, "loaded_at": loaded_at})
+    unhandled = unseen_in_history(batch, handled, "video_id")
+    rows = unhandled.withColumns({**cut, "loaded_at": loaded_at})
     inserted = raw.append(rows.select(*[name for name in stored.columns if name in rows.columns]))
     log.info("Loaded %d videos", inserted)
     return inserted

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from larder.ingest import audits
 from larder.ingest.backfill import load_nights
-from larder.ingest.extract import Extract, extract, take_in
+from larder.ingest.extract import Extract, extract, high_water_mark, take_in
 from larder.ingest.load import load, repair_ledger
 from larder.ingest.responses import flatten_results
 from larder.schedule import RUN_TIME
 from larder.session import in_parallel
-from larder.sources.inputs import read_input
+from larder.sources.inputs import read_input, read_spread
 from larder.sources.landing import landed_responses
 from larder.sources.warehouse import LOADED_TABLES, Warehouse
 
@@ -44,7 +44,7 @@ def load_raw_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's mark and counts when all responses are loaded night by night."""
     warehouse = Warehouse.scratch(spark).seed(data_dir, *LOADED_TABLES)
-    return load_nights(read_input(spark, data_dir, "search_responses"), warehouse)
+    return load_nights(_responses(spark, data_dir), warehouse)
 
 
 def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,29 +57,39 @@ def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, unreadable and empty responses per day, so that partial extractions show."""
-    return audits.outcomes_per_day(read_input(spark, data_dir, "search_responses"))
+    return audits.outcomes_per_day(_responses(spark, data_dir))
+
+
+def next_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from which each phrase should be searched next, so that failures leave no gap."""
+    mark = high_water_mark(read_input(spark, data_dir, "raw_videos"), RUN_TIME)
+    return audits.next_requests(_responses(spark, data_dir), mark)
 
 
 def first_results_per_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fifty results of each search phrase on each day."""
-    return audits.first_results(read_input(spark, data_dir, "search_responses"))
+    return audits.first_results(_responses(spark, data_dir))
 
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords in each search result, found by substring as the loader finds them."""
-    return audits.hits_per_result(read_input(spark, data_dir, "search_responses"))
+    return audits.hits_per_result(_responses(spark, data_dir))
 
 
 def videos_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Food videos that were found only after newer ones had been stored."""
-    tables = ("search_responses", "raw_videos", "processed_videos")
-    return audits.shut_out_by_mark(*[read_input(spark, data_dir, name) for name in tables])
+    raw_videos, ledger = [read_input(spark, data_dir, name) for name in LOADED_TABLES]
+    return audits.shut_out_by_mark(_responses(spark, data_dir), raw_videos, ledger)
 
 
 def search_phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each search phrase contributes that is usable, new, or found by no other phrase."""
-    tables = ("search_responses", "raw_videos")
-    return audits.yield_per_phrase(*[read_input(spark, data_dir, name) for name in tables])
+    raw_videos = read_input(spark, data_dir, "raw_videos")
+    return audits.yield_per_phrase(_responses(spark, data_dir), raw_videos)
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "search_responses")
 
 
 def _extract(warehouse: Warehouse, data_dir: str) -> Extract:

@@ -10,7 +10,10 @@ WITH RECURSIVE responses AS (
 ),
 items AS (
     SELECT *, unnest(list) AS item, generate_subscripts(list, 1)::INT AS item_position
-    FROM (SELECT * EXCLUDE (body, document), json_extract(document, '$.items[*]') AS list FROM responses)
+    FROM (
+        SELECT * EXCLUDE (body, document), json_extract(document, '$.items[*]') AS list
+        FROM responses
+    )
 ),
 results AS (
     SELECT response_id, item_position, search_phrase, fetched_at, fetch_date,
@@ -33,12 +36,12 @@ food_results AS (
     ) WHERE len(hits) > 0
 ),
 handled AS (SELECT video_id FROM raw_videos UNION SELECT video_id FROM processed_videos),
+mark AS (SELECT ifnull(max(published_at), '2026-12-28 02:00:00') FROM raw_videos),
 batch AS (
     SELECT DISTINCT ON (video_id) video_id, title, description, channel_title, published_at,
         'https://video.example/watch?v=' || video_id AS url, mentioned_foods,
         year(published_at)::INT AS year
-    FROM food_results
-    WHERE published_at >= (SELECT ifnull(max(published_at), '2026-12-28 02:00:00') FROM raw_videos)
+    FROM food_results WHERE published_at >= (FROM mark)
     ORDER BY fetched_at, response_id, item_position
 ),
 loaded AS (
@@ -66,8 +69,8 @@ offered AS MATERIALIZED (
     FROM food_results
 ),
 history(night, run_date, mark, extracted_videos, inserted_videos, raw_rows, newest, added) AS (
-    SELECT 0::BIGINT, NULL::DATE, NULL::TIMESTAMP, 0::BIGINT, 0::BIGINT, count(*), max(published_at),
-        []::VARCHAR[]
+    SELECT 0::BIGINT, NULL::DATE, NULL::TIMESTAMP, 0::BIGINT, 0::BIGINT, count(*),
+        max(published_at), []::VARCHAR[]
     FROM raw_videos
     UNION ALL
     SELECT night, fetch_date, mark, count(video_id), count(*) FILTER (inserts),
@@ -103,12 +106,25 @@ SELECT fetch_date, count(*) AS responses, sum(deliveries - 1)::BIGINT AS repeate
     count(*) FILTER (document IS NULL) AS unreadable, count(n) AS answered,
     count(*) FILTER (n IS NULL AND (document ->> '$.error') IS NOT NULL) AS failed,
     count(document) FILTER (n IS NULL AND (document ->> '$.error') IS NULL) AS no_results,
-    ifnull(sum(valid), 0)::BIGINT AS valid_results, ifnull(sum(n - valid), 0)::BIGINT AS invalid_results
+    ifnull(sum(valid), 0)::BIGINT AS valid_results,
+    ifnull(sum(n - valid), 0)::BIGINT AS invalid_results
 FROM responses LEFT JOIN (
     SELECT response_id, count(*) AS n, count(*) FILTER (is_valid) AS valid FROM results GROUP BY 1
 ) USING (response_id) GROUP BY 1
 """
 
+NEXT_SEARCH_REQUESTS = f"""{WITH_RESULTS}
+SELECT *, strftime(least(last_success_at, (FROM mark)), '%Y-%m-%dT%H:%M:%SZ') AS published_after,
+    50 AS max_results
+FROM (
+    SELECT search_phrase, max(fetched_at) FILTER (
+        response_id IN (SELECT response_id FROM results)
+        OR (document IS NOT NULL AND (document ->> '$.error') IS NULL)
+    ) AS last_success_at
+    FROM responses GROUP BY 1
+)
+"""
+
 FIRST_RESULTS_PER_SEARCH = f"""{WITH_RESULTS}
 SELECT search_phrase, fetch_date,
     row_number() OVER (
@@ -140,5 +156,6 @@ SELECT search_phrase,
         AS valid_results,
     count(video_id) AS food_videos, count(*) FILTER (is_new) AS new_videos,
     count(*) FILTER (phrases = 1) AS sole_videos
-FROM (SELECT DISTINCT search_phrase FROM responses) p LEFT JOIN finds USING (search_phrase) GROUP BY 1
+FROM (SELECT DISTINCT search_phrase FROM responses) p
+LEFT JOIN finds USING (search_phrase) GROUP BY 1
 """

@@ -41,7 +41,9 @@ def favourite_foods(facts: DataFrame, k: int = 3) -> DataFrame:
     # A sum over a window would gather all of a channel's foods in one task; this join has `k`.
     totals = counts.groupBy(CHANNEL).agg(F.sum("video_count").alias("mentions"))
     share = (F.col("video_count") / F.col("mentions")).alias("mention_share")
-    return leaders.join(totals, CHANNEL).select(CHANNEL, "food_rank", "food_name", "video_count", share)
+    return leaders.join(totals, CHANNEL).select(
+        CHANNEL, "food_rank", "food_name", "video_count", share
+    )
 
 
 def nutrition_profiles(facts: DataFrame, raw_foods: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def rename_groups(raw_videos: DataFrame) -> DataFrame:
     A video links each of its titles to its smallest one, not to each other. All of them end up in
     one group, so counting the video under that smallest title counts it exactly once.
     """
-    titled = raw_videos.select("video_id", normalized("channel_title").alias("node")).where("node != ''")
+    node = normalized("channel_title").alias("node")
+    titled = raw_videos.select("video_id", node).where("node != ''")
     videos = materialize(
         titled.groupBy("video_id").agg(
             F.min("node").alias("smallest"), (F.min("node") < F.max("node")).alias("has_several")
@@ -91,7 +94,7 @@ def rename_groups(raw_videos: DataFrame) -> DataFrame:
         "video-titles",
     )
     linking = lookup(titled, videos.where("has_several"), "video_id")
-    roots = connected_components(linking.select(F.col("node").alias("a"), F.col("smallest").alias("b")))
+    roots = connected_components(linking.select("node", "smallest").toDF("a", "b"))
 
     counted = videos.select(F.col("smallest").alias("node"), F.lit(1).alias("group_videos"))
     channels = materialize(
@@ -99,8 +102,11 @@ def rename_groups(raw_videos: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(total("group_videos"))
         .join(roots, "node", "left")
-        .select(F.col("node").alias(CHANNEL), F.coalesce("root", "node").alias("group_name"), "group_videos"),
+        .withColumn("group_name", F.coalesce("root", "node"))
+        .select(F.col("node").alias(CHANNEL), "group_name", "group_videos"),
         "channel-groups",
     )
-    groups = channels.groupBy("group_name").agg(F.count("*").alias("group_size"), total("group_videos"))
-    return lookup(channels.drop("group_videos"), groups, "group_name").select(CHANNEL, *groups.columns)
+    groups = channels.groupBy("group_name").agg(
+        F.count("*").alias("group_size"), total("group_videos")
+    )
+    return lookup(channels.drop("group_videos"), groups, "group_name")

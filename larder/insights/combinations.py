@@ -1,7 +1,9 @@
-"""Which foods videos mention together. The input is the distinct pairs of video_id and food_name."""
+"""Which foods videos mention together, from the distinct pairs of video_id and food_name."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ def frequent_combinations(video_foods: DataFrame, one_in: int = 500) -> DataFram
     """The sets of two or more foods that at least one in `one_in` videos, and two, all mention."""
     items = _as_baskets(video_foods)
     videos = items.select("basket").distinct().count()
-    return frequent_sets(items, min_baskets=max(2, -(-videos // one_in))).select(
+    return frequent_sets(items, min_baskets=max(2, math.ceil(videos / one_in))).select(
         F.array_join("items", ",").alias("foods"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("video_count"),
-        (F.col("baskets") / videos).alias("support"),
+        F.try_divide("baskets", F.lit(videos)).alias("support"),
     )
 
 

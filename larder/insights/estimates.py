@@ -1,4 +1,4 @@
-"""Estimates from sketches: one pass over the data, with summaries of bounded size in the shuffle."""
+"""Estimates from sketches: one pass over the data, shuffling only summaries of bounded size."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def load_lag(raw_videos: DataFrame) -> DataFrame:
-    """Per year of loading, the extremes and percentiles of the seconds from publishing to loading."""
+    """Per year of loading, the extremes and percentiles of the seconds since publishing."""
     lag = whole_seconds_between("published_at", "loaded_at")
     shares = [percentile / 100 for percentile in LAG_PERCENTILES]
     return (
@@ -99,7 +99,7 @@ def heavy_channels(raw_videos: DataFrame, min_share: float = 0.005) -> DataFrame
         F.sum("total_rows").alias("total_rows"),
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")), "total_rows")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
         .toDF(CHANNEL, "approx_rows", "total_rows")
         .where(F.col("approx_rows") >= 0.75 * min_share * F.col("total_rows"))
     )

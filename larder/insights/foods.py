@@ -13,6 +13,7 @@ from larder.functions.foods import CALORIES_PER_GRAM, calorie_pct
 from larder.models.mart import most_mentioned_first, usda_columns
 from larder.models.nutrition import with_nutrition
 from larder.operators.ranking import top
+from larder.scratch import materialize_measured
 from larder.vocabulary import FOODS, Vocabulary
 
 TOP_FOOD_COLUMNS = (
@@ -31,7 +32,8 @@ def mention_counts(facts: DataFrame) -> DataFrame:
 
 def top_of_mart(mart: DataFrame, k: int = 5) -> DataFrame:
     """The `k` most mentioned foods with their protein and calories, from a stored mart."""
-    return mart.where(F.col("mention_rank") <= k).select(*TOP_FOOD_COLUMNS).orderBy("mention_rank").limit(k)
+    leaders = mart.where(F.col("mention_rank") <= k).select(*TOP_FOOD_COLUMNS)
+    return leaders.orderBy("mention_rank").limit(k)
 
 
 def most_mentioned(facts: DataFrame, raw_foods: DataFrame, k: int = 5) -> DataFrame:
@@ -63,14 +65,15 @@ def overlooked(
 
     Rich means that protein gives at least `min_protein_pct` percent of the food's calories.
     """
-    counts = mention_counts(facts)
-    highest = counts.agg(F.max("video_mention_count")).scalar()
+    counts, overall = materialize_measured(
+        mention_counts(facts), "food-counts", highest=F.max("video_mention_count")
+    )
     protein, calories = F.col("usda_protein_g"), F.col("usda_calories")
     most_calories_per_gram = 100 * CALORIES_PER_GRAM["protein_g"] / min_protein_pct
     return (
         _described(counts, raw_foods)
         .where((calories > 0) & (calories <= most_calories_per_gram * protein))
-        .where(F.col("video_mention_count") * times_rarer <= highest)
+        .where(F.col("video_mention_count") * times_rarer <= overall["highest"])
         .select(
             *counts.columns,
             protein,

@@ -25,7 +25,8 @@ FROM mart WHERE usda_calories > 0 AND usda_calories <= 8 * usda_protein_g
 
 PROTEIN_MYTH = f"""{WITH_MODELS}
 SELECT food_name, count(*) AS video_mention_count, usda_fdc_id IS NOT NULL AS has_nutrition,
-    protein_g AS usda_protein_g, carbs_g AS usda_carbs_g, carbs_g > protein_g AS more_carbs_than_protein
+    protein_g AS usda_protein_g, carbs_g AS usda_carbs_g,
+    carbs_g > protein_g AS more_carbs_than_protein
 FROM facts JOIN foods USING (food_name) WHERE contains(food_name, 'protein') GROUP BY ALL
 """
 
@@ -64,7 +65,8 @@ CATEGORY_SHARE_BY_MONTH = f"""{WITH_MODELS}
 SELECT *, mention_count / sum(mention_count) OVER (PARTITION BY month_start) AS mention_share
 FROM (
     SELECT date_trunc('month', published_date)::DATE AS month_start,
-        CASE WHEN is_macronutrient THEN 'macronutrient' WHEN is_sports_nutrition THEN 'sports_nutrition'
+        CASE WHEN is_macronutrient THEN 'macronutrient'
+            WHEN is_sports_nutrition THEN 'sports_nutrition'
             WHEN is_whole_food THEN 'whole_food' ELSE 'other' END AS category,
         count(*) AS mention_count, count(DISTINCT video_id) AS video_count
     FROM facts JOIN foods USING (food_name) GROUP BY ALL
@@ -76,7 +78,8 @@ SELECT coalesce(m, q, y, 'all') AS period,
     CASE WHEN m IS NOT NULL THEN 'month' WHEN q IS NOT NULL THEN 'quarter'
         WHEN y IS NOT NULL THEN 'year' ELSE 'all' END AS period_kind,
     count(*) AS mention_count, count(DISTINCT video_id) AS video_count,
-    count(DISTINCT channel_title_normalized) AS channel_count, count(DISTINCT food_name) AS food_count
+    count(DISTINCT channel_title_normalized) AS channel_count,
+    count(DISTINCT food_name) AS food_count
 FROM (
     SELECT *, strftime(published_at, '%Y') AS y, y || '-Q' || quarter(published_at) AS q,
         strftime(published_at, '%Y-%m') AS m
@@ -85,7 +88,8 @@ FROM (
 """
 
 TOP_CHANNELS = f"""{WITH_MODELS}
-SELECT row_number() OVER (ORDER BY video_count DESC, channel_title_normalized)::INT AS channel_rank, *
+SELECT row_number() OVER (ORDER BY video_count DESC, channel_title_normalized)::INT
+    AS channel_rank, *
 FROM (
     SELECT channel_title_normalized, count(DISTINCT video_id) AS video_count,
         count(*) AS total_mentions, count(DISTINCT food_name) AS food_count
@@ -114,7 +118,8 @@ members AS (
     FROM (SELECT *, year(first_video_date)::INT AS cohort_year FROM channels_by_run WHERE run = 2)
 )
 SELECT cohort_year, year(published_at)::INT AS active_year,
-    count(DISTINCT channel_title_normalized) AS channel_count, count(DISTINCT video_id) AS video_count,
+    count(DISTINCT channel_title_normalized) AS channel_count,
+    count(DISTINCT video_id) AS video_count,
     channel_count / any_value(cohort_size) AS retention
 FROM staged JOIN members USING (channel_title_normalized) GROUP BY 1, 2
 """
@@ -124,15 +129,19 @@ WITH RECURSIVE titled AS (
     SELECT DISTINCT video_id, lower(trim(channel_title, ' ')) AS channel FROM raw_videos
     WHERE channel <> ''
 ),
-links AS (SELECT DISTINCT a.channel, b.channel AS other FROM titled a JOIN titled b USING (video_id)),
+links AS (
+    SELECT DISTINCT a.channel, b.channel AS other FROM titled a JOIN titled b USING (video_id)
+),
 reached AS (
     FROM links
-    UNION SELECT reached.channel, links.other FROM reached JOIN links ON links.channel = reached.other
+    UNION SELECT reached.channel, links.other
+    FROM reached JOIN links ON links.channel = reached.other
 ),
 named AS (SELECT channel, min(other) AS group_name FROM reached GROUP BY 1)
 SELECT channel AS channel_title_normalized, group_name, group_size, group_videos
 FROM named JOIN (
-    SELECT group_name, count(DISTINCT channel) AS group_size, count(DISTINCT video_id) AS group_videos
+    SELECT group_name, count(DISTINCT channel) AS group_size,
+        count(DISTINCT video_id) AS group_videos
     FROM named JOIN titled USING (channel) GROUP BY 1
 ) USING (group_name)
 """
@@ -152,13 +161,14 @@ grown(video_id, foods, last_food, set_size) AS (
     UNION ALL
     SELECT grown.video_id, foods || ',' || food_name, food_name, set_size + 1
     FROM grown JOIN mentions ON mentions.video_id = grown.video_id AND food_name > last_food
-    QUALIFY count(*) OVER (PARTITION BY foods, food_name) >= (SELECT greatest(2, n / 500) FROM everyone)
+    QUALIFY count(*) OVER (PARTITION BY foods, food_name)
+        >= (SELECT greatest(2, n / 500) FROM everyone)
 )
 SELECT foods, set_size, count(*) AS video_count, count(*) / (FROM everyone) AS support
 FROM grown WHERE set_size > 1 GROUP BY 1, 2
 """
 
-# The true numbers that the two estimates of reach are held against.
+# The true numbers that the estimates are held against.
 EXACT_FOOD_REACH = f"""{WITH_MODELS}
 SELECT food_name, count(DISTINCT video_id) AS videos,
     count(DISTINCT channel_title_normalized) AS channels
@@ -166,6 +176,17 @@ FROM listed GROUP BY 1
 """
 
 EXACT_REACH_ROLLUP = f"""{WITH_MODELS}
-SELECT food_name, period, count(*) AS mention_count, count(DISTINCT channel_title_normalized) AS channels
+SELECT food_name, period, count(*) AS mention_count,
+    count(DISTINCT channel_title_normalized) AS channels
 FROM (SELECT *, unnest([strftime(published_at, '%Y'), 'all']) AS period FROM facts) GROUP BY 1, 2
 """
+
+EXACT_LOAD_LAGS = """
+SELECT year(loaded_at) AS load_year, list_sort(list(date_diff('second', published_at, loaded_at)))
+FROM raw_videos WHERE published_at IS NOT NULL GROUP BY 1
+"""
+
+EXACT_CHANNEL_ROWS = """
+SELECT lower(trim(channel_title, ' ')) AS channel, count(*) AS row_count
+FROM raw_videos WHERE channel_title IS NOT NULL GROUP BY 1
+"""

@@ -81,36 +81,53 @@ def category_shares(facts: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFra
     return counts.withColumn("mention_share", F.col("mention_count") / in_month)
 
 
-def period_totals(facts: DataFrame) -> DataFrame:
+def period_totals(facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Mentions and distinct videos, channels and foods per month, quarter, year and overall.
 
     A rollup with three distinct counts would copy every fact sixteen times. Instead each video,
-    channel and food is reduced once to the months in which it occurs, which the calendar bounds,
-    and then counts once in every period that holds one of them.
+    channel and food is reduced once to the months in which it occurs, a bit for each, and then
+    counts once in every period that holds one of them. Mentions are reduced by their month.
     """
-    counted = {
-        "video_count": "video_id",
-        "channel_count": "channel_title_normalized",
-        "food_count": "food_name",
+    counted_by = {
+        "mention_count": F.trunc("published_date", "month").cast("string"),
+        "video_count": F.col("video_id"),
+        "channel_count": F.col("channel_title_normalized"),
+        "food_count": F.col("food_name"),
     }
-    month = F.trunc("published_date", "month").alias("month")
-    members = (
-        facts.select(month, F.posexplode(F.array(*counted.values())).alias("kind", "member"))
+    month_bits = [F.bit_or(F.when(F.col("year") == year, F.col("bit"))) for year in calendar.years]
+    weight = F.when(F.col("kind") == 0, F.col("facts")).otherwise(1)
+    counts = [
+        F.sum(F.when(F.col("kind") == kind, weight)).alias(name)
+        for kind, name in enumerate(counted_by)
+    ]
+    periods = F.transform(_months_of("month_bits", calendar), _periods_of)
+    in_periods = (
+        facts.select(
+            F.year("published_date").alias("year"),
+            F.expr("shiftleft(1, month(published_date))").alias("bit"),
+            F.posexplode(F.array(*counted_by.values())).alias("kind", "member"),
+        )
         .groupBy("kind", "member")
-        .agg(F.sort_array(F.collect_set("month")).alias("months"))
-        .groupBy("months")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted)])
+        .agg(F.array(*month_bits).alias("month_bits"), F.count("*").alias("facts"))
+        .groupBy("month_bits")
+        .agg(*counts)
+        .select(*counted_by, F.inline(F.array_distinct(F.flatten(periods))))
     )
-    mentions = facts.groupBy(F.array(month).alias("months")).agg(
-        F.count("channel_title_normalized").alias("mention_count")
-    )
-    periods = F.inline(F.array_distinct(F.flatten(F.transform("months", _periods_of))))
     overall = [{"period": "all", "period_kind": "all"}]
-    parts = [
-        stack([members, mentions]).select("*", periods),
-        literal_rows(facts.sparkSession, overall, "period string, period_kind string"),
-    ]
-    return stack(parts).groupBy("period", "period_kind").agg(*map(total, ["mention_count", *counted]))
+    always = literal_rows(facts.sparkSession, overall, "period string, period_kind string")
+    return stack([in_periods, always]).groupBy(*always.columns).agg(*map(total, counted_by))
+
+
+def _months_of(month_bits: str, calendar: Calendar) -> Column:
+    """The first days of the months whose bits are set, given one number per calendar year."""
+
+    def of_year(bits: Column, index: Column) -> Column:
+        months = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.getbit(bits, month) == 1)
+        year = calendar.first_year + index
+        starts = F.transform(months, lambda month: F.make_date(year, month, F.lit(1)))
+        return F.when(bits.isNotNull(), starts).otherwise(F.array())
+
+    return F.flatten(F.transform(month_bits, of_year))
 
 
 def _periods_of(month: Column) -> Column:

@@ -62,23 +62,29 @@ def estimate_calories(mentions: DataFrame, raw_foods: DataFrame) -> CalorieEstim
 
 
 def _names(mentions: DataFrame, raw_foods: DataFrame) -> DataFrame:
-    calories = F.col("calories")
+    is_plausible = (F.col("calories") > 0) & (F.col("calories") <= MOST_CALORIES)
     return (
         entries_by_name(raw_foods)
         .join(mentions.select("food_name").distinct(), "food_name", "full")
-        .withColumn("known_calories", F.when((calories > 0) & (calories <= MOST_CALORIES), calories))
-        .select("food_name", data_role("known_calories", "unknown").alias("data_role"), "known_calories")
+        .withColumn("known_calories", F.when(is_plausible, F.col("calories")))
+        .withColumn("data_role", data_role("known_calories", "unknown"))
+        .select("food_name", "data_role", "known_calories")
     )
 
 
-def _with_estimates(names: DataFrame, examples: int, median: float | None, spread: float | None) -> DataFrame:
+def _with_estimates(
+    names: DataFrame, examples: int, median: float | None, spread: float | None
+) -> DataFrame:
     if not spread:
         return names.withColumn("estimated_calories", F.lit(median).cast("double"))
     letter_runs = F.regexp_extract_all("food_name", F.lit(r"(?=(\p{L}{4}))"), 1)
     described = names.withColumn("tokens", F.concat(name_tokens("food_name"), letter_runs))
     # Spark divides the penalty by the spread of the answers and weighs it against the mean loss.
     penalty = spread * max(2 / examples, 1e-4)
-    regression = LinearRegression(labelCol="known_calories", regParam=penalty, standardization=False, maxIter=30)
-    model = Pipeline(stages=[token_hasher(), regression]).fit(described.where("data_role = 'train'"))
+    regression = LinearRegression(
+        labelCol="known_calories", regParam=penalty, standardization=False, maxIter=30
+    )
+    train = described.where("data_role = 'train'")
+    model = Pipeline(stages=[token_hasher(), regression]).fit(train)
     possible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MOST_CALORIES))
     return model.transform(described).select(*names.columns, possible.alias("estimated_calories"))

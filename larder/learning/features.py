@@ -1,4 +1,4 @@
-"""What the learned models share: features of food names, and the split into training and holdout."""
+"""What the learned models share: features of food names, and the training and holdout split."""
 
 from __future__ import annotations
 
@@ -33,4 +33,6 @@ def name_tokens(name: str) -> Column:
 
 def token_hasher() -> HashingTF:
     """The pipeline stage that turns the array `tokens` into the sparse vector `features`."""
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+    return HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True
+    )

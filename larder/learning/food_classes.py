@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from larder.functions.foods import NUTRIENT_LIMITS, measured
 from larder.learning.features import data_role, name_tokens, token_hasher
 from larder.scratch import materialize, materialize_measured
-from larder.session import in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -41,39 +40,43 @@ class Classification:
 def classify(raw_foods: DataFrame, food_labels: DataFrame, model_dir: str) -> Classification:
     """Learn from the train labels, save the model in the new folder `model_dir`, and score all."""
     labelled = raw_foods.distinct().join(food_labels, "fdc_id", "left")
-    entries = materialize(labelled.withColumn("data_role", data_role("food_class", "unlabelled")), "entries")
+    role = data_role("food_class", "unlabelled")
+    entries = materialize(labelled.withColumn("data_role", role), "entries")
     train = entries.where("data_role = 'train'")
     sizes = dict(train.groupBy("food_class").count().collect())
     classes = sorted(sizes, key=lambda name: (-sizes[name], name))
     if not classes:
         log.warning("No entry has a train label; nothing can be predicted")
-        unknown = {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return _measured(entries.withColumns(unknown), None)
+        unknown = ["string(NULL) AS predicted_class", "double(NULL) AS confidence"]
+        return _measured(entries.selectExpr("*", *unknown), None)
 
-    model = _fit(train, classes)
-    return in_parallel(
-        entries.sparkSession,
-        lambda: _measured(score(entries, model), classes[0]),
-        lambda: model.save(model_dir),
-    )[0]
+    # A model of two classes keeps the session in its training summary and so cannot be sent to
+    # tasks. The saved one has no summary, and scoring with it shows that it can be used later.
+    _fit(train, classes).save(model_dir)
+    return _measured(score(entries, PipelineModel.load(model_dir)), classes[0])
 
 
 def score(entries: DataFrame, model: PipelineModel) -> DataFrame:
     """Add predicted_class and its probability, `confidence`, to entries with name and nutrients."""
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(_with_tokens(entries)).select(*entries.columns, "predicted_class", confidence)
+    scored = model.transform(_with_tokens(entries))
+    return scored.select(*entries.columns, "predicted_class", confidence)
 
 
 def _fit(train: DataFrame, classes: list[str]) -> PipelineModel:
     label = (F.array_position(F.lit(classes), F.col("food_class")) - 1).alias("label")
-    regression = LogisticRegression(family="multinomial", regParam=0.002, standardization=False, maxIter=20)
+    regression = LogisticRegression(
+        family="multinomial", regParam=0.002, standardization=False, maxIter=20
+    )
     naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)
-    return Pipeline(stages=[token_hasher(), regression, naming]).fit(_with_tokens(train).select("tokens", label))
+    examples = _with_tokens(train).select("tokens", label)
+    return Pipeline(stages=[token_hasher(), regression, naming]).fit(examples)
 
 
 def _with_tokens(entries: DataFrame) -> DataFrame:
     bands = [_band(nutrient, limit) for nutrient, limit in NUTRIENT_LIMITS.items()]
-    return entries.withColumn("tokens", F.concat(name_tokens("food_name"), F.array(*bands, F.concat(*bands))))
+    singly_and_together = F.array(*bands, F.concat(*bands))
+    return entries.withColumn("tokens", F.concat(name_tokens("food_name"), singly_and_together))
 
 
 def _band(nutrient: str, limit: int) -> Column:

@@ -116,4 +116,5 @@ def backtest(facts: DataFrame, start: date, months: int = HORIZON_MONTHS) -> Bac
         year_earlier_error=F.sum(F.abs(F.col("year_earlier_videos") - F.col("actual_videos"))),
     )
     log.info("Summed absolute errors of the forecast from %s: %s", start, errors)
-    return Backtest(stored.select("food_name", "month_start", "actual_videos", "forecast_videos"), **errors)
+    shown = stored.select("food_name", "month_start", "actual_videos", "forecast_videos")
+    return Backtest(shown, **errors)

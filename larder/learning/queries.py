@@ -14,10 +14,9 @@ from larder.learning.segments import describe_segments, segment_channels
 from larder.learning.sentiment import mention_sentiment, sentiment_per_food
 from larder.models.facts import facts_of
 from larder.models.staging import mention_rows, stage
-from larder.operators.skew import spread
 from larder.schedule import FORECAST_START
 from larder.scratch import scratch_path
-from larder.sources.inputs import read_input
+from larder.sources.inputs import read_input, read_spread
 
 log = logging.getLogger(__name__)
 
@@ -54,4 +53,4 @@ def food_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_food_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How favourably each single video speaks of each food that it lists."""
-    return mention_sentiment(stage(spread(read_input(spark, data_dir, "raw_videos"))))
+    return mention_sentiment(stage(read_spread(spark, data_dir, "raw_videos")))

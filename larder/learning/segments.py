@@ -43,7 +43,11 @@ def segment_channels(
 
     position = F.transform(F.lit(axes), lambda food: F.coalesce(F.col("shares")[food], F.lit(0.0)))
     points = profiles.withColumn("features", array_to_vector(position))
-    attempts = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in SEEDS]
+    # The block solver fails where there are fewer different profiles than segments.
+    attempts = [
+        KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment")
+        for seed in SEEDS
+    ]
     models = in_parallel(counts.sparkSession, *[partial(kmeans.fit, points) for kmeans in attempts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")

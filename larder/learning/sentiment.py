@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import WORD_CHARACTERS
-from larder.models.staging import MENTION_ORDER, mention_rows
-from larder.operators.ranking import first_per_key
+from larder.models.staging import latest_per_food, mention_rows
 from larder.vocabulary import FOODS, Vocabulary
 
 # English words and runners' idioms that praise or blame, in lower case and without apostrophes.
@@ -60,12 +59,12 @@ def mention_sentiment(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> Data
     on_food = F.filter(
         "verdicts", lambda verdict: F.exists(spellings, lambda name: _names(verdict["words"], name))
     )
-    judged = mentions.select("video_id", "food_name", *MENTION_ORDER, on_food["tone"].alias("tones"))
+    judged = mentions.withColumn("tones", on_food["tone"])
 
     favourable = F.size(F.filter("tones", lambda tone: tone > 0))
     unfavourable = F.size("tones") - favourable
     balance = F.try_divide(favourable - unfavourable, F.size("tones"))
-    return first_per_key(judged, ["video_id", "food_name"], list(map(F.desc, MENTION_ORDER))).select(
+    return latest_per_food(judged).select(
         "video_id",
         "food_name",
         favourable.alias("favourable_clauses"),
@@ -81,12 +80,13 @@ def sentiment_per_food(scored_mentions: DataFrame, prior_videos: int = 5) -> Dat
     """
     sentiment = F.col("sentiment")
     favourable, unfavourable = F.count_if(sentiment > 0), F.count_if(sentiment < 0)
+    score = (favourable - unfavourable) / (favourable + unfavourable + prior_videos)
     return scored_mentions.groupBy("food_name").agg(
         F.count("*").alias("video_count"),
         favourable.alias("favourable_videos"),
         unfavourable.alias("unfavourable_videos"),
         F.count_if(sentiment == 0).alias("neutral_videos"),
-        ((favourable - unfavourable) / (favourable + unfavourable + prior_videos)).alias("sentiment_score"),
+        score.alias("sentiment_score"),
     )
 
 

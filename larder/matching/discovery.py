@@ -34,7 +34,10 @@ MIN_SETTINGS = 6
 
 
 def propose_keywords(
-    raw_videos: DataFrame, food_terms: DataFrame, raw_foods: DataFrame, vocabulary: Vocabulary = FOODS
+    raw_videos: DataFrame,
+    food_terms: DataFrame,
+    raw_foods: DataFrame,
+    vocabulary: Vocabulary = FOODS,
 ) -> DataFrame:
     """One row per proposed `phrase`, with the `sources` that back it and the videos that use it.
 
@@ -55,20 +58,24 @@ def propose_keywords(
         .where(~_holds_keyword("term", vocabulary))
     )
     is_unreached = substring_hits(F.col("text"), vocabulary.keywords) == ""
+    flagged = texts.withColumn("is_unreached", is_unreached)
     return (
-        find_terms(texts.withColumn("is_unreached", is_unreached), materialize(candidates, "candidates"))
+        find_terms(flagged, materialize(candidates, "candidates"))
         .groupBy("term", "sources", "video_id")
         .agg(F.bool_and("is_unreached").alias("is_unreached"))
         .groupBy(F.col("term").alias("phrase"), "sources")
-        .agg(F.count("*").alias("video_count"), F.count_if("is_unreached").alias("unreached_videos"))
+        .agg(
+            F.count("*").alias("video_count"), F.count_if("is_unreached").alias("unreached_videos")
+        )
         .where(F.col("video_count") >= MIN_SUPPORT)
     )
 
 
 def _holds_keyword(phrase: str, vocabulary: Vocabulary) -> Column:
-    """Whether a keyword or its plural is a word of the phrase, as in scrambled eggs but not barley."""
+    """Whether a keyword or its plural is a word of the phrase: scrambled eggs, but not barley."""
     keywords = "|".join(map(re.escape, vocabulary.keywords))
-    return F.col(phrase).rlike(f"(?:^|[^{WORD_CHARACTERS}])(?:{keywords})(?:e?s)?(?![{WORD_CHARACTERS}])")
+    pattern = f"(?:^|[^{WORD_CHARACTERS}])(?:{keywords})(?:e?s)?(?![{WORD_CHARACTERS}])"
+    return F.col(phrase).rlike(pattern)
 
 
 def _nutrition_names(raw_foods: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def _nutrition_names(raw_foods: DataFrame) -> DataFrame:
         named.distinct()
         .withColumn("term", F.substring_index("name", " ", -2))
         .groupBy("term")
-        .agg(F.bool_or(F.col("term") == F.col("name")).alias("is_whole"), F.count("*").alias("products"))
+        .agg(F.expr("bool_or(term = name)").alias("is_whole"), F.count("*").alias("products"))
         .where(F.col("is_whole") | (F.col("products") >= MIN_SUPPORT))
         .select("term")
     )
@@ -98,10 +105,10 @@ def _used_like_keywords(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The phrases that fill several settings which are often filled by keywords."""
     is_keyword = F.col("term").isin(*vocabulary.keywords)
     fillings = materialize(_fillings(texts).groupBy("setting", "term").count(), "fillings")
-    keyword_uses = F.sum(F.when(is_keyword, F.col("count")))
+    keyword_share = F.sum(F.when(is_keyword, F.col("count"))) / F.sum("count")
     food_settings = (
         fillings.groupBy("setting")
-        .agg(F.count_if(is_keyword).alias("keywords"), (keyword_uses / F.sum("count")).alias("share"))
+        .agg(F.count_if(is_keyword).alias("keywords"), keyword_share.alias("share"))
         .where((F.col("keywords") >= SETTING_KEYWORDS) & (F.col("share") >= SETTING_KEYWORD_SHARE))
     )
     return (

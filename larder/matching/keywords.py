@@ -61,7 +61,10 @@ def _substring_rows(raw_videos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _stands_alone(text: Column, vocabulary: Vocabulary) -> Column:
-    """Whether the row's `keyword` is a whole word of `text`; one branch each keeps patterns constant."""
+    """Whether the row's `keyword` is a whole word of `text`.
+
+    Each keyword has a branch of its own, so that its pattern is a constant and is compiled once.
+    """
     branches = [
         F.when(F.col("keyword") == keyword, has_whole_word(text, keyword))
         for keyword in vocabulary.keywords
@@ -70,7 +73,7 @@ def _stands_alone(text: Column, vocabulary: Vocabulary) -> Column:
 
 
 def with_missing_keywords(raw_videos: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
-    """Every raw row, its list extended by `added_foods`: the keywords in its text that it lacked."""
+    """Every raw row, its list extended by `added_foods`: the keywords in its text that it lacks."""
     hits = F.split(substring_hits(F.col("_text"), vocabulary.keywords), ",")
     listed = listed_names(F.coalesce("mentioned_foods", F.lit("")))
     old, added = F.col("mentioned_foods"), F.col("added_foods")

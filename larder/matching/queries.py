@@ -8,8 +8,7 @@ from larder.matching import keywords, terms
 from larder.matching.discovery import propose_keywords
 from larder.matching.suggestions import suggest_entries
 from larder.models.staging import mention_rows, stage
-from larder.operators.skew import spread
-from larder.sources.inputs import read_input
+from larder.sources.inputs import read_input, read_spread
 from larder.sources.warehouse import Warehouse
 
 
@@ -25,7 +24,8 @@ def keyword_false_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The food lists that grow when the stored texts are searched with today's keywords."""
-    return keywords.backfill_keywords(_texts(spark, data_dir), Warehouse.scratch(spark)["raw_videos"])
+    target = Warehouse.scratch(spark)["raw_videos"]
+    return keywords.backfill_keywords(_texts(spark, data_dir), target)
 
 
 def vocabulary_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def keyword_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "raw_videos"))
+    return read_spread(spark, data_dir, "raw_videos")

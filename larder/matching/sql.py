@@ -1,4 +1,4 @@
-"""The text matching queries in plain, brute-force DuckDB SQL. Tests compare the Spark jobs with it."""
+"""The text matching queries in brute-force DuckDB SQL. Tests compare the Spark jobs with it."""
 
 from larder.models.sql import KEYWORD_LIST, WITH_MODELS
 
@@ -23,7 +23,8 @@ def _has_whole_word(text: str, phrase: str) -> str:
 
 
 KEYWORD_HITS_WHOLE_WORD = f"""{_WITH_TEXTS}
-SELECT video_id, keyword, bool_or({_has_whole_word("lower(ifnull(title, ''))", "keyword")}) AS in_title
+SELECT video_id, keyword,
+    bool_or({_has_whole_word("lower(ifnull(title, ''))", "keyword")}) AS in_title
 FROM texts JOIN keywords ON contains(text, keyword)
 GROUP BY 1, 2 HAVING bool_or({_has_whole_word("text", "keyword")})
 """
@@ -48,7 +49,8 @@ FROM (
 """
 
 VOCABULARY_MENTIONS = f"""{_WITH_TEXTS}
-SELECT video_id, food_name, count(DISTINCT term) FILTER ({_has_whole_word("text", "term")}) AS term_count
+SELECT video_id, food_name,
+    count(DISTINCT term) FILTER ({_has_whole_word("text", "term")}) AS term_count
 FROM texts JOIN terms ON contains(text, term) GROUP BY 1, 2 HAVING term_count > 0
 """
 
@@ -56,7 +58,8 @@ RESOLVE_FOOD_TERMS = f"""{_WITH_TEXTS},
 moves AS (SELECT term, min(food_name) AS target FROM terms GROUP BY 1 HAVING target <> term),
 listed AS (
     SELECT listed_food, count(DISTINCT video_id) AS video_count
-    FROM (SELECT video_id, unnest(parts) AS listed_food FROM texts) WHERE listed_food <> '' GROUP BY 1
+    FROM (SELECT video_id, unnest(parts) AS listed_food FROM texts)
+    WHERE listed_food <> '' GROUP BY 1
 ),
 walks(listed_food, term, path) AS (
     SELECT listed_food, listed_food, [listed_food] FROM listed
@@ -70,11 +73,12 @@ FROM listed LEFT JOIN (FROM walks ANTI JOIN moves USING (term)) USING (listed_fo
 
 NUTRITION_MATCH_SUGGESTIONS = f"""{WITH_MODELS},
 unmatched AS (
-    SELECT food_name, count(*) AS video_count FROM mentions ANTI JOIN named_entries USING (food_name)
+    SELECT food_name, count(*) AS video_count
+    FROM mentions ANTI JOIN named_entries USING (food_name)
     GROUP BY 1
 ),
 distances AS (
-    -- DuckDB counts edits in bytes, so the characters of each pair are first mapped to one-byte ones.
+    -- DuckDB counts edits in bytes, so each pair's characters are first mapped to one-byte ones.
     SELECT u.food_name, e.food_name AS suggested_name, fdc_id,
         array_to_string(list_distinct(string_split(u.food_name || e.food_name, '')), '') AS used,
         array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS plain,

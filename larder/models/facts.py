@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import date_key, time_literal
 from larder.models.calendar import CALENDAR, Calendar
 from larder.models.staging import latest_mentions, stage
 from larder.operators.keys import composite_key
+from larder.operators.skew import join_skewed
 from larder.vocabulary import FOODS, Vocabulary
 
 
@@ -62,29 +63,26 @@ def keyed_facts(
 ) -> DataFrame:
     """Look up each mention's three keys; those that lack one are dropped, or kept with nulls.
 
-    Both name dimensions grow with the data, so neither is forced into a broadcast: Spark chooses
-    from their stored size, and beyond that splits the partitions of a hot food or channel.
+    Only the calendar is bounded. The other dimensions grow with the data, so Spark broadcasts them
+    only if their stored size allows, and otherwise splits the rows of a hot food or channel.
     """
     how = "left" if keep_unmatched else "inner"
     days = dim_date.select(F.col("full_date").alias("published_date"), "date_key")
     foods = dim_foods.select(F.col("food_name_normalized").alias("food_name"), "food_key")
     channels = dim_channels.select("channel_title_normalized", "channel_key")
-    return (
-        mentions.join(days, "published_date", how)
-        .join(foods.where(F.col("food_key").isNotNull()), "food_name", how)
-        .join(channels, "channel_title_normalized", how)
-        .select(
-            composite_key("video_id", "food_key").alias("mention_key"),
-            "video_id",
-            "date_key",
-            "food_key",
-            "channel_key",
-            F.col("title_clean").alias("video_title"),
-            "published_at",
-            F.lit(1).alias("mention_count"),
-            "loaded_at",
-            F.year("published_date").alias("published_year"),
-        )
+    keyed = mentions.join(F.broadcast(days), "published_date", how)
+    keyed = join_skewed(keyed, foods.where(F.col("food_key").isNotNull()), "food_name", how)
+    return join_skewed(keyed, channels, "channel_title_normalized", how).select(
+        composite_key("video_id", "food_key").alias("mention_key"),
+        "video_id",
+        "date_key",
+        "food_key",
+        "channel_key",
+        F.col("title_clean").alias("video_title"),
+        "published_at",
+        F.lit(1).alias("mention_count"),
+        "loaded_at",
+        F.year("published_date").alias("published_year"),
     )
 
 

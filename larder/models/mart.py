@@ -24,9 +24,10 @@ def food_mart(facts: DataFrame, dim_foods: DataFrame, dim_date: DataFrame) -> Da
 
     Facts are reduced to one row per food_key before the food's attributes are joined on. A video
     has at most one fact per food, so counting facts counts videos, and no video id is shuffled.
+    The calendar has one row a day, so it is safe to broadcast.
     """
     totals = (
-        facts.join(dim_date, "date_key")
+        facts.join(F.broadcast(dim_date), "date_key")
         .groupBy("food_key")
         .agg(
             F.count("*").alias("video_mention_count"),

@@ -1,4 +1,4 @@
-"""Named queries on the models that are views. Each takes a session and the folder of input tables."""
+"""Named queries on the unstored models. Each takes a session and the folder of input tables."""
 
 from __future__ import annotations
 

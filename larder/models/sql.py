@@ -1,13 +1,17 @@
 """The models in plain DuckDB SQL over the input tables. Tests compare the Spark jobs with it."""
 
+from larder.functions.foods import NUTRIENTS
 from larder.vocabulary import KEYWORDS, MACRONUTRIENTS, SPORTS_NUTRITION, SYNONYMS, WHOLE_FOODS
 
 KEYWORD_LIST = str(list(KEYWORDS))
 
 SYNONYM_ROWS = ", ".join(
-    str((spelling, canonical)) for canonical, spellings in SYNONYMS.items() for spelling in spellings
+    str((spelling, name)) for name, spellings in SYNONYMS.items() for spelling in spellings
 )
 
+# A comparison with NaN would be skipped on the strength of Parquet statistics, which leave it out.
+MEASURED_NUTRIENTS = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in NUTRIENTS)
+
 # Table expressions over a relation `videos`. Those named by_run hold what the earlier run sees as
 # run 1 and what the later run sees as run 2.
 MODEL_TABLES = f"""
@@ -21,7 +25,9 @@ staged AS (
 ),
 listed AS (
     SELECT *, coalesce(canonical, entry) AS food_name
-    FROM (SELECT *, lower(trim(unnest(string_split(mentioned_foods, ',')), ' ')) AS entry FROM staged)
+    FROM (
+        SELECT *, lower(trim(unnest(string_split(mentioned_foods, ',')), ' ')) AS entry FROM staged
+    )
     LEFT JOIN synonyms USING (entry) WHERE entry <> ''
 ),
 mentions_by_run AS (
@@ -29,7 +35,8 @@ mentions_by_run AS (
     ORDER BY published_date DESC, loaded_at DESC
 ),
 facts_by_run AS (
-    FROM mentions_by_run WHERE channel_title IS NOT NULL AND year(published_at) BETWEEN 2020 AND 2026
+    FROM mentions_by_run
+    WHERE channel_title IS NOT NULL AND year(published_at) BETWEEN 2020 AND 2026
 ),
 mentions AS (FROM mentions_by_run WHERE run = 2),
 facts AS (FROM facts_by_run WHERE run = 2),
@@ -40,12 +47,12 @@ channels_by_run AS (
     FROM (SELECT *, unnest(runs) AS run FROM staged WHERE channel_title IS NOT NULL) GROUP BY 1, 2
 ),
 entries AS (
-    SELECT DISTINCT fdc_id, lower(trim(food_name, ' ')) AS food_name,
-        nullif(protein_g, 'NaN') AS protein_g, nullif(carbs_g, 'NaN') AS carbs_g,
-        nullif(fat_g, 'NaN') AS fat_g, nullif(calories, 'NaN') AS calories
+    SELECT DISTINCT fdc_id, lower(trim(food_name, ' ')) AS food_name, {MEASURED_NUTRIENTS}
     FROM raw_foods
 ),
-named_entries AS (SELECT DISTINCT ON (food_name) * FROM entries WHERE food_name <> '' ORDER BY fdc_id),
+named_entries AS (
+    SELECT DISTINCT ON (food_name) * FROM entries WHERE food_name <> '' ORDER BY fdc_id
+),
 foods AS (
     SELECT food_name, food_name AS food_name_normalized,
         food_name IN {MACRONUTRIENTS} AS is_macronutrient,
@@ -78,7 +85,8 @@ SELECT video_id, trim(title, ' ') AS title_clean, trim(description, ' ') AS desc
     trim(channel_title, ' ') AS channel_title_clean, published_at,
     published_at::DATE AS published_date, year(published_at)::INT AS year,
     quarter(published_at)::INT AS quarter, month(published_at)::INT AS month,
-    strftime(published_at, '%b') AS month_name, strftime(published_at, '%w')::INT AS day_of_week, url,
+    strftime(published_at, '%b') AS month_name,
+    strftime(published_at, '%w')::INT AS day_of_week, url,
     string_split(mentioned_foods, ',') AS extracted_foods, raw_videos.year AS year_int, loaded_at
 FROM raw_videos WHERE title IS NOT NULL AND published_at IS NOT NULL
 """

@@ -76,10 +76,15 @@ def mention_rows(
     )
 
 
-def latest_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
+def latest_per_food(mentions: DataFrame) -> DataFrame:
     """One row per video and food: that of the latest published date, then of the latest load."""
     newest_first = [F.desc(name) for name in MENTION_ORDER]
-    return first_per_key(mention_rows(staged, vocabulary), ["video_id", "food_name"], newest_first)
+    return first_per_key(mentions, ["video_id", "food_name"], newest_first)
+
+
+def latest_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
+    """The one mention that counts for each video and food of the staged rows."""
+    return latest_per_food(mention_rows(staged, vocabulary))
 
 
 def food_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
@@ -90,5 +95,5 @@ def food_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFram
 
 
 def video_foods(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
-    """The distinct pairs of video_id and food_name, for jobs that need nothing else of a mention."""
+    """The distinct pairs of video_id and food_name, for jobs that need no more of a mention."""
     return mention_rows(staged, vocabulary).select("video_id", "food_name").distinct()

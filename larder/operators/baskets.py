@@ -37,12 +37,14 @@ def pair_counts(items: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
     )
     is_diagonal = (F.col("low") == F.col("high")).alias("is_diagonal")
     later_rows = F.slice("rows", F.col("index") + 2, F.size("rows"))
+    partners = F.when(F.col("is_diagonal"), later_rows).otherwise(F.col("columns"))
+    pair = ("one", "other")
     return (
         tiles.groupBy(is_diagonal, "rows", "columns")
         .count()
         .select("*", F.posexplode("rows").alias("index", "one"))
-        .withColumn("other", F.explode(F.when(F.col("is_diagonal"), later_rows).otherwise(F.col("columns"))))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .withColumn("other", F.explode(partners))
+        .groupBy(F.least(*pair).alias("item_a"), F.greatest(*pair).alias("item_b"))
         .agg(F.sum("count").alias("baskets"))
     )
 
@@ -58,8 +60,10 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
         lookup(items, frequent, "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
+        .where("size(items) > 1")
+        .select("items")
     )
-    baskets, size = materialize_counted(gathered.where("size(items) > 1").select("items"), "baskets")
+    baskets, size = materialize_counted(gathered, "baskets")
     if size < min_baskets:
         return baskets.where(F.lit(False)).withColumn("baskets", F.lit(0).cast("bigint"))
     # Spark takes the ceiling of support times baskets; half a basket less is safe from float error.

@@ -19,7 +19,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     moves = links.where(F.col("node") != F.col("target"))
     chains, size = materialize_counted(
-        moves.select("node", "target", F.lit(1).alias("hops"), F.lit(False).alias("ended")), "chains"
+        moves.selectExpr("node", "target", "1 AS hops", "false AS ended"), "chains"
     )
     ended_before, ended = -1, 0
     while ended_before < ended < size:

@@ -18,7 +18,7 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def unseen_in_history(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """`unseen` for a stored batch that is usually far smaller than the table it is checked against.
+    """`unseen` for a stored batch, of few rows per key, and a table that is usually far larger.
 
     The history is first narrowed to the batch's keys. While the batch is within Spark's broadcast
     limit, the history is then only scanned, on one column, and never shuffled.
@@ -36,22 +36,17 @@ def changed_rows(
     Columns that only `stored` has, such as surrogate keys, are carried over, and are null for new
     keys. With `newer_by`, a row is written only if those columns sort after the stored row's.
     """
-    values = [name for name in incoming.columns if name != key]
+    compared = newer_by or [name for name in incoming.columns if name != key]
     carried = [name for name in stored.columns if name not in incoming.columns]
 
-    def was(name: str) -> Column:
-        absent = F.lit(None).cast(incoming.schema[name].dataType)
-        return (F.col(f"_stored.{name}") if name in stored.columns else absent).alias(name)
-
-    if newer_by:
-        is_change = F.struct(*newer_by) > F.struct(*map(was, newer_by))
-    else:
-        is_change = ~F.struct(*values).eqNullSafe(F.struct(*map(was, values)))
-    return (
-        incoming.join(stored.select(key, F.struct(*stored.columns).alias("_stored")), key, "left")
-        .where(F.col("_stored").isNull() | is_change)
-        .select(*incoming.columns, *[F.col(f"_stored.{name}") for name in carried])
-    )
+    def stored_value(name: str) -> Column:
+        absent = F.lit(None).cast(incoming.schema[name].dataType).alias(name)
+        return F.col(name) if name in stored.columns else absent
+
+    before = stored.select(key, *carried, F.struct(*map(stored_value, compared)).alias("_before"))
+    old, new = F.col("_before"), F.struct(*compared)
+    is_change = old.isNull() | (new > old if newer_by else new != old)
+    return incoming.join(before, key, "left").where(is_change).select(*incoming.columns, *carried)
 
 
 def with_merge_action(

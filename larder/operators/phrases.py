@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import WORD_CHARACTERS
+from larder.operators.skew import join_skewed
 
 # Terms are indexed by a hash of their first token, folded into this many slots.
 OPENING_SLOTS = 1 << 20
@@ -37,7 +38,7 @@ def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         .where(~_is_word(F.get("_tokens", start - 1)) & ~_is_word(F.get("_tokens", start + length)))
         .select(*carried, F.concat_ws("", F.slice("_tokens", start + 1, length)).alias("term"))
     )
-    return runs.join(terms, "term")
+    return join_skewed(runs, terms, "term")
 
 
 def _tokens(text: str) -> Column:

@@ -1,37 +1,45 @@
-"""Keeping work evenly spread over the cluster."""
+"""Joining and deduplicating rows of which one key may hold a large share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.scratch import materialize
 
-# A Parquet row group, the least that one task can read, holds up to about this many bytes.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+def join_skewed(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `entries`, which are few per key, so that no key has to fit in one task.
 
-def lookup(
-    rows: DataFrame, entries: DataFrame, key: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows`, of which one key may hold a large share, to computed `entries`, few per key.
+    Spark broadcasts the entries if their size is within its limit. Beyond it, adaptive execution
+    cuts a hot key's partition into several tasks, but not if the step before or after the join
+    shares its partitioning. Comparing the keys inside a struct makes sure that none does.
+    """
+    keyed = entries.where(F.col(key).isNotNull()).withColumn("_key", F.struct(key)).drop(key)
+    return rows.join(keyed, F.struct(key) == F.col("_key"), how).drop("_key")
+
+
+def lookup(rows: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`join_skewed` for computed entries, whose size Spark cannot estimate until they are stored.
 
-    The entries are stored first, for two reasons. Spark then knows their size before it plans the
-    join, and broadcasts them only if that is within its limit, leaving `rows` unshuffled. Beyond
-    the limit, adaptive execution cuts a hot key's partition into several tasks, which it does only
-    if the other side is a plain shuffle and not the tail of an aggregation.
+    Storing them first lets it choose a broadcast before `rows` have been shuffled in vain.
     """
-    return rows.join(materialize(entries, "lookup"), key, how)
+    return join_skewed(rows, materialize(entries, "lookup"), key, how)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of little data out to all cores, ahead of costly work on each row.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
 
-    Such data may lie in a single row group, which one task would have to work through alone.
-    Larger scans split by themselves and are returned as they are, without a shuffle.
+    On a stream, `distinct` shuffles every copy of a row to one task, and no built-in step can thin
+    them out before. So each task first drops the copies within each of its Arrow batches.
     """
-    stored_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if stored_bytes > ROW_GROUP_BYTES:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).distinct()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.operators.counting import stack
 from larder.operators.literals import literal_array
 from larder.operators.ranking import first_per_key
+from larder.operators.skew import join_skewed
 from larder.scratch import materialize, materialize_counted
 
 MAX_EDITS = 2
@@ -53,12 +54,12 @@ def nearest_names(
         crowded, any_crowded = materialize_counted(
             sizes.where(F.col("count") > crowded_above), "crowded-blocks"
         )
-        comparable = names.join(crowded, "block", "left_anti") if any_crowded else names
+        comparable = join_skewed(names, crowded, "block", "left_anti") if any_crowded else names
         candidates.append(_in_same_block(spellings, comparable))
         if not any_crowded:
             break
         spellings, any_waiting = materialize_counted(
-            spellings.join(crowded, "block", "left_semi").distinct(), "crowded-spellings"
+            join_skewed(spellings, crowded, "block", "left_semi").distinct(), "crowded-spellings"
         )
         if not any_waiting:
             break
@@ -100,14 +101,16 @@ def _cut(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFram
         between(first_end, second_start),
         between(second_end, F.col("length")),
     ]
+    left_open = [between(first_start, first_end), between(second_start, second_end)]
     return (
         rows.withColumn("length", F.length("open"))
         .select("*", F.inline(literal_array(choices, schema)))
         .withColumn("name_length", F.col("length") - both_growths)
-        .where((F.col("name_length") >= 0) & (first_end >= first_start) & (second_end >= second_start))
+        .where(F.col("name_length") >= 0)
+        .where((first_end >= first_start) & (second_end >= second_start))
         .select(
             text,
             F.xxhash64("block", "name_length", "first", "second", *kept).alias("block"),
-            F.concat(between(first_start, first_end), between(second_start, second_end)).alias("open"),
+            F.concat(*left_open).alias("open"),
         )
     )

@@ -87,6 +87,7 @@ def run_daily(
         after_step(step)
 
     report = _test_and_report(star, night)
+    after_step("tests")
     warehouse["runs"].append(
         literal_rows(spark, [asdict(report)], REPORT_SCHEMA),
         batch=night.number,
@@ -100,7 +101,7 @@ def run_daily(
 def _batch_to_load(
     warehouse: Warehouse, input_dir: str, run_time: datetime, vocabulary: Vocabulary
 ) -> Extract:
-    """This run's batch: the one from its first start, whose mark may since have moved, or a new one."""
+    """This run's batch: that of its first start, though the mark may have moved, or a new one."""
     spark = warehouse.spark
 
     def seed() -> None:
@@ -140,8 +141,10 @@ def _test_and_report(star: StarSchema, night: Extract) -> RunReport:
         top_of_mart(tables["food_mart"]).collect,
         lambda: dict(sizes.collect()),
     )
-    results = tests.as_table(spark).withColumn("run_time", time_literal(star.run_time))
-    star.warehouse["test_results"].append(results)
+    history = star.warehouse["test_results"]
+    if history.version().notes.get("batch") != night.number:
+        results = tests.as_table(spark).withColumn("run_time", time_literal(star.run_time))
+        history.append(results, batch=night.number)
     for food in top_foods:
         log.info("Top food %d: %s, %d videos, %s g protein, %s kcal", *food)
     return RunReport(

@@ -52,7 +52,11 @@ def restart_drill(
     run_daily(warehouse.spark, input_dir, warehouse.path, run_time)
 
     batch = warehouse["extracted_videos"].read().select("video_id")
-    counted = {"raw_rows": "raw_videos", "ledger_rows": "processed_videos", "fact_rows": "fact_mentions"}
+    counted = {
+        "raw_rows": "raw_videos",
+        "ledger_rows": "processed_videos",
+        "fact_rows": "fact_mentions",
+    }
     ones = [
         warehouse[table].read().select("video_id", F.lit(1).alias(count))
         for count, table in counted.items()
@@ -82,11 +86,14 @@ def fingerprints(warehouse: Warehouse, tables: Sequence[str] = DAILY_TABLES) ->
     return stack(map(of_table, tables))
 
 
-def differences(first: DataFrame, second: DataFrame, tables: Sequence[str] = DAILY_TABLES) -> DataFrame:
+def differences(
+    first: DataFrame, second: DataFrame, tables: Sequence[str] = DAILY_TABLES
+) -> DataFrame:
     """Per table, the rows in two sets of fingerprints and the rows that only one of them has."""
     names = first.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     both = [first.withColumn("rows_first", F.lit(1)), second.withColumn("rows_second", F.lit(1))]
-    copies = stack([names, *both]).groupBy("table_name", "row").agg(total("rows_first"), total("rows_second"))
+    alike = stack([names, *both]).groupBy("table_name", "row")
+    copies = alike.agg(total("rows_first"), total("rows_second"))
     return (
         copies.withColumn("changed_rows", F.abs(F.col("rows_first") - F.col("rows_second")))
         .groupBy("table_name")

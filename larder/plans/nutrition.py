@@ -24,5 +24,5 @@ def apply_revisions(nutrition: Table, revisions: DataFrame) -> int:
     The table gains the columns that only revisions have. Since the stored revision decides, the
     order of deliveries does not matter and applying one twice writes nothing.
     """
-    newest = latest_revisions(revisions)
-    return nutrition.upsert(changed_rows(newest, nutrition.read(), "fdc_id", REVISION_ORDER))
+    newest, stored = latest_revisions(revisions), nutrition.read_for_merge(revisions, "fdc_id")
+    return nutrition.upsert(changed_rows(newest, stored, "fdc_id", REVISION_ORDER))

@@ -21,7 +21,7 @@ from larder.operators.merge import with_merge_action
 from larder.plans.daily import run_daily
 from larder.plans.drills import rerun_drill, restart_drill
 from larder.plans.nutrition import apply_revisions, start_nutrition
-from larder.plans.star_schema import DIMENSIONS, Mode, StarSchema, named_facts
+from larder.plans.star_schema import DIMENSIONS, Mode, StarSchema, named_facts, register_views
 from larder.schedule import EARLIER_RUN_TIME, REPORT_QUARTER, RUN_TIME
 from larder.sources.inputs import read_input
 from larder.sources.warehouse import Warehouse
@@ -56,10 +56,12 @@ def daily_run_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every model after a full refresh."""
+    """The size of every model after a full refresh, which also registers the two views."""
     star = _star(Warehouse.scratch(spark), data_dir, RUN_TIME)
     stored = {model: star.warehouse[model].read() for model in star.build()}
-    return row_counts(star.views() | stored)
+    views = star.views()
+    register_views(views)
+    return row_counts(views | stored)
 
 
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the stored tables should hold, in plain DuckDB SQL. Tests compare the Spark jobs with it."""
 
 from larder.ingest.sql import WITH_RESULTS
-from larder.models.sql import MODEL_TABLES, WITH_MODELS
+from larder.models.sql import MEASURED_NUTRIENTS, MODEL_TABLES, WITH_MODELS
 
 
 def _with_keys(rows: str, name: str, key: str, run: str = "1") -> str:
@@ -27,7 +27,8 @@ _CHANNELS = "(SELECT * EXCLUDE (run) FROM channels_by_run WHERE run = 2)"
 _KEYED_CHANNELS = _with_keys(_CHANNELS, "channel_title_normalized", "channel_key")
 _KEYED_FOODS = _with_keys("foods", "food_name", "food_key")
 _KEYED_MART = f"SELECT food_key, mart.* FROM mart JOIN {_KEYED_FOODS} USING (food_name)"
-_AFTER_DAILY_RUN = f"{WITH_RESULTS}, videos AS (FROM raw_videos UNION ALL FROM loaded), {MODEL_TABLES}"
+_AFTER_DAILY_RUN = f"""{WITH_RESULTS},
+videos AS (FROM raw_videos UNION ALL FROM loaded), {MODEL_TABLES}"""
 
 FACT_COLUMNS = "video_id, food_name, channel_title_normalized, date_key, video_title, published_at"
 
@@ -120,7 +121,8 @@ SELECT {FACT_COLUMNS}, run AS added_in_run FROM {INCREMENTAL_FACTS}
 DIM_CHANNELS_OVERWRITE = f"""{WITH_MODELS}
 SELECT later.* EXCLUDE (added_in_run),
     CASE WHEN added_in_run = 2 THEN 'inserted'
-        WHEN later.channel_title = earlier.channel_title AND later.total_videos = earlier.total_videos
+        WHEN later.channel_title = earlier.channel_title
+            AND later.total_videos = earlier.total_videos
             AND later.first_video_date = earlier.first_video_date THEN 'unchanged'
         ELSE 'updated' END AS merge_action,
     if(added_in_run = 1, channel_key, NULL) AS first_run_key
@@ -130,12 +132,14 @@ LEFT JOIN (FROM channels_by_run WHERE run = 1) earlier USING (channel_title_norm
 
 DIM_FOODS_OVERWRITE = f"""{WITH_MODELS}
 SELECT food_key, f.food_name, usda_fdc_id,
-    if(revision_id IS NULL, f.protein_g, ifnull(nullif(r.protein_g, 'NaN'), 0)) AS protein_g,
-    if(revision_id IS NULL, f.carbs_g, ifnull(nullif(r.carbs_g, 'NaN'), 0)) AS carbs_g,
-    if(revision_id IS NULL, f.fat_g, ifnull(nullif(r.fat_g, 'NaN'), 0)) AS fat_g,
-    if(revision_id IS NULL, f.calories, ifnull(nullif(r.calories, 'NaN'), 0)) AS calories,
+    if(revision_id IS NULL, f.protein_g, ifnull(r.protein_g, 0)) AS protein_g,
+    if(revision_id IS NULL, f.carbs_g, ifnull(r.carbs_g, 0)) AS carbs_g,
+    if(revision_id IS NULL, f.fat_g, ifnull(r.fat_g, 0)) AS fat_g,
+    if(revision_id IS NULL, f.calories, ifnull(r.calories, 0)) AS calories,
     fiber_g, revision_id IS NOT NULL AS is_revised
-FROM {_KEYED_FOODS} f LEFT JOIN {LATEST_REVISIONS} r ON fdc_id = usda_fdc_id
+FROM {_KEYED_FOODS} f LEFT JOIN (
+    SELECT fdc_id, {MEASURED_NUTRIENTS}, fiber_g, revision_id FROM {LATEST_REVISIONS}
+) r ON fdc_id = usda_fdc_id
 """
 
 FACT_LATE_FOODS_MERGE = f"""{WITH_MODELS}
@@ -158,7 +162,8 @@ WITH states AS (
     SELECT DISTINCT fdc_id, protein_g, carbs_g, fat_g, calories, NULL::TIMESTAMP AS valid_from
     FROM raw_foods
     UNION ALL (
-        SELECT DISTINCT ON (fdc_id, revised_at) fdc_id, protein_g, carbs_g, fat_g, calories, revised_at
+        SELECT DISTINCT ON (fdc_id, revised_at)
+            fdc_id, protein_g, carbs_g, fat_g, calories, revised_at
         FROM food_revisions ORDER BY revision_id DESC
     )
 ),

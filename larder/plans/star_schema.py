@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from enum import Enum
 
@@ -18,6 +18,7 @@ from larder.models.mart import food_mart
 from larder.models.staging import MENTION_ORDER, food_mentions, latest_mentions, mention_rows, stage
 from larder.operators.keys import with_surrogate_keys
 from larder.operators.merge import changed_rows, unseen, unseen_in_history
+from larder.operators.skew import join_skewed
 from larder.session import in_parallel
 from larder.sources.table import IS_DELETED, Table
 from larder.sources.warehouse import Warehouse
@@ -81,11 +82,6 @@ class StarSchema:
         sources = {"raw_videos": self.raw_videos, "raw_foods": self.raw_foods}
         return sources | self.views() | {model: self.warehouse[model].read() for model in MODELS}
 
-    def register_views(self) -> None:
-        """Make all of `tables` available to `spark.sql` under their names."""
-        for name, rows in self.tables().items():
-            rows.createOrReplaceTempView(name)
-
     def build(self, models: Iterable[str] = MODELS, mode: Mode = Mode.REBUILD) -> dict[str, int]:
         """Store the chosen models in dependency order; return the rows written for each.
 
@@ -131,7 +127,7 @@ class StarSchema:
         rows = self._keyed(self.staged, keep_unmatched=True).withColumn(IS_DELETED, ~is_fact)
         if table.exists():
             day = {"published_date": F.col("published_at").cast("date")}
-            stored = table.read(with_deleted=True).withColumns(day)
+            stored = table.read_for_merge(self.staged, "video_id").withColumns(day)
             rows = changed_rows(rows.withColumns(day), stored, "mention_key", MENTION_ORDER)
         return table.upsert(self._with_created_at(rows.drop("published_date")))
 
@@ -196,15 +192,17 @@ class StarSchema:
         return write(self._with_created_at(rows))
 
     def _rows_of_videos_without_facts(self, facts: Table) -> DataFrame:
+        stored = facts.read().select("video_id")
         if self.arrivals is None:
-            return unseen(self.staged, facts.read(), "video_id")
+            return join_skewed(self.staged, stored, "video_id", "left_anti")
         # Older rows of an arriving video still count: one of them may be its latest.
-        videos = unseen_in_history(self.arrivals.select("video_id"), facts.read(), "video_id")
-        return self.staged.join(videos, "video_id", "left_semi")
+        videos = unseen_in_history(self.arrivals.select("video_id").distinct(), stored, "video_id")
+        return join_skewed(self.staged, videos, "video_id", "left_semi")
 
     def _store_mart(self) -> int:
-        inputs = [self.warehouse[name].read() for name in ("fact_mentions", "dim_foods", "dim_date")]
-        return self.warehouse["food_mart"].replace(food_mart(*inputs))
+        inputs = ("fact_mentions", "dim_foods", "dim_date")
+        mart = food_mart(*[self.warehouse[name].read() for name in inputs])
+        return self.warehouse["food_mart"].replace(mart)
 
     def _with_created_at(self, rows: DataFrame) -> DataFrame:
         now = time_literal(self.run_time)
@@ -212,6 +210,12 @@ class StarSchema:
         return rows.withColumn("created_at", first)
 
 
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make `tables` available to `spark.sql` under their names."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+
+
 def named_facts(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     """The warehouse's facts, or the given part of them, in the shape that reports take."""
     return with_names(

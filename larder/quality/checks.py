@@ -7,6 +7,7 @@ that repeat.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.counting import stack
-from larder.operators.literals import literal_rows
+from larder.operators.literals import literal_array, literal_rows
 
 log = logging.getLogger(__name__)
 
-RESULT_SCHEMA = (
-    "table_name string, column_name string, check_name string, failures bigint, passed boolean"
-)
+LABEL_SCHEMA = "table_name string, column_name string, check_name string"
+RESULT_SCHEMA = f"{LABEL_SCHEMA}, failures bigint, passed boolean"
 
 
 @dataclass(frozen=True)
@@ -37,23 +37,33 @@ class Check:
     condition: str | None = None
     parent: str | None = None
 
+    @property
+    def label(self) -> dict[str, str]:
+        """The columns by which reports tell this test from the others."""
+        return {"table_name": self.table, "column_name": self.column, "check_name": self.name}
+
     def __str__(self) -> str:
         return f"{self.name}({self.table}.{self.column})"
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
+    """For each column, a test that it is never null."""
     return [Check(table, column, "not_null", f"`{column}` IS NOT NULL") for column in columns]
 
 
 def unique(table: str, *columns: str) -> list[Check]:
+    """For each column, a test that none of its values repeats."""
     return [Check(table, column, "unique") for column in columns]
 
 
 def accepted_values(table: str, column: str, values: Iterable[bool | int | str]) -> Check:
-    return Check(table, column, "accepted_values", f"`{column}` IN ({', '.join(map(_sql, values))})")
+    """A test that the column holds only `values`."""
+    listed = ", ".join(map(_sql, values))
+    return Check(table, column, "accepted_values", f"`{column}` IN ({listed})")
 
 
 def relationship(table: str, column: str, parent: str) -> Check:
+    """A test that each of the column's values is in the same column of the table `parent`."""
     return Check(table, column, "relationships", parent=parent)
 
 
@@ -91,13 +101,7 @@ class CheckResults:
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per test, with its failures and whether it passed."""
         rows = [
-            {
-                "table_name": check.table,
-                "column_name": check.column,
-                "check_name": check.name,
-                "failures": count,
-                "passed": not count,
-            }
+            {**check.label, "failures": count, "passed": not count}
             for check, count in self.failures.items()
         ]
         return literal_rows(spark, rows, RESULT_SCHEMA)
@@ -105,67 +109,71 @@ class CheckResults:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckResults:
     """Run all `checks`, whatever the others find, and log a warning if any fails."""
-    per_check = offending_values(tables, checks).groupBy("check").agg(F.sum("failures"))
-    found = dict(per_check.collect())
+    found = dict(_offences(tables, checks).groupBy("check").sum("failures").collect())
     results = CheckResults({check: found.get(index, 0) for index, check in enumerate(checks)})
     log.log(logging.INFO if results.passed else logging.WARNING, "%s", results)
     return results
 
 
 def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """Each `value`, as text, that offends the `check` of that index, its `rows` and `failures`.
+    """One row per test and value, as text, that makes it fail, with the rows that hold it."""
+    test = literal_array([check.label for check in checks], LABEL_SCHEMA)[F.col("check")]
+    labelled = _offences(tables, checks).withColumn("test", test)
+    return labelled.select("test.*", F.col("value").alias("offending_value"), "row_count")
+
+
+def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Each `value` that offends the `check` of that index, with its `row_count` and `failures`.
 
     All tests share one shuffle, which tasks pre-aggregate for. A parent's values go through it
     beside the child's, so there is no join in which a hot foreign key could pile up.
     """
-    evidence = [
-        _contradicting_rows(tables[table], table, checks)
-        for table in dict.fromkeys(check.table for check in checks if check.condition)
-    ]
+    conditions, columns = defaultdict(dict), defaultdict(list)
     for index, check in enumerate(checks):
-        if not check.condition:
-            evidence.append(_values(tables[check.table], check.column, index, is_parent=False))
+        if check.condition:
+            conditions[check.table][index] = check
+        else:
+            columns[check.table].append((index, check.column, False))
         if check.parent:
-            evidence.append(_values(tables[check.parent], check.column, index, is_parent=True))
+            columns[check.parent].append((index, check.column, True))
+    evidence = [
+        *[_contradicting_rows(tables[name], own) for name, own in conditions.items()],
+        *[_values(tables[name], wanted) for name, wanted in columns.items()],
+    ]
 
-    seen = stack(evidence).groupBy("check", "value")
-    counted = seen.agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
-    on_uniqueness = F.col("check").isin(
-        [index for index, check in enumerate(checks) if not (check.condition or check.parent)]
-    )
+    on_uniqueness = F.col("check").isin([i for i, c in enumerate(checks) if c.name == "unique"])
     failures = (
-        F.when(on_uniqueness, (F.col("rows") > 1).cast("bigint"))
+        F.when(on_uniqueness, (F.col("row_count") > 1).cast("bigint"))
         .when(F.col("has_parent"), 0)
-        .otherwise(F.col("rows"))
+        .otherwise(F.col("row_count"))
+    )
+    return (
+        stack(evidence)
+        .groupBy("check", "value")
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
+        .withColumn("failures", failures)
+        .where("failures > 0")
     )
-    return counted.select("check", "value", "rows", failures.alias("failures")).where("failures > 0")
 
 
-def _contradicting_rows(rows: DataFrame, table: str, checks: Sequence[Check]) -> DataFrame:
+def _contradicting_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
     """One scan for all conditions on a table; only the rows that fail one are looked at further."""
-    own = {i: check for i, check in enumerate(checks) if check.table == table and check.condition}
     verdicts = [
-        F.struct(
-            F.lit(index).alias("check"),
-            F.col(check.column).cast("string").alias("value"),
-            F.expr(check.condition).alias("holds"),
-        )
-        for index, check in own.items()
+        f"{index}, string(`{check.column}`), {check.condition}" for index, check in checks.items()
     ]
     return (
-        rows.where(" OR ".join(f"NOT ({check.condition})" for check in own.values()))
-        .select(F.inline(F.array(*verdicts)))
+        rows.where(" OR ".join(f"NOT ({check.condition})" for check in checks.values()))
+        .selectExpr(f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (check, value, holds)")
         .where("NOT holds")
-        .select("check", "value", F.lit(False).alias("is_parent"))
+        .selectExpr("check", "value", "false AS is_parent")
     )
 
 
-def _values(rows: DataFrame, column: str, index: int, is_parent: bool) -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).select(
-        F.lit(index).alias("check"),
-        F.col(column).cast("string").alias("value"),
-        F.lit(is_parent).alias("is_parent"),
-    )
+def _values(rows: DataFrame, wanted: Sequence[tuple[int, str, bool]]) -> DataFrame:
+    """One scan for the non-null values of a table that are wanted as (check, column, is_parent)."""
+    values = [f"{index}, string(`{column}`), {is_parent}" for index, column, is_parent in wanted]
+    stacked = f"stack({len(values)}, {', '.join(values)}) AS (check, value, is_parent)"
+    return rows.selectExpr(stacked).where("value IS NOT NULL")
 
 
 def _sql(value: bool | int | str) -> str:

@@ -55,7 +55,7 @@ def orphans(facts: DataFrame, foods: DataFrame, channels: DataFrame) -> DataFram
 def drift_from_rebuild(
     mentions: DataFrame, earlier_run: datetime, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Per food, how a fact table built at `earlier_run` and added to now differs from a rebuilt one.
+    """Per food, how a fact table built at `earlier_run` and added to now differs from a new one.
 
     Adding skips every video that already has a fact. So foods listed later for such a video are
     missing, and facts that a later load has withdrawn are stale. `mentions` are all mention rows;

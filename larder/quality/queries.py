@@ -10,7 +10,7 @@ from larder.models.facts import facts_of, rejected_mentions
 from larder.models.staging import channel_rows, latest_mentions, mention_rows, stage
 from larder.plans.star_schema import StarSchema
 from larder.quality import models, sources
-from larder.quality.checks import run_checks
+from larder.quality.checks import offending_values, run_checks
 from larder.quality.suite import declared_checks
 from larder.schedule import EARLIER_RUN_TIME, RUN_TIME
 from larder.sources.inputs import read_input
@@ -19,10 +19,12 @@ from larder.sources.warehouse import Warehouse
 
 def declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every declared data test, on the sources and on freshly built models."""
-    inputs = [read_input(spark, data_dir, name) for name in ("raw_videos", "raw_foods")]
-    star = StarSchema(Warehouse.scratch(spark), *inputs, RUN_TIME)
-    star.build()
-    return run_checks(star.tables(), declared_checks()).as_table(spark)
+    return run_checks(_freshly_built(spark, data_dir), declared_checks()).as_table(spark)
+
+
+def declared_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make each declared data test fail, so that they can be looked into."""
+    return offending_values(_freshly_built(spark, data_dir), declared_checks())
 
 
 def raw_video_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,10 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per food, how far the fact table kept by adding has drifted from a full rebuild."""
     mentions = mention_rows(stage(read_input(spark, data_dir, "raw_videos")))
     return models.drift_from_rebuild(mentions, EARLIER_RUN_TIME)
+
+
+def _freshly_built(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    inputs = [read_input(spark, data_dir, name) for name in ("raw_videos", "raw_foods")]
+    star = StarSchema(Warehouse.scratch(spark), *inputs, RUN_TIME)
+    star.build()
+    return star.tables()

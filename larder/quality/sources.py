@@ -105,7 +105,7 @@ def freshness(
 
 
 def name_conflicts(raw_foods: DataFrame) -> DataFrame:
-    """The names that several nutrition entries share, the entry that wins, and how far they differ."""
+    """The names that several nutrition entries share, the entry that wins, and how they differ."""
     extremes = [
         extreme(measured(nutrient)).alias(f"{label}_{nutrient}")
         for nutrient in ("calories", "protein_g")
@@ -123,7 +123,7 @@ def name_conflicts(raw_foods: DataFrame) -> DataFrame:
 
 
 def impossible_values(raw_foods: DataFrame) -> DataFrame:
-    """One row per nutrition entry and nutrient that is missing, negative or more than 100 g hold."""
+    """One row per nutrition entry and nutrient that is missing, negative or too large for 100 g."""
 
     def judged(nutrient: str, limit: int) -> Column:
         value = measured(nutrient)

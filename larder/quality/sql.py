@@ -6,29 +6,43 @@ from larder.quality.checks import Check
 from larder.quality.suite import declared_checks
 
 
-def _failures(check: Check) -> str:
+def _offending_values(check: Check) -> str:
     table, column = check.table, check.column
     if check.condition:
-        offending = f"{table} WHERE NOT ({check.condition.replace('`', '')})"
+        offending = f"{table} WHERE NOT ({check.condition.replace('`', '')}) GROUP BY 1"
     elif check.parent:
-        offending = f"{table} ANTI JOIN {check.parent} USING ({column}) WHERE {column} IS NOT NULL"
+        orphans = f"{table} ANTI JOIN {check.parent} USING ({column})"
+        offending = f"{orphans} WHERE {column} IS NOT NULL GROUP BY 1"
     else:
-        offending = f"(SELECT 1 FROM {table} GROUP BY {column} HAVING count({column}) > 1)"
-    return f"SELECT '{table}', '{column}', '{check.name}', count(*) FROM {offending}"
+        offending = f"{table} GROUP BY 1 HAVING count({column}) > 1"
+    return f"SELECT {column}::VARCHAR AS offending_value, count(*) AS row_count FROM {offending}"
 
 
-DECLARED_TESTS = f"""
+def _of_every_check(columns: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{check.table}' AS table_name, '{check.column}' AS column_name,
+            '{check.name}' AS check_name, {columns} FROM ({_offending_values(check)})"""
+        for check in declared_checks()
+    )
+
+
+_WITH_STORED_MODELS = f"""
 WITH food_mentions AS MATERIALIZED ({FOOD_MENTIONS}),
 dim_date AS MATERIALIZED ({stored.DATE_DIMENSION}),
 dim_channels AS MATERIALIZED ({stored.DIM_CHANNELS}),
 dim_foods AS MATERIALIZED ({stored.DIM_FOODS}),
 fact_mentions AS MATERIALIZED ({stored.FACT_MENTIONS}),
-food_mart AS MATERIALIZED ({stored.FOOD_MART})
-SELECT *, failures = 0 AS passed
-FROM ({" UNION ALL ".join(map(_failures, declared_checks()))})
-    tests(table_name, column_name, check_name, failures)
+food_mart AS MATERIALIZED ({stored.FOOD_MART})"""
+
+DECLARED_TESTS = f"""{_WITH_STORED_MODELS}
+SELECT table_name, column_name, check_name,
+    if(check_name = 'unique', bad_values, ifnull(bad_rows, 0))::BIGINT AS failures,
+    failures = 0 AS passed
+FROM ({_of_every_check("count(*) AS bad_values, sum(row_count) AS bad_rows")})
 """
 
+DECLARED_TEST_FAILURES = f"{_WITH_STORED_MODELS} {_of_every_check('offending_value, row_count')}"
+
 RAW_VIDEO_QUARANTINE = """
 SELECT video_id, loaded_at, concat_ws(',',
     if(title IS NULL, 'missing_title', NULL),
@@ -56,7 +70,8 @@ FROM (
     SELECT 'raw_videos', max(loaded_at), count(*) FILTER (loaded_at >= '2027-01-02 02:00:00')
     FROM raw_videos
     UNION ALL
-    SELECT 'search_responses', max(fetched_at), count(*) FILTER (fetched_at >= '2027-01-02 02:00:00')
+    SELECT 'search_responses', max(fetched_at),
+        count(*) FILTER (fetched_at >= '2027-01-02 02:00:00')
     FROM search_responses
 ) sources(table_name, last_arrival, recent_rows)
 """
@@ -73,7 +88,8 @@ SELECT fdc_id, column_name,
     CASE WHEN bad_value IS NULL THEN 'missing' WHEN bad_value < 0 THEN 'negative'
         WHEN bad_value > if(column_name = 'calories', 900, 100) THEN 'too_large' END AS problem,
     bad_value
-FROM entries UNPIVOT INCLUDE NULLS (bad_value FOR column_name IN (protein_g, carbs_g, fat_g, calories))
+FROM entries
+UNPIVOT INCLUDE NULLS (bad_value FOR column_name IN (protein_g, carbs_g, fat_g, calories))
 WHERE problem IS NOT NULL
 """
 
@@ -97,7 +113,8 @@ SELECT 'dim_foods' AS dimension_name, food_name AS missing_value, count(*) AS fa
 FROM facts ANTI JOIN (FROM mentions_by_run WHERE run = 1) USING (food_name) GROUP BY 2
 UNION ALL
 SELECT 'dim_channels', channel_title_normalized, count(*), min(published_date)
-FROM facts ANTI JOIN (FROM channels_by_run WHERE run = 1) USING (channel_title_normalized) GROUP BY 2
+FROM facts ANTI JOIN (FROM channels_by_run WHERE run = 1)
+USING (channel_title_normalized) GROUP BY 2
 """
 
 INCREMENTAL_DRIFT = f"""{WITH_MODELS}

@@ -34,8 +34,8 @@ def declared_checks(calendar: Calendar = CALENDAR) -> list[Check]:
         *not_null("dim_foods", "protein_g", "carbs_g", "calories"),
         *unique("dim_foods", "food_key", "food_name_normalized"),
         *[accepted_values("dim_foods", flag, [True, False]) for flag in CLASS_FLAGS],
-        *not_null("fact_mentions", "mention_key", "video_id", "date_key", "food_key", "channel_key"),
-        *not_null("fact_mentions", "video_title", "published_at", "mention_count"),
+        *not_null("fact_mentions", "mention_key", "date_key", "food_key", "channel_key"),
+        *not_null("fact_mentions", "video_id", "video_title", "published_at", "mention_count"),
         *unique("fact_mentions", "mention_key"),
         relationship("fact_mentions", "date_key", "dim_date"),
         relationship("fact_mentions", "food_key", "dim_foods"),

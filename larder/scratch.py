@@ -40,7 +40,7 @@ def _own_folder(shared: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
+    This cuts the lineage in a way that survives lost executors, and tells Spark the true size.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)

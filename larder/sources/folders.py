@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def create_until_exit(self) -> None:
         """Make the folder for as long as the application runs. One that exists is left alone."""
         if not self.exists():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.folders import Folder
+
 SCHEMAS = {
     "raw_videos": (
         "video_id string, title string, description string, channel_title string, "
@@ -26,6 +28,12 @@ SCHEMAS = {
     "food_terms": "term string, food_name string",
 }
 
+# A Parquet row group, the least that one task can read, holds up to about this many bytes.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+# Below this many bytes, one task is done before the rows could be dealt out.
+WORTH_SPREADING_BYTES = 1024 * 1024
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input folder keeps the table `name`, as one Parquet file or a folder of them."""
@@ -37,6 +45,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The input table `name`, for costly work on each row, such as parsing or searching texts.
+
+    A small table may lie in a single row group, which one task would have to work through alone,
+    so it is dealt out to all cores. A larger one splits by itself and is not shuffled.
+    """
+    rows = read_input(spark, data_dir, name)
+    if WORTH_SPREADING_BYTES < Folder(spark, input_path(data_dir, name)).size() <= ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def stream_files(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

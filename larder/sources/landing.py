@@ -7,13 +7,17 @@ stays text inside the envelope, so a broken answer can still be traced to its re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.scratch import scratch_path
 from larder.sources.folders import Folder
 from larder.sources.inputs import SCHEMAS, read_input
 
-ENVELOPE_SCHEMA = SCHEMAS["search_responses"]
-ENVELOPE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+ENVELOPE_SCHEMA = f"{SCHEMAS['search_responses']}, broken_line string"
+ENVELOPE_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "columnNameOfCorruptRecord": "broken_line",
+}
 
 
 def land_responses(responses: DataFrame, landing_dir: str) -> None:
@@ -23,7 +27,8 @@ def land_responses(responses: DataFrame, landing_dir: str) -> None:
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every response in a landing folder."""
-    return spark.read.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS).json(landing_dir)
+    reader = spark.read.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS)
+    return _keeping_broken_lines(reader.json(landing_dir))
 
 
 def stream_landed(
@@ -32,7 +37,12 @@ def stream_landed(
     """The responses in a landing folder as a stream that takes each file once, oldest first."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).options(**ENVELOPE_OPTIONS, **limit)
-    return reader.json(landing_dir)
+    return _keeping_broken_lines(reader.json(landing_dir))
+
+
+def _keeping_broken_lines(envelopes: DataFrame) -> DataFrame:
+    """A line that is no envelope stands as its own body, so it is counted and set aside too."""
+    return envelopes.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")
 
 
 def landed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

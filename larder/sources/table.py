@@ -4,6 +4,8 @@ Plain Parquet folders cannot be changed safely: an overwrite deletes before it w
 append can leave some of its files behind. So each write goes to a new `commit=N` folder, and only
 then does a small file in `_versions` say which folders make up the table. Nothing is ever deleted
 or rewritten in place, so readers of an older version are never disturbed. One writer at a time.
+
+Reading and writing are plain Spark Parquet jobs; this module only keeps the list of folders.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.ranking import first_per_key
 from larder.sources.folders import Folder
 
 COMMIT = "commit"
@@ -67,14 +70,23 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, with_deleted: bool = False) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this state after later writes."""
-        return self._scan(with_deleted).drop(COMMIT)
+        return _visible(self._current_rows())
 
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after an earlier version; all rows for version 0."""
         seen = max(self._load(version).commits) if version else 0
-        return self._scan().where(F.col(COMMIT) > seen).drop(COMMIT)
+        return _visible(self._current_rows(after_commit=seen))
+
+    def read_for_merge(self, batch: DataFrame, column: str) -> DataFrame:
+        """The current rows and deletions that share a value of `column` with `batch`.
+
+        The column must be one that never changes for a key. While the batch's values are within
+        Spark's broadcast limit, the rest of the table is scanned but not shuffled.
+        """
+        touched = self._all_rows().join(batch.select(column).distinct(), column, "left_semi")
+        return first_per_key(touched, self.key, [F.desc(COMMIT)]).drop(COMMIT)
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make `rows` the whole table.
@@ -102,30 +114,39 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one commit, leaving out superseded ones."""
-        self.replace(self.read(with_deleted=True))
+        self.replace(self._current_rows().drop(COMMIT))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or failed writes, which may go once no reader has them open."""
+        listed = set(self.version().commits)
+        names = [f"{COMMIT}={n}" for n in range(1, max(listed, default=0)) if n not in listed]
+        return [f"{self.path}/{name}" for name in names if self._folder.has(name)]
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
-    def _scan(self, with_deleted: bool = False) -> DataFrame:
+    def _all_rows(self, after_commit: int = 0) -> DataFrame:
+        """Only the wanted folders are named, so that Spark plans joins with their size alone."""
         state = self.version()
         if not state.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
         columns = {**state.columns, COMMIT: "int"}
-        rows = (
+        commits = [commit for commit in state.commits if commit > after_commit]
+        return (
             self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
             .option("basePath", self.path)
-            .parquet(*[f"{self.path}/{COMMIT}={commit}" for commit in state.commits])
+            .parquet(*[f"{self.path}/{COMMIT}={commit}" for commit in commits])
             .select(*columns)
         )
-        if state.upserts:
-            later = rows.where(F.col(COMMIT).isin(state.upserts)).select(*self.key, COMMIT)
-            same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in self.key]
-            is_older = F.col(f"row.{COMMIT}") < F.col(f"later.{COMMIT}")
-            rows = rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
-        if IS_DELETED in columns and not with_deleted:
-            rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True)).drop(IS_DELETED)
-        return rows
+
+    def _current_rows(self, after_commit: int = 0) -> DataFrame:
+        rows, upserts = self._all_rows(after_commit), self._newest.upserts
+        if not upserts:
+            return rows
+        later = rows.where(F.col(COMMIT).isin(upserts)).select(*self.key, COMMIT)
+        same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in self.key]
+        is_older = F.col(f"row.{COMMIT}") < F.col(f"later.{COMMIT}")
+        return rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
 
     def _commit(
         self, rows: DataFrame, base: Version, notes: dict[str, Any], supersedes: bool = False
@@ -156,6 +177,12 @@ class Table:
         return counted.get["rows"]
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    if IS_DELETED in rows.columns:
+        rows = rows.where(~F.col(IS_DELETED).eqNullSafe(True))
+    return rows.drop(COMMIT, IS_DELETED)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
 

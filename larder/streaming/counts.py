@@ -1,9 +1,9 @@
 """Exact running counts over a stream of raw videos, kept in warehouse tables.
 
-Streams have no exact distinct count, so each one here is `distinct`, whose state remembers what it
-has let through, followed by a plain count. There is no watermark: videos arrive years late and
-still have to count. A batch upserts only the totals that it changed; they are absolute, so writing
-them again after a stop is harmless.
+Streams have no exact distinct count, so each one here counts first sightings, for which Spark's
+state remembers what it has let through. There is no watermark: videos arrive years late and still
+have to count. A batch upserts only the totals that it changed; they are absolute, so writing them
+again after a stop is harmless.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from larder.models.calendar import CALENDAR, Calendar
 from larder.models.staging import mention_rows, stage
 from larder.operators.counting import stack
+from larder.operators.skew import first_sightings
 from larder.sources.warehouse import Warehouse
 from larder.streaming.runner import catch_up
 from larder.vocabulary import FOODS, Vocabulary
@@ -44,9 +45,9 @@ def food_counts(raw_videos: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFr
     """Per food: the distinct videos that mention it, and the span of their published dates."""
     mentions = mention_rows(stage(raw_videos), vocabulary)
     # A video counts once, but each of its loads may move the dates.
-    first_sightings = mentions.select("food_name", "video_id").distinct()
+    new_videos = first_sightings(mentions.select("food_name", "video_id"))
     return (
-        stack([first_sightings, mentions.select("food_name", "published_date")])
+        stack([new_videos, mentions.select("food_name", "published_date")])
         .groupBy("food_name")
         .agg(
             F.count("video_id").alias("video_mention_count"),
@@ -67,17 +68,21 @@ def weekly_mentions(raw_videos: DataFrame, vocabulary: Vocabulary = FOODS) -> Da
     on_time = F.col("loaded_at").cast("date") < F.date_add(week_start, LATE_AFTER_DAYS)
     as_on_time = F.when(on_time, F.lit([False, True])).otherwise(F.lit([False]))
     videos, punctual = F.count_if(~F.col("as_on_time")), F.count_if("as_on_time")
+    sightings = mention_rows(stage(raw_videos), vocabulary).select(
+        week_start.alias("week_start"),
+        "food_name",
+        "video_id",
+        F.explode(as_on_time).alias("as_on_time"),
+    )
     return (
-        mention_rows(stage(raw_videos), vocabulary)
-        .select(week_start.alias("week_start"), "food_name", "video_id", F.explode(as_on_time).alias("as_on_time"))
-        .distinct()
+        first_sightings(sightings)
         .groupBy("week_start", "food_name")
         .agg(videos.alias("video_count"), (videos - punctual).alias("late_videos"))
     )
 
 
 def load_quality(raw_videos: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """Per day of loading: the rows, those that fail each of the raw table's tests, and the verdict."""
+    """Per day of loading: the rows, those that fail each test of raw videos, and the verdict."""
     load_date = F.col("loaded_at").cast("date").alias("load_date")
     faults = {
         "null_titles": F.col("title").isNull(),
@@ -87,9 +92,9 @@ def load_quality(raw_videos: DataFrame, calendar: Calendar = CALENDAR) -> DataFr
     }
     tallied = {"row_count": F.lit(True), **faults}
     rows = raw_videos.select(load_date, *[applies.alias(name) for name, applies in tallied.items()])
-    first_sightings = raw_videos.select(load_date, "video_id").distinct()
+    new_videos = first_sightings(raw_videos.select(load_date, "video_id"))
     return (
-        stack([rows, first_sightings])
+        stack([rows, new_videos])
         .groupBy("load_date")
         .agg(
             *[F.count_if(name).alias(name) for name in tallied],

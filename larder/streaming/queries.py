@@ -41,7 +41,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after all raw videos have been merged into it batch by batch."""
     warehouse, raw_foods = Warehouse.scratch(spark), read_input(spark, data_dir, "raw_foods")
-    loads.maintain_star_schema(replayed(spark, data_dir, "raw_videos"), raw_foods, warehouse, RUN_TIME)
+    raw_videos = replayed(spark, data_dir, "raw_videos")
+    loads.maintain_star_schema(raw_videos, raw_foods, warehouse, RUN_TIME)
     return named_facts(warehouse).select(*FACT_COLUMNS, "food_key", "channel_key")
 
 
@@ -50,7 +51,9 @@ def stream_nutrition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     table = start_nutrition(warehouse, read_input(spark, data_dir, "raw_foods"))
     loads.maintain_nutrition(replayed(spark, data_dir, "food_revisions"), warehouse)
-    return table.read().select("fdc_id", "food_name", *NUTRIENTS, "fiber_g", "revision_id", "revised_at")
+    return table.read().select(
+        "fdc_id", "food_name", *NUTRIENTS, "fiber_g", "revision_id", "revised_at"
+    )
 
 
 def stream_food_counts(spark: SparkSession, data_dir: str) -> DataFrame:

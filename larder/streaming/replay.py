@@ -35,7 +35,9 @@ def replayed(
 def in_fetch_order(responses: DataFrame, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
     """`responses` cut by fetched_at into up to `parts` parts of similar size, earliest first."""
     shares = [part / parts for part in range(1, parts)]
-    quantiles = responses.agg(F.percentile_approx("fetched_at", shares)).first()[0] if shares else []
+    if not shares:
+        return [responses]
+    quantiles = responses.agg(F.percentile_approx("fetched_at", shares)).first()[0]
     reached = [F.col("fetched_at") >= time_literal(cut) for cut in sorted(set(quantiles or []))]
     return [
         responses.where(start & ~end)

@@ -37,7 +37,8 @@ FROM (
 
 STREAM_LOAD_QUALITY = """
 SELECT loaded_at::DATE AS load_date, count(*) AS row_count, row_count - count(title) AS null_titles,
-    row_count - count(published_at) AS null_published, row_count - count(channel_title) AS null_channels,
+    row_count - count(published_at) AS null_published,
+    row_count - count(channel_title) AS null_channels,
     count(*) FILTER (year(published_at) NOT BETWEEN 2020 AND 2026) AS years_out_of_range,
     row_count - count(DISTINCT video_id) AS repeated_rows,
     null_titles + null_published + null_channels + years_out_of_range + repeated_rows = 0 AS passed

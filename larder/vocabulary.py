@@ -42,7 +42,7 @@ class Vocabulary:
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
-        """The lists in a local JSON object, by field name; those it leaves out are the built-in ones."""
+        """The lists in a local JSON object, by field name; any left out are the built-in ones."""
         return cls(**json.loads(Path(path).read_text(encoding="utf-8")))
 
     def __post_init__(self) -> None:
