@@ -16,6 +16,8 @@ from tests.rows import write_inputs
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        # Tasks of a few rows would otherwise each clear a memory page of many megabytes.
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -34,6 +36,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times as many, enough for sketches to stop being exact."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
@@ -71,5 +79,8 @@ def configure(spark):
 def many_partitions(configure) -> None:
     """Keep Spark from merging tiny partitions, so that small data crosses their boundaries."""
     configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "9",
+        }
     )

@@ -39,14 +39,21 @@ RAW_VIDEOS = [
     # White space other than the plain space, accents, other scripts and characters beyond 16 bits.
     video("tabs", "rice\t, rice,CRÊPE", channel="Trail Notes\t", title="\tPB&J, b.c.a.a.!"),
     video("wide", "🍌,ｚ,𝐳,🍌s", channel="Бег 🏃", title="𝐀rice 🍌 2gel", description="éegg 😀milk😀"),
-    video("nested", "energy  gel,loop a,into loop,spag", title="Energy", description="gel\nenergy  gel"),
+    video(
+        "nested",
+        "energy  gel,loop a,into loop,spag",
+        title="Energy",
+        description="gel\nenergy  gel",
+    ),
 ]
 
 SEARCH_RESPONSES = [
-    *[response(1, [result("new", "Price of carbs"), result("no-food", "Shoes"), result("new")])] * 2,
+    *[response(1, [result("new", "Price of carbs"), result("shoes", "Shoes"), result("new")])] * 2,
     response(0, [result("new", "Edited: banana", "2026-11-04T00:00:00Z")], "2026-11-06", "other"),
-    response(2, [result("long", "🍌" * 501, description="x" * 5000 + " egg", channelTitle="é" * 201)]),
-    response(3, [result("a"), result("in-ledger"), result("newest"), result("NEW")], phrase="other"),
+    response(
+        2, [result("long", "🍌" * 501, description="x" * 5000 + " egg", channelTitle="é" * 201)]
+    ),
+    response(3, list(map(result, ["a", "in-ledger", "newest", "NEW"])), phrase="other"),
     response(
         4,
         [

@@ -28,7 +28,12 @@ def at(text: str | None) -> datetime | None:
 
 
 def video(
-    video_id, foods="rice", published="2024-01-15", loaded="2024-06-01", channel="Trail Notes", **more
+    video_id,
+    foods="rice",
+    published="2024-01-15",
+    loaded="2024-06-01",
+    channel="Trail Notes",
+    **more,
 ) -> dict:
     return {
         "video_id": video_id,
@@ -63,7 +68,7 @@ def result(video_id, title="Rice", published="2026-11-03T10:00:00Z", **snippet)
 def response(response_id, body, fetched="2026-11-05", phrase="race food") -> dict:
     """A response whose `body` is a list of results, or the text as it was received."""
     text = json.dumps({"items": body}) if isinstance(body, list) else body
-    return {"response_id": response_id, "fetched_at": at(fetched), "search_phrase": phrase, "body": text}
+    return dict(response_id=response_id, fetched_at=at(fetched), search_phrase=phrase, body=text)
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -82,5 +87,6 @@ def write_inputs(folder: Path, **tables) -> str:
     """An input folder with the given rows; tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), input_path(folder, name))
+        rows = arrow_table(name, tables.get(name, []))
+        pq.write_table(rows, input_path(folder, name), row_group_size=250)
     return str(folder)

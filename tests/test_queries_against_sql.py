@@ -24,7 +24,7 @@ def sql_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
-    """The selected comparisons, under way together: on so little data one query fills no machine."""
+    """The selected comparisons, under way together: on so little data none fills the machine."""
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
