@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import named_queries
 from larder.ingest import backfill, load
+from larder.learning import food_classes
 from larder.matching import keywords
 from larder.models.calendar import CALENDAR, Calendar
 from larder.plans.daily import run_daily
-from larder.plans.nutrition import apply_revisions, start_nutrition
+from larder.plans.nutrition import apply_revisions, current_nutrition, start_nutrition
 from larder.plans.reports import REPORTS, stored_report
 from larder.plans.star_schema import MODELS, Mode, StarSchema, register_views
+from larder.quality import sources as source_audits
 from larder.quality.checks import run_checks
-from larder.quality.sources import freshness
 from larder.quality.suite import declared_checks
 from larder.session import build_session
+from larder.sources.folders import Folder
 from larder.sources.inputs import read_input, stream_files
 from larder.sources.landing import landed_responses, stream_landed
 from larder.sources.warehouse import LOADED_TABLES, Warehouse
@@ -48,7 +50,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 def daily_run(args: Arguments) -> int:
     """Load the landed responses, update the models, test and report; or finish a stopped run."""
     outcome = run_daily(
-        _spark(args), args.input, args.warehouse, args.run_time, args.vocabulary, args.calendar
+        _spark(args),
+        args.input,
+        args.warehouse,
+        args.run_time,
+        args.vocabulary,
+        args.calendar,
+        test_history=not args.test_arrivals_only,
     )
     print(json.dumps(asdict(outcome), default=str))
     return 0 if outcome.passed else DATA_TESTS_FAILED
@@ -73,7 +81,7 @@ def check_freshness(args: Arguments) -> int:
         "raw_videos": warehouse.read_or_input("raw_videos", args.input),
         "search_responses": landed_responses(warehouse.spark, args.input),
     }
-    per_source = freshness(sources, args.run_time).collect()
+    per_source = source_audits.freshness(sources, args.run_time).collect()
     print(json.dumps([source.asDict() for source in per_source], default=str))
     return 0 if all(source.is_fresh for source in per_source) else DATA_TESTS_FAILED
 
@@ -119,6 +127,26 @@ def revise_nutrition(args: Arguments) -> None:
     print(json.dumps({"nutrition": apply_revisions(nutrition, revisions), **written}))
 
 
+def quarantine(args: Arguments) -> None:
+    """Store the raw videos as clean and faulty ones, and count the faulty ones by their reasons."""
+    warehouse = _warehouse(args)
+    raw_videos = warehouse.read_or_input("raw_videos", args.input)
+    _, faulty = source_audits.quarantine(raw_videos, warehouse, args.calendar)
+    _deliver(faulty.groupBy("reasons").count(), args)
+
+
+def classify_foods(args: Arguments) -> None:
+    """Class the nutrition entries with a saved model, first learning one if there is none."""
+    spark = _spark(args)
+    entries = read_input(spark, args.input, "raw_foods")
+    if Folder(spark, args.model).exists():
+        classed = food_classes.score(entries.distinct(), args.model)
+    else:
+        labels = read_input(spark, args.input, "food_labels")
+        classed = food_classes.classify(entries, labels, args.model).predictions
+    _deliver(classed.select("fdc_id", "predicted_class", "confidence"), args)
+
+
 def stream(args: Arguments) -> None:
     """Take the files that are new in a folder through a streaming job, then stop."""
     warehouse, vocabulary, calendar = _warehouse(args), args.vocabulary, args.calendar
@@ -132,7 +160,7 @@ def stream(args: Arguments) -> None:
         warehouse.seed(args.input, *LOADED_TABLES)
         loads.ingest_responses(responses, warehouse, args.run_time, vocabulary)
     elif args.job == "star_schema":
-        sources = arriving("raw_videos"), read_input(spark, args.input, "raw_foods")
+        sources = arriving("raw_videos"), current_nutrition(warehouse, args.input)
         loads.maintain_star_schema(*sources, warehouse, args.run_time, vocabulary, calendar)
     elif args.job == "nutrition":
         start_nutrition(warehouse, read_input(spark, args.input, "raw_foods"))
@@ -173,7 +201,7 @@ def _star(args: Arguments) -> StarSchema:
     return StarSchema(
         warehouse,
         warehouse.read_or_input("raw_videos", args.input),
-        read_input(warehouse.spark, args.input, "raw_foods"),
+        current_nutrition(warehouse, args.input),
         args.run_time,
         vocabulary=args.vocabulary,
         calendar=args.calendar,
@@ -249,9 +277,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    for command in (daily_run, check, check_freshness, revise_nutrition):
+    add(daily_run, reads, stores).add_argument(
+        "--test-arrivals-only",
+        action="store_true",
+        help="test only the videos loaded since the last run, not the whole history",
+    )
+    for command in (check, check_freshness, revise_nutrition):
         add(command, reads, stores)
-    for command in (load_nights, repair_ledger, backfill_keywords):
+    for command in (load_nights, repair_ledger, backfill_keywords, quarantine):
         add(command, reads, stores, returns)
     building = add(build, reads, stores)
     building.add_argument("--models", nargs="+", choices=MODELS, default=MODELS)
@@ -260,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=["ingest", "star_schema", "nutrition", *counts.TABLES])
     streaming.add_argument("--source", required=True, help="folder that new files arrive in")
     streaming.add_argument("--files-per-batch", type=int)
+    add(classify_foods, reads, returns).add_argument("--model", required=True, help="its folder")
     add(compact, stores).add_argument("tables", nargs="+")
     add(report, reads, stores, returns).add_argument("name", choices=REPORTS)
     add(sql, reads, stores, returns).add_argument("statement")

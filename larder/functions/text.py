@@ -23,9 +23,15 @@ def searchable_text(title: str = "title", description: str = "description") -> C
     return F.lower(F.concat_ws(" ", F.coalesce(title, empty), F.coalesce(description, empty)))
 
 
-def listed_names(comma_separated: Column | str) -> Column:
-    """The normalised entries of a comma-separated list, empty ones included."""
-    return F.transform(F.split(comma_separated, ","), lambda part: normalized(part))
+def normalized_list(comma_separated: Column) -> Column:
+    """A list of names with each one normalised and between two commas; null counts as empty."""
+    enclosed = F.concat_ws(",", F.lit(""), F.lower(comma_separated), F.lit(""))
+    return F.regexp_replace(enclosed, " *, *", ",")
+
+
+def lists(names: Column, name: str) -> Column:
+    """Whether `name` is an entry of a `normalized_list`."""
+    return names.contains(f",{name},")
 
 
 def substring_hits(text: Column, keywords: Sequence[str]) -> Column:

@@ -26,6 +26,8 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+END_MARKER = "end of body"
+
 # The order in which results arrived.
 ARRIVAL_ORDER = ("fetched_at", "response_id", "item_position")
 
@@ -37,19 +39,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     those that are not. Repeated deliveries are left to the caller, who can often drop them after
     the bulky text has gone.
     """
-    # Spark stops at the end of the first JSON value. Inside a wrapper, text after the body's own
-    # closing brace is an error too.
-    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
-    schema = f"bodies array<{BODY_SCHEMA}>, complete boolean, fault string"
+    # Spark stops at the end of the first JSON value. In an array that has to end with a marker, any
+    # text after the body's own closing brace is an error too.
+    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit(f',{{"error":"{END_MARKER}"}}]}}'))
+    schema = f"bodies array<{BODY_SCHEMA}>, fault string"
     parsed = responses.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
 
-    body = F.get("parsed.bodies", 0)
+    body, marker = F.get("parsed.bodies", 0), F.get("parsed.bodies", 1)
     # A member of an unexpected type is a fault as well, but leaves the rest of the body usable.
     well_formed = F.col("parsed.fault").isNull() | F.try_parse_json("parsed.fault").isNotNull()
-    is_readable = F.coalesce(
-        F.col("parsed.complete") & (F.size("parsed.bodies") == 1) & body.isNotNull() & well_formed,
-        F.lit(False),
-    )
+    is_readable = body.isNotNull() & marker["error"].eqNullSafe(END_MARKER) & well_formed
     return parsed.withColumn("is_readable", is_readable).select(
         "response_id",
         "fetched_at",

@@ -53,13 +53,13 @@ def classify(raw_foods: DataFrame, food_labels: DataFrame, model_dir: str) -> Cl
     # A model of two classes keeps the session in its training summary and so cannot be sent to
     # tasks. The saved one has no summary, and scoring with it shows that it can be used later.
     _fit(train, classes).save(model_dir)
-    return _measured(score(entries, PipelineModel.load(model_dir)), classes[0])
+    return _measured(score(entries, model_dir), classes[0])
 
 
-def score(entries: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add predicted_class and its probability, `confidence`, to entries with name and nutrients."""
+def score(entries: DataFrame, model_dir: str) -> DataFrame:
+    """Add the saved model's predicted_class and its probability, `confidence`, to the entries."""
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    scored = model.transform(_with_tokens(entries))
+    scored = PipelineModel.load(model_dir).transform(_with_tokens(entries))
     return scored.select(*entries.columns, "predicted_class", confidence)
 
 

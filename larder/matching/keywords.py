@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from larder.functions.text import (
     computed_once,
     has_whole_word,
-    listed_names,
+    lists,
+    normalized_list,
     searchable_text,
     substring_hits,
 )
@@ -74,15 +75,17 @@ def _stands_alone(text: Column, vocabulary: Vocabulary) -> Column:
 
 def with_missing_keywords(raw_videos: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
     """Every raw row, its list extended by `added_foods`: the keywords in its text that it lacks."""
-    hits = F.split(substring_hits(F.col("_text"), vocabulary.keywords), ",")
-    listed = listed_names(F.coalesce("mentioned_foods", F.lit("")))
+    missing = [
+        F.when(F.col("_text").contains(keyword) & ~lists(F.col("_listed"), keyword), keyword)
+        for keyword in vocabulary.keywords
+    ]
     old, added = F.col("mentioned_foods"), F.col("added_foods")
     extended = F.concat_ws(",", F.nullif(old, F.lit("")), added)
     return (
-        raw_videos.withColumn("_text", searchable_text())
-        .withColumn("added_foods", computed_once(F.array_join(F.array_except(hits, listed), ",")))
+        raw_videos.withColumns({"_text": searchable_text(), "_listed": normalized_list(old)})
+        .withColumn("added_foods", computed_once(F.concat_ws(",", *missing)))
         .withColumn("mentioned_foods", F.when(added != "", extended).otherwise(old))
-        .drop("_text")
+        .drop("_text", "_listed")
     )
 
 

@@ -9,6 +9,7 @@ from larder.functions.foods import CALORIES_PER_GRAM, NUTRIENTS, calorie_pct, me
 from larder.functions.text import normalized
 from larder.operators.counting import stack
 from larder.operators.ranking import RANGE, first_per_key, in_sorted_ranges
+from larder.operators.skew import join_skewed
 
 REVISION_ORDER = ("revised_at", "revision_id")
 
@@ -19,6 +20,12 @@ def entries_by_name(raw_foods: DataFrame) -> DataFrame:
     return first_per_key(named, ["food_name"], ["fdc_id"])
 
 
+def entries_of(foods: DataFrame, raw_foods: DataFrame) -> DataFrame:
+    """All entries whose normalised name is the food_name of one of `foods`."""
+    named = raw_foods.withColumn("food_name", normalized("food_name"))
+    return join_skewed(named, foods, "food_name", "left_semi")
+
+
 def with_nutrition(foods: DataFrame, raw_foods: DataFrame) -> DataFrame:
     """Add usda_fdc_id and the four nutrients to one row per food_name; unknown values are 0."""
     return foods.join(entries_by_name(raw_foods), "food_name", "left").select(

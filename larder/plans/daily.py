@@ -21,11 +21,11 @@ from larder.insights.foods import top_of_mart
 from larder.models.calendar import CALENDAR, Calendar
 from larder.operators.counting import row_counts
 from larder.operators.literals import literal_rows
+from larder.plans.nutrition import current_nutrition
 from larder.plans.star_schema import DIMENSIONS, Mode, StarSchema
 from larder.quality.checks import run_checks
 from larder.quality.suite import declared_checks
 from larder.session import in_parallel
-from larder.sources.inputs import read_input
 from larder.sources.landing import landed_responses
 from larder.sources.warehouse import LOADED_TABLES, Warehouse
 from larder.vocabulary import FOODS, Vocabulary
@@ -62,12 +62,15 @@ def run_daily(
     run_time: datetime,
     vocabulary: Vocabulary = FOODS,
     calendar: Calendar = CALENDAR,
+    test_history: bool = True,
     after_step: Callable[[str], None] = lambda step: None,
 ) -> RunReport:
     """Bring a warehouse up to date with the responses in `input_dir`, or finish a stopped run.
 
     A new warehouse starts from the raw videos and the ledger in `input_dir`. Failed data tests
-    mark the report as failed but undo nothing. `after_step` is told each step that has been stored.
+    mark the report as failed but undo nothing. Without `test_history`, they leave out the videos
+    that earlier runs have tested, and the history is only scanned, not shuffled. `after_step` is
+    told each step that has been stored.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     night = _batch_to_load(warehouse, input_dir, run_time, vocabulary)
@@ -78,7 +81,7 @@ def run_daily(
     after_step("ledger")
 
     raw = warehouse["raw_videos"]
-    raw_foods = read_input(spark, input_dir, "raw_foods")
+    raw_foods = current_nutrition(warehouse, input_dir)
     arrivals = _arrivals(warehouse, calendar)
     star = StarSchema(warehouse, raw.read(), raw_foods, run_time, arrivals, vocabulary, calendar)
     layers = {"dimensions": DIMENSIONS, "facts": ["fact_mentions"], "mart": ["food_mart"]}
@@ -86,7 +89,7 @@ def run_daily(
         star.build(models, Mode.INSERT)
         after_step(step)
 
-    report = _test_and_report(star, night)
+    report = _test_and_report(star, night, test_history)
     after_step("tests")
     warehouse["runs"].append(
         literal_rows(spark, [asdict(report)], REPORT_SCHEMA),
@@ -132,12 +135,13 @@ def _arrivals(warehouse: Warehouse, calendar: Calendar) -> DataFrame | None:
     return warehouse["raw_videos"].read_added_since(last_run["raw_version"])
 
 
-def _test_and_report(star: StarSchema, night: Extract) -> RunReport:
+def _test_and_report(star: StarSchema, night: Extract, test_history: bool) -> RunReport:
     spark, tables = star.warehouse.spark, star.tables()
+    tested = tables if test_history else star.tables_of_arrivals()
     sizes = row_counts({name: tables[name] for name in ("raw_videos", "fact_mentions")})
     tests, top_foods, totals = in_parallel(
         spark,
-        lambda: run_checks(tables, declared_checks(star.calendar)),
+        lambda: run_checks(tested, declared_checks(star.calendar)),
         top_of_mart(tables["food_mart"]).collect,
         lambda: dict(sizes.collect()),
     )

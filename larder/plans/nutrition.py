@@ -3,13 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.models.nutrition import REVISION_ORDER, latest_revisions
 from larder.operators.merge import changed_rows
+from larder.sources.inputs import read_input
 from larder.sources.table import Table
 from larder.sources.warehouse import Warehouse
 
 
+def current_nutrition(warehouse: Warehouse, input_dir: str) -> DataFrame:
+    """The entries that foods are enriched from, with the revisions that the warehouse holds.
+
+    A renamed entry keeps its first name here, so that the foods matched to it stay matched.
+    """
+    table, raw_foods = warehouse["nutrition"], read_input(warehouse.spark, input_dir, "raw_foods")
+    if not table.exists():
+        return raw_foods
+    first_names = raw_foods.select("fdc_id", F.col("food_name").alias("first_name")).distinct()
+    return (
+        table.read()
+        .join(first_names, "fdc_id", "left")
+        .withColumn("food_name", F.coalesce("first_name", "food_name"))
+        .drop("first_name")
+    )
+
+
 def start_nutrition(warehouse: Warehouse, raw_foods: DataFrame) -> Table:
     """The warehouse's nutrition table, started from the distinct raw entries if it is new."""
     table = warehouse["nutrition"]

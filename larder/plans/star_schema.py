@@ -15,10 +15,12 @@ from larder.models.calendar import CALENDAR, Calendar
 from larder.models.dimensions import channel_members, food_members, revised_food_members
 from larder.models.facts import keyed_facts, with_names
 from larder.models.mart import food_mart
+from larder.models.nutrition import entries_of
 from larder.models.staging import MENTION_ORDER, food_mentions, latest_mentions, mention_rows, stage
 from larder.operators.keys import with_surrogate_keys
 from larder.operators.merge import changed_rows, unseen, unseen_in_history
 from larder.operators.skew import join_skewed
+from larder.scratch import materialize
 from larder.session import in_parallel
 from larder.sources.table import IS_DELETED, Table
 from larder.sources.warehouse import Warehouse
@@ -74,14 +76,23 @@ class StarSchema:
 
     def views(self) -> dict[str, DataFrame]:
         """The models that are recomputed on every read instead of being stored."""
-        mentions = food_mentions(self.staged, self.vocabulary)
-        return {"stage_videos": self.staged, "food_mentions": mentions}
+        return _views(self.staged, self.vocabulary)
 
     def tables(self) -> dict[str, DataFrame]:
         """The sources, the views and the models, which must have been built, by name."""
         sources = {"raw_videos": self.raw_videos, "raw_foods": self.raw_foods}
         return sources | self.views() | {model: self.warehouse[model].read() for model in MODELS}
 
+    def tables_of_arrivals(self) -> dict[str, DataFrame]:
+        """`tables`, with those that have a video_id narrowed to all rows of the arriving videos."""
+        tables = self.tables()
+        if self.arrivals is None:
+            return tables
+        videos = self.arrivals.select("video_id").distinct()
+        for name in ("raw_videos", "fact_mentions"):
+            tables[name] = _of_videos(tables[name], videos)
+        return tables | _views(stage(tables["raw_videos"]), self.vocabulary)
+
     def build(self, models: Iterable[str] = MODELS, mode: Mode = Mode.REBUILD) -> dict[str, int]:
         """Store the chosen models in dependency order; return the rows written for each.
 
@@ -155,7 +166,12 @@ class StarSchema:
     def _store_foods(self, mode: Mode) -> int:
         table = self.warehouse["dim_foods"]
         mentions = mention_rows(self._rows_to_search(table, mode), self.vocabulary)
-        members = food_members(mentions, self.raw_foods, self.vocabulary)
+        names, entries = mentions.select("food_name").distinct(), self.raw_foods
+        if mode is Mode.INSERT and table.exists():
+            # Few foods are new, so only their nutrition entries have to be shuffled.
+            names = materialize(unseen(names, table.read(), "food_name"), "new-foods")
+            entries = entries_of(names, entries)
+        members = food_members(names, entries, self.vocabulary)
         return self._store_dimension(table, members, "food_key", mode)
 
     def _rows_to_search(self, dimension: Table, mode: Mode) -> DataFrame:
@@ -195,9 +211,13 @@ class StarSchema:
         stored = facts.read().select("video_id")
         if self.arrivals is None:
             return join_skewed(self.staged, stored, "video_id", "left_anti")
-        # Older rows of an arriving video still count: one of them may be its latest.
-        videos = unseen_in_history(self.arrivals.select("video_id").distinct(), stored, "video_id")
-        return join_skewed(self.staged, videos, "video_id", "left_semi")
+        arriving = self.arrivals.select("video_id").distinct()
+        videos = materialize(unseen_in_history(arriving, stored, "video_id"), "new-videos")
+        # An older row of an arriving video may be its latest. Hardly any video has one, so they are
+        # found by id alone, and the history's other columns are read only if there are some.
+        ids = _of_videos(self.raw_videos.select("video_id"), videos)
+        repeated = materialize(ids.groupBy("video_id").count().where("count > 1"), "repeated")
+        return _of_videos(stage(self.arrivals), videos).union(_of_videos(self.staged, repeated))
 
     def _store_mart(self) -> int:
         inputs = ("fact_mentions", "dim_foods", "dim_date")
@@ -210,6 +230,14 @@ class StarSchema:
         return rows.withColumn("created_at", first)
 
 
+def _of_videos(rows: DataFrame, videos: DataFrame) -> DataFrame:
+    return join_skewed(rows, videos, "video_id", "left_semi")
+
+
+def _views(staged: DataFrame, vocabulary: Vocabulary) -> dict[str, DataFrame]:
+    return {"stage_videos": staged, "food_mentions": food_mentions(staged, vocabulary)}
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make `tables` available to `spark.sql` under their names."""
     for name, rows in tables.items():

@@ -1,4 +1,4 @@
-"""Declaring data tests and running any number of them as one Spark job.
+"""Declaring data tests and running any number of them as two Spark queries.
 
 Nulls offend only `not_null`. A test counts offending rows, except `unique`, which counts the values
 that repeat.
@@ -10,12 +10,14 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.counting import stack
 from larder.operators.literals import literal_array, literal_rows
+from larder.session import in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +111,9 @@ class CheckResults:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckResults:
     """Run all `checks`, whatever the others find, and log a warning if any fails."""
-    found = dict(_offences(tables, checks).groupBy("check").sum("failures").collect())
+    spark = next(iter(tables.values())).sparkSession
+    totals = [part.groupBy("check").sum("failures").collect for part in _offences(tables, checks)]
+    found = dict(chain.from_iterable(in_parallel(spark, *totals)))
     results = CheckResults({check: found.get(index, 0) for index, check in enumerate(checks)})
     log.log(logging.INFO if results.passed else logging.WARNING, "%s", results)
     return results
@@ -118,62 +122,72 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Chec
 def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per test and value, as text, that makes it fail, with the rows that hold it."""
     test = literal_array([check.label for check in checks], LABEL_SCHEMA)[F.col("check")]
-    labelled = _offences(tables, checks).withColumn("test", test)
+    labelled = stack(_offences(tables, checks)).withColumn("test", test)
     return labelled.select("test.*", F.col("value").alias("offending_value"), "row_count")
 
 
-def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def _offences(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[DataFrame]:
     """Each `value` that offends the `check` of that index, with its `row_count` and `failures`.
 
-    All tests share one shuffle, which tasks pre-aggregate for. A parent's values go through it
-    beside the child's, so there is no join in which a hot foreign key could pile up.
+    There is one DataFrame for the tests of rows and one for the tests of values.
     """
-    conditions, columns = defaultdict(dict), defaultdict(list)
-    for index, check in enumerate(checks):
-        if check.condition:
-            conditions[check.table][index] = check
-        else:
-            columns[check.table].append((index, check.column, False))
+    on_rows = {index: check for index, check in enumerate(checks) if check.condition}
+    on_values = {index: check for index, check in enumerate(checks) if not check.condition}
+    kinds = [(_contradictions, on_rows), (_repeats_and_orphans, on_values)]
+    return [find(tables, own) for find, own in kinds if own]
+
+
+def _contradictions(tables: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
+    """One scan for all conditions on a table; only the rows that fail one are looked at further."""
+
+    def verdicts(table: str) -> DataFrame:
+        own = {index: check for index, check in checks.items() if check.table == table}
+        suspects = tables[table].where(" OR ".join(f"NOT ({c.condition})" for c in own.values()))
+        probes = [(index, check.column, check.condition) for index, check in own.items()]
+        return _one_row_per_probe(suspects, probes, "holds")
+
+    return (
+        stack(map(verdicts, sorted({check.table for check in checks.values()})))
+        .where("NOT holds")
+        .groupBy("check", "value")
+        .agg(F.count("*").alias("row_count"), F.count("*").alias("failures"))
+    )
+
+
+def _repeats_and_orphans(tables: Mapping[str, DataFrame], checks: Mapping[int, Check]) -> DataFrame:
+    """One scan of each table and one shuffle, which tasks pre-aggregate for.
+
+    A parent's values go through the shuffle beside the child's, so there is no join in which a hot
+    foreign key could pile up.
+    """
+    probes = defaultdict(list)
+    for index, check in checks.items():
+        probes[check.table].append((index, check.column, "false"))
         if check.parent:
-            columns[check.parent].append((index, check.column, True))
-    evidence = [
-        *[_contradicting_rows(tables[name], own) for name, own in conditions.items()],
-        *[_values(tables[name], wanted) for name, wanted in columns.items()],
-    ]
+            probes[check.parent].append((index, check.column, "true"))
 
-    on_uniqueness = F.col("check").isin([i for i, c in enumerate(checks) if c.name == "unique"])
+    on_uniqueness = F.col("check").isin([i for i, check in checks.items() if not check.parent])
     failures = (
         F.when(on_uniqueness, (F.col("row_count") > 1).cast("bigint"))
         .when(F.col("has_parent"), 0)
         .otherwise(F.col("row_count"))
     )
     return (
-        stack(evidence)
+        stack(_one_row_per_probe(tables[name], own, "is_parent") for name, own in probes.items())
+        .where("value IS NOT NULL")
         .groupBy("check", "value")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
-        .withColumn("failures", failures)
+        .select("check", "value", "row_count", failures.alias("failures"))
         .where("failures > 0")
     )
 
 
-def _contradicting_rows(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """One scan for all conditions on a table; only the rows that fail one are looked at further."""
-    verdicts = [
-        f"{index}, string(`{check.column}`), {check.condition}" for index, check in checks.items()
-    ]
-    return (
-        rows.where(" OR ".join(f"NOT ({check.condition})" for check in checks.values()))
-        .selectExpr(f"stack({len(verdicts)}, {', '.join(verdicts)}) AS (check, value, holds)")
-        .where("NOT holds")
-        .selectExpr("check", "value", "false AS is_parent")
-    )
-
-
-def _values(rows: DataFrame, wanted: Sequence[tuple[int, str, bool]]) -> DataFrame:
-    """One scan for the non-null values of a table that are wanted as (check, column, is_parent)."""
-    values = [f"{index}, string(`{column}`), {is_parent}" for index, column, is_parent in wanted]
-    stacked = f"stack({len(values)}, {', '.join(values)}) AS (check, value, is_parent)"
-    return rows.selectExpr(stacked).where("value IS NOT NULL")
+def _one_row_per_probe(
+    rows: DataFrame, probes: Sequence[tuple[int, str, str]], flag: str
+) -> DataFrame:
+    """Each row as `check`, `value` and `flag`, once for each index, column and SQL condition."""
+    cells = ", ".join(f"{index}, string(`{column}`), {sql}" for index, column, sql in probes)
+    return rows.selectExpr(f"stack({len(probes)}, {cells}) AS (check, value, {flag})")
 
 
 def _sql(value: bool | int | str) -> str:

@@ -84,6 +84,7 @@ SEARCH_RESPONSES = [
     response(15, json.dumps([{"items": [result("in-array")]}])),
     response(16, "{'items': []}"),
     response(17, '{"items": []}, {"items": []}'),
+    response(24, '{"items": []}], "more": ['),
     response(18, "null"),
     response(19, "17"),
     response(20, '{"error": {"code": 403, "message": "quota"}}'),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -61,10 +63,12 @@ def test_stored_models_give_the_reports_of_raw_videos(spark, built, odd_dir, tmp
     assert_matches_sql(spark.read.parquet(output), getattr(sql, name.upper()), odd_dir)
 
 
-def test_revisions_reach_the_mart(larder, warehouse, capsys):
+def test_revisions_reach_the_mart_and_outlast_a_rebuild(larder, warehouse, capsys):
     larder("build")
     assert json.loads(larder("revise-nutrition")[1])["dim_foods"] == 1
     assert "|7.0" in larder("sql", "SELECT usda_protein_g FROM food_mart")[1]
+    larder("build")
+    assert rows_of(warehouse["food_mart"].read(), "usda_protein_g") == [(7.0,)]
     assert main(["compact", "dim_foods", "--warehouse", warehouse.path]) == 0
     assert capsys.readouterr().out.split() == warehouse["dim_foods"].unused_folders() != []
 
@@ -80,6 +84,18 @@ def test_maintenance_commands_work_on_the_stored_tables(larder, warehouse, tmp_p
     assert rows_of(warehouse["processed_videos"].read(), "video_id") == [("new",), ("old",)]
 
 
+def test_quarantine_counts_the_reasons(built, capsys):
+    assert main(["quarantine", *built]) == 0
+    assert "missing_channel,year_out_of_range" in capsys.readouterr().out
+
+
+def test_a_model_is_learned_once_and_then_needs_no_labels(spark, odd_dir, tmp_path, capsys):
+    unlabelled = write_inputs(tmp_path / "input", raw_foods=[food(1, "PROTEIN BAR", 30.0, 38.0)])
+    for folder in (odd_dir, unlabelled):
+        assert main(["classify-foods", "--input", folder, "--model", str(tmp_path / "model")]) == 0
+        assert "sports_nutrition" in capsys.readouterr().out
+
+
 def test_a_stream_takes_only_the_new_files(spark, larder, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     for name in "ab":
@@ -95,6 +111,11 @@ def test_named_queries_are_listed_and_run(spark, odd_dir, capsys):
     assert "rice" in capsys.readouterr().out
 
 
+def test_the_documented_queries_are_the_named_ones():
+    listing = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(named_queries())
+
+
 def test_a_bad_argument_is_explained(larder, capsys):
     with pytest.raises(SystemExit):
         larder("build", "--calendar", "2026-2020")

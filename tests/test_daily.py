@@ -113,6 +113,17 @@ def test_failed_tests_undo_nothing_and_a_longer_calendar_heals_them(spark, wareh
     assert ("new year", 20270101) in rows_of(named_facts(warehouse), "video_id", "date_key")
 
 
+def test_testing_only_arrivals_finds_new_faults_and_leaves_old_ones(spark, warehouse, tmp_path):
+    def failed_tests(run_time) -> list[str]:
+        return run_daily(spark, folder, warehouse.path, run_time, test_history=False).failed_tests
+
+    history = [video("undated", published=None), video("fine")]
+    folder = write_inputs(tmp_path / "input", raw_videos=history)
+    assert failed_tests(TONIGHT) == ["not_null(raw_videos.published_at)"]
+    warehouse["raw_videos"].append(frame(spark, "raw_videos", [video("fine", loaded="2026-11-06")]))
+    assert failed_tests(TOMORROW) == ["unique(raw_videos.video_id)"]
+
+
 def test_the_comparison_of_runs_notices_copies_and_moved_values(spark, warehouse):
     def stored(rows):
         warehouse["pairs"].replace(frame(spark, "a string, b string", rows))

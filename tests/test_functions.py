@@ -26,6 +26,13 @@ def test_names_lose_only_outer_spaces_and_case(spark):
     assert_maps(spark, text.normalized("x"), expected)
 
 
+def test_a_list_holds_only_its_whole_entries(spark):
+    hits = ["energy gel", " , ,  Energy GEL  ", "rice , energy gel,"]
+    misses = ["energy gels", "energy,gel", "energy  gel", "\tenergy gel", "", None]
+    expected = dict.fromkeys(hits, True) | dict.fromkeys(misses, False)
+    assert_maps(spark, text.lists(text.normalized_list(F.col("x")), "energy gel"), expected)
+
+
 def test_substring_hits_come_in_keyword_order_and_from_inside_words(spark):
     expected = {
         "price of carbs": "carb,carbs,rice",

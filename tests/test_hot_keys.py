@@ -17,6 +17,7 @@ import pytest
 
 from larder.catalog import named_queries
 from larder.session import build_session
+from larder.streaming.replay import REPLAY_BATCHES
 from tests.rows import at, food, ledger_row, response, result, revision, video, write_inputs
 
 ROWS = 18_000
@@ -134,4 +135,5 @@ def excess_rows(tmp_path_factory) -> Counter:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_is_handed_half_of_a_hot_key(excess_rows, name):
-    assert 0 < excess_rows[name] < HOT_ROWS / 2
+    batches = REPLAY_BATCHES if name.startswith("stream") else 1
+    assert 0 < excess_rows[name] < HOT_ROWS / batches / 2

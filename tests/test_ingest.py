@@ -56,8 +56,9 @@ def test_unreadable_bodies_and_lines_are_set_aside_once(spark, warehouse, tmp_pa
 def test_members_of_unexpected_type_do_not_stop_the_job(spark):
     bodies = [[result("a"), 17], [{"id": "a", "snippet": []}], '{"items": "none"}', [result("b")]]
     responses = frame(spark, "search_responses", [response(*pair) for pair in enumerate(bodies)])
-    valid = flatten_results(parse_responses(responses)).where("is_valid")
-    assert ("b",) in rows_of(valid, "video_id")
+    parsed = parse_responses(responses)
+    assert rows_of(parsed, "is_readable") == [(True,)] * len(bodies)
+    assert ("b",) in rows_of(flatten_results(parsed).where("is_valid"), "video_id")
 
 
 def test_first_run_looks_back_a_week(extracted):

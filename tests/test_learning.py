@@ -7,7 +7,6 @@ from datetime import date
 from statistics import mean, median
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from larder.insights.channels import CHANNEL, food_counts
@@ -51,7 +50,7 @@ def test_saved_model_ignores_holdout_labels_case_and_padding(spark, sample_dir,
     hidden = F.when(F.col("fdc_id") % 5 == 0, "hidden").otherwise(F.col("food_class"))
     shouted = entries.withColumn("food_name", F.concat(F.lit(" "), F.upper("food_name")))
     altered = classify(shouted, labels.withColumn("food_class", hidden), str(tmp_path / "altered"))
-    rescored = score(entries.distinct(), PipelineModel.load(str(tmp_path / "plain")))
+    rescored = score(entries.distinct(), str(tmp_path / "plain"))
 
     shown = ("fdc_id", "predicted_class")
     assert rows_of(altered.predictions, *shown) == rows_of(plain.predictions, *shown)
