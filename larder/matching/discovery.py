@@ -102,15 +102,20 @@ def _listed_names(raw_videos: DataFrame) -> DataFrame:
 
 
 def _used_like_keywords(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The phrases that fill several settings which are often filled by keywords."""
+    """The phrases that fill several settings which are often filled by keywords.
+
+    All phrases with their settings would outweigh the texts. So a first pass finds the settings of
+    the keywords, and a second counts only what fills those.
+    """
     is_keyword = F.col("term").isin(*vocabulary.keywords)
-    fillings = materialize(_fillings(texts).groupBy("setting", "term").count(), "fillings")
+    of_keywords = _fillings(texts).where(is_keyword).distinct().groupBy("setting").count()
+    varied = of_keywords.where(F.col("count") >= SETTING_KEYWORDS)
+    in_varied = lookup(_fillings(texts), varied, "setting", "left_semi")
+    fillings = materialize(in_varied.groupBy("setting", "term").count(), "fillings")
+
     keyword_share = F.sum(F.when(is_keyword, F.col("count"))) / F.sum("count")
-    food_settings = (
-        fillings.groupBy("setting")
-        .agg(F.count_if(is_keyword).alias("keywords"), keyword_share.alias("share"))
-        .where((F.col("keywords") >= SETTING_KEYWORDS) & (F.col("share") >= SETTING_KEYWORD_SHARE))
-    )
+    shares = fillings.groupBy("setting").agg(keyword_share.alias("share"))
+    food_settings = shares.where(F.col("share") >= SETTING_KEYWORD_SHARE)
     return (
         lookup(fillings, food_settings, "setting", "left_semi")
         .groupBy("term")

@@ -12,6 +12,14 @@ from tests.odd_tables import ODD_TABLES
 from tests.rows import write_inputs
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Set the SQL comparisons going first and collect them last, so that other tests overlap."""
+    compared = [item for item in items if "comparisons" in item.fixturenames]
+    others = [item for item in items if "comparisons" not in item.fixturenames]
+    items[:] = [*compared[:1], *others, *compared[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {

@@ -22,17 +22,20 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
     """The selected comparisons, under way together: on so little data none fills the machine."""
     folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    # Other tests run meanwhile, and some of them change the settings of their session.
+    own_session = spark.newSession()
 
     def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), sql_of(name), folders[tables])
+        folder = folders[tables]
+        assert_matches_sql(QUERIES[name](own_session, folder), sql_of(name), folder)
 
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(3)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
