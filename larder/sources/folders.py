@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +40,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, True)
         try:
             stream.write(text.encode())

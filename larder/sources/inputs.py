@@ -48,12 +48,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, for costly work on each row, such as parsing or searching texts.
 
-    A small table may lie in a single row group, which one task would have to work through alone,
-    so it is dealt out to all cores. A larger one splits by itself and is not shuffled.
+    A small table of few files may lie in one row group, which one task would have to work through
+    alone, so it is dealt out to all cores. Any other splits by itself and is not shuffled.
     """
-    rows = read_input(spark, data_dir, name)
-    if WORTH_SPREADING_BYTES < Folder(spark, input_path(data_dir, name)).size() <= ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Folder(spark, input_path(data_dir, name)).size()
+    if WORTH_SPREADING_BYTES < size <= ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
     return rows
 
 

@@ -33,11 +33,14 @@ def keep_current(
     calendar: Calendar = CALENDAR,
 ) -> int:
     """Bring one of TABLES up to date with a stream of raw videos; return the batches taken."""
-    totals = {
-        "running_food_counts": lambda: food_counts(raw_videos, vocabulary),
-        "running_weekly_mentions": lambda: weekly_mentions(raw_videos, vocabulary),
-        "running_load_quality": lambda: load_quality(raw_videos, calendar),
-    }[table]()
+    if table == "running_food_counts":
+        totals = food_counts(raw_videos, vocabulary)
+    elif table == "running_weekly_mentions":
+        totals = weekly_mentions(raw_videos, vocabulary)
+    elif table == "running_load_quality":
+        totals = load_quality(raw_videos, calendar)
+    else:
+        raise ValueError(f"Unknown table {table!r}; choose from {TABLES}.")
     return catch_up(totals, warehouse, table, warehouse[table].upsert, output_mode="update")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -48,11 +48,20 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not self.keywords:
             raise ValueError("There must be at least one keyword.")
-        for keyword in self.keywords:
-            if not keyword or "," in keyword or keyword != keyword.strip(" ").lower():
-                raise ValueError(f"Keyword {keyword!r} must be trimmed, lower case and comma-free.")
+        classes = [self.macronutrients, self.sports_nutrition, self.whole_foods]
+        for names in [self.keywords, self.synonyms, *self.synonyms.values(), *classes]:
+            _check_names(names)
         if len(set(self.keywords)) != len(self.keywords):
             raise ValueError("Keywords must not repeat.")
 
 
+def _check_names(names: Iterable[str]) -> None:
+    """Names are compared with normalised entries of lists, so any other form would never match."""
+    if isinstance(names, str):
+        raise ValueError(f"{names!r} must be a list of names.")
+    for name in names:
+        if not name or "," in name or name != name.strip(" ").lower():
+            raise ValueError(f"{name!r} must be trimmed, lower case and comma-free.")
+
+
 FOODS = Vocabulary()

@@ -107,6 +107,14 @@ def test_keywords_that_would_break_a_food_list_are_refused(keywords):
         Vocabulary(keywords)
 
 
+@pytest.mark.parametrize(
+    "lists", [{"whole_foods": "egg"}, {"whole_foods": ["Egg"]}, {"synonyms": {"egg": ["Eggs"]}}]
+)
+def test_other_lists_that_could_never_match_are_refused(lists):
+    with pytest.raises(ValueError):
+        Vocabulary(**lists)
+
+
 def test_vocabulary_file_replaces_only_the_lists_it_has(tmp_path):
     path = tmp_path / "words.json"
     path.write_text(json.dumps({"keywords": ["tofu"]}))

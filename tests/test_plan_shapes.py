@@ -8,7 +8,7 @@ import pytest
 
 from larder.catalog import named_queries
 from larder.models.facts import facts_of
-from larder.sources.inputs import read_input
+from larder.sources.inputs import read_input, read_spread
 
 QUERIES = named_queries()
 
@@ -72,6 +72,12 @@ def test_each_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
 
+def test_only_small_tables_are_dealt_out_to_the_cores(spark, large_dir, explained, monkeypatch):
+    assert "Exchange" in steps(explained(read_spread(spark, large_dir, "raw_videos")))
+    monkeypatch.setattr("larder.sources.inputs.ROW_GROUP_BYTES", 2 * 1024 * 1024)
+    assert "Exchange" not in steps(explained(read_spread(spark, large_dir, "raw_videos")))
+
+
 def test_a_range_of_facts_skips_folders_and_row_groups(plan_of):
     plan = plan_of("fact_clustered_read")
     assert re.search(r"PartitionFilters: .*published_year#\d+ >= 2025", plan)
