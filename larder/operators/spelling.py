@@ -6,12 +6,16 @@ the three that are left, and a spelling only has to be compared with the names i
 
 Names that differ in little, such as one product from a million brands, crowd a block. Such a block
 is not compared but cut again, in the same way, on the two segments that were left open. Those
-shrink to at most two fifths each time, so this ends after a few levels.
+shrink to about two fifths each time, and once they are short, every way of editing them is spelt
+out as a pattern with wildcards. A spelling that fits a pattern reaches all of the pattern's names
+with the same edits, so only the smallest of them can win and the others are never looked at.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from collections import Counter
+from collections.abc import Iterator
+from itertools import combinations, combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 from larder.operators.counting import stack
 from larder.operators.literals import literal_array
 from larder.operators.ranking import first_per_key
-from larder.operators.skew import join_skewed
-from larder.scratch import materialize, materialize_counted
+from larder.operators.skew import join_skewed, lookup
+from larder.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_EDITS = 2
 SEGMENTS = 5
@@ -35,6 +39,17 @@ GROWTHS = [
     if sum(map(abs, growth)) <= MAX_EDITS
 ]
 
+# A crowded block that leaves at most this many characters open is matched by patterns.
+PATTERN_WIDTH = 8
+
+# Every way of leaving out up to two characters, each given by how many kept ones precede it.
+Gaps = tuple[int, ...]
+GAPS = [
+    gaps
+    for edits in range(MAX_EDITS + 1)
+    for gaps in combinations_with_replacement(range(PATTERN_WIDTH + 1), edits)
+]
+
 
 def nearest_names(
     spellings: DataFrame, names: DataFrame, crowded_above: int = CROWDED_ABOVE
@@ -43,32 +58,42 @@ def nearest_names(
 
     Ties go to the smallest name. Both inputs should be distinct, and cheap to read twice.
     """
+    distance = F.levenshtein("spelling", "name", MAX_EDITS)
+    candidates = stack(_candidates(spellings, names, crowded_above))
+    close = candidates.withColumn("edit_distance", distance).where("edit_distance >= 0")
+    return first_per_key(close, ["spelling"], ["edit_distance", "name"])
+
+
+def _candidates(spellings: DataFrame, names: DataFrame, crowded_above: int) -> Iterator[DataFrame]:
+    """Level by level, pairs of a spelling and a name, among which is each nearest name."""
     whole = F.lit(0).cast("bigint").alias("block")
     spellings = spellings.select("spelling", whole, F.col("spelling").alias("open"))
     names = names.select("name", whole, F.col("name").alias("open"))
-    candidates = []
+    is_short = F.col("width") <= PATTERN_WIDTH
     while True:
         spellings, names = _cut(spellings, "spelling", GROWTHS), _cut(names, "name", [(0, 0)])
-        # Names whose open parts are this short are all neighbours of each other anyway.
-        sizes = names.where(F.length("open") > MAX_EDITS).groupBy("block").count()
+        sizes = names.groupBy("block", F.length("open").alias("width")).count()
         crowded, any_crowded = materialize_counted(
-            sizes.where(F.col("count") > crowded_above), "crowded-blocks"
+            sizes.where(F.col("count") > crowded_above).drop("count"), "crowded-blocks"
         )
-        comparable = join_skewed(names, crowded, "block", "left_anti") if any_crowded else names
-        candidates.append(_in_same_block(spellings, comparable))
         if not any_crowded:
-            break
-        spellings, any_waiting = materialize_counted(
-            join_skewed(spellings, crowded, "block", "left_semi").distinct(), "crowded-spellings"
+            yield _in_same_block(spellings, names)
+            return
+        yield _in_same_block(spellings, join_skewed(names, crowded, "block", "left_anti"))
+
+        spellings, waiting = materialize_measured(
+            join_skewed(spellings, crowded, "block").distinct(),
+            "crowded-spellings",
+            short=F.count_if(is_short),
+            long=F.count_if(~is_short),
         )
-        if not any_waiting:
-            break
-        wanted = materialize(spellings.select("block").distinct(), "wanted-blocks")
-        names = materialize(names.join(wanted, "block", "left_semi"), "crowded-names")
-
-    distance = F.levenshtein("spelling", "name", MAX_EDITS)
-    close = stack(candidates).withColumn("edit_distance", distance).where("edit_distance >= 0")
-    return first_per_key(close, ["spelling"], ["edit_distance", "name"])
+        wanted = spellings.select("block", "width").distinct()
+        names = materialize(lookup(names, wanted, "block"), "crowded-names")
+        if waiting["short"]:
+            yield _in_same_pattern(spellings.where(is_short), names.where(is_short))
+        if not waiting["long"]:
+            return
+        spellings, names = spellings.where(~is_short), names.where(~is_short)
 
 
 def _in_same_block(spellings: DataFrame, names: DataFrame) -> DataFrame:
@@ -76,6 +101,50 @@ def _in_same_block(spellings: DataFrame, names: DataFrame) -> DataFrame:
     return spellings.join(names.hint("merge"), "block").select("spelling", "name")
 
 
+def _in_same_pattern(spellings: DataFrame, names: DataFrame) -> DataFrame:
+    """Each spelling with the smallest name of every pattern that two edits can make it fit."""
+    # A dropped character and a wildcard in the same gap are one edit: a replacement.
+    edits = [
+        (dropped, wild)
+        for dropped, wild in product(GAPS, repeat=2)
+        if (Counter(dropped) | Counter(wild)).total() <= MAX_EDITS
+    ]
+    of_names = _patterns(names, "name", list(zip(GAPS, GAPS)))
+    smallest = of_names.groupBy("pattern").agg(F.min("name").alias("name"))
+    of_spellings = _patterns(spellings, "spelling", edits)
+    return join_skewed(of_spellings, smallest.hint("merge"), "pattern").select("spelling", "name")
+
+
+def _patterns(rows: DataFrame, text: str, edits: list[tuple[Gaps, Gaps]]) -> DataFrame:
+    """Each row's open part with some characters dropped and wildcards put in, as a `pattern`."""
+    choices = [
+        {
+            "dropped": [gap + earlier + 1 for earlier, gap in enumerate(dropped)],
+            "wild": wild,
+            "last_gap": max(dropped + wild, default=0),
+        }
+        for dropped, wild in edits
+    ]
+    schema = "dropped array<int>, wild array<int>, last_gap int"
+    kept, kept_length = F.col("open"), F.col("length") - F.size("dropped")
+    for index in reversed(range(MAX_EDITS)):
+        position = F.coalesce(F.get("dropped", index), F.col("length") + 1)
+        kept = F.overlay(kept, F.lit(""), position, 1)
+    return (
+        _over_all_cores(rows)
+        .withColumn("length", F.length("open"))
+        .select("*", F.inline(literal_array(choices, schema)))
+        .where(kept_length + F.size("wild") == F.col("width"))
+        .where(kept_length >= F.col("last_gap"))
+        .select(text, F.xxhash64("block", "wild", kept).alias("pattern"))
+    )
+
+
+def _over_all_cores(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be multiplied are more work than their few bytes suggest to Spark."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
+
+
 def _cut(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
     """Move each row into the blocks within its block: one per two open segments and growth."""
     choices = [

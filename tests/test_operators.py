@@ -129,13 +129,7 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("crowded_above", [200, 3])
-def test_no_close_name_is_overlooked(spark, chance, crowded_above):
-    def some_names() -> list[str]:
-        brands = random_texts(chance, "xyz", 5, 60)
-        return random_texts(chance, "abé🍌", 9, 120) + [f"{brand} oat bar mix" for brand in brands]
-
-    names, spellings = some_names(), some_names()
+def assert_nearest_names(spark, spellings: list[str], names: list[str], crowded_above: int) -> None:
     nearest = {one: min((edit_distance(one, name), name) for name in names) for one in spellings}
     expected = [(one, name, edits) for one, (edits, name) in nearest.items() if edits <= 2]
     found = nearest_names(
@@ -145,6 +139,22 @@ def test_no_close_name_is_overlooked(spark, chance, crowded_above):
     assert rows_of(found) == sorted(expected)
 
 
+@pytest.mark.parametrize("crowded_above", [200, 3, 0])
+def test_no_close_name_is_overlooked(spark, chance, crowded_above):
+    def some_names() -> list[str]:
+        brands = random_texts(chance, "xyz", 5, 60)
+        return random_texts(chance, "abé🍌", 9, 120) + [f"{brand} oat bar mix" for brand in brands]
+
+    assert_nearest_names(spark, some_names(), some_names(), crowded_above)
+
+
+@pytest.mark.parametrize("template", ["{}", "bar {}", "{} with oats, honey and a pinch of salt"])
+def test_the_smallest_nearest_name_wins_in_a_dense_family(spark, chance, template):
+    names = [template.format(code) for code in random_texts(chance, "012", 6, 160)]
+    spellings = [template.format(code) for code in random_texts(chance, "0123x", 8, 40)]
+    assert_nearest_names(spark, spellings, names, crowded_above=2)
+
+
 def test_every_whole_occurrence_of_a_term_is_found(spark, chance):
     alphabet = "aaé𝐀1  .\n🍌"
     texts, terms = random_texts(chance, alphabet, 30, 150), random_texts(chance, alphabet, 4, 150)
