@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import WORD_CHARACTERS
+from larder.functions.text import WORD_CHARACTERS, computed_once
 from larder.models.staging import latest_per_food, mention_rows
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -51,15 +51,11 @@ def mention_sentiment(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> Data
     """
     text = F.lower(F.concat_ws("\n", "title_clean", "description_clean"))
     mentions = mention_rows(staged.withColumn("verdicts", _verdicts(text)), vocabulary, "verdicts")
-    synonyms = [
-        F.when(F.col("food_name") == canonical, F.lit([canonical, *others]))
-        for canonical, others in vocabulary.synonyms.items()
-    ]
-    spellings = F.coalesce(*synonyms, F.array("food_name"))
     on_food = F.filter(
-        "verdicts", lambda verdict: F.exists(spellings, lambda name: _names(verdict["words"], name))
+        "verdicts", lambda verdict: F.exists("forms", lambda form: verdict["words"].contains(form))
     )
-    judged = mentions.withColumn("tones", on_food["tone"])
+    named = mentions.withColumn("forms", computed_once(_written_forms(vocabulary)))
+    judged = named.withColumn("tones", on_food["tone"])
 
     favourable = F.size(F.filter("tones", lambda tone: tone > 0))
     unfavourable = F.size("tones") - favourable
@@ -116,8 +112,14 @@ def _spaced_words(text: Column) -> Column:
     return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{WORD_CHARACTERS}]+", " ")
 
 
-def _names(words: Column, food: Column) -> Column:
-    """Whether spaced words hold the food, or its plural."""
-    singular = _spaced_words(food)
-    plural = F.concat(F.rtrim(singular), F.lit("s "))
-    return (singular != " ") & (words.contains(singular) | words.contains(plural))
+def _written_forms(vocabulary: Vocabulary) -> Column:
+    """The spaced words by which a clause can name a food_name: its spellings and their plurals."""
+    synonyms = [
+        F.when(F.col("food_name") == canonical, F.lit([canonical, *others]))
+        for canonical, others in vocabulary.synonyms.items()
+    ]
+    spellings = F.transform(F.coalesce(*synonyms, F.array("food_name")), _spaced_words)
+    singulars = F.array_remove(spellings, " ")
+    return F.flatten(
+        F.transform(singulars, lambda words: F.array(words, F.concat(F.rtrim(words), F.lit("s "))))
+    )
