@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from larder.session import is_local
 from larder.sources.folders import Folder
 
 
@@ -19,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
     return context.getCheckpointDir()

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.session import is_local
 from larder.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,9 @@ def catch_up(
         stored_batches.append(batch_id)
         log.info("%s stored batch %d", job, batch_id)
 
-    with _unless_set(stream.sparkSession, STATE_ON_DISK):
+    spark = stream.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": str(_default_partitions(spark))}
+    with _unless_set(spark, STATE_ON_DISK | partitions):
         query = (
             stream.writeStream.foreachBatch(store)
             .outputMode(output_mode)
@@ -56,6 +59,15 @@ def catch_up(
     return len(stored_batches)
 
 
+def _default_partitions(spark: SparkSession) -> int:
+    """One per core: each holds a store of state, and adaptive execution cannot merge or split them.
+
+    A cluster may still be growing, so there it is never less than Spark's own default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session has no value for. A stream copies them as it starts."""

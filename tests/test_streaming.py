@@ -141,6 +141,23 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse, o
     assert in_order(seen) == rows_of(read_input(spark, odd_dir, "raw_videos"))
 
 
+@pytest.mark.parametrize("configured", [None, "3"])
+def test_streams_follow_the_cores_unless_partitions_are_set(spark, warehouse, inbox, configured):
+    setting, session, seen = "spark.sql.shuffle.partitions", spark.newSession(), []
+    session.conf.unset(setting)
+    if configured:
+        session.conf.set(setting, configured)
+    deliver(inbox, "raw_videos", [video("v")])
+    stream = stream_files(session, str(inbox), "raw_videos")
+
+    def note_setting(batch) -> None:
+        seen.append(batch.sparkSession.conf.get(setting))
+
+    catch_up(stream, warehouse, "settings", note_setting)
+    assert seen == [configured or str(spark.sparkContext.defaultParallelism)]
+    assert session.conf.get(setting, None) == configured
+
+
 def test_responses_are_replayed_in_the_order_they_were_fetched(spark, sample_dir):
     responses = read_input(spark, sample_dir, "search_responses")
     parts = [rows_of(part, "fetched_at") for part in in_fetch_order(responses)]
