@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 from typing import Any
 
@@ -38,13 +39,14 @@ def _own_folder(shared: str) -> str:
     return f"{shared.rstrip('/')}/larder-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute `rows` once, into Parquet in the shared folder, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the true size.
+    `options` go to the Parquet writer.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

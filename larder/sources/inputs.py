@@ -46,13 +46,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, for costly work on each row, such as parsing or searching texts.
+    """The input table `name`, for costly work on each row, such as parsing or searching texts."""
+    return scan_spread(spark, input_path(data_dir, name), SCHEMAS[name])
+
+
+def scan_spread(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at `path`, in enough partitions to keep all cores at work.
 
     A small table of few files may lie in one row group, which one task would have to work through
     alone, so it is dealt out to all cores. Any other splits by itself and is not shuffled.
     """
-    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Folder(spark, input_path(data_dir, name)).size()
+    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    size = Folder(spark, path).size()
     if WORTH_SPREADING_BYTES < size <= ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores)
     return rows
