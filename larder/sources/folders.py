@@ -15,6 +15,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
