@@ -22,10 +22,10 @@ SPARK_TYPES = {
 }
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables=SCHEMAS) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which each input table is a view under its own name."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(input_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(name)
@@ -56,9 +56,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables=SCHEMAS) -> None:
     """The result has the column names, types and rows that DuckDB gives for `sql`."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, tables) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
