@@ -4,15 +4,15 @@ The automaton reads a text once. At each position its output links name every pi
 there, and each of them relaxes the best score of that position. The result is the segmentation
 with the highest total score, which is what a unigram model defines.
 
-A BPE model has merge ranks in place of scores. They are turned into log-probabilities by Zipf's
-law, which gives valid ids that decode to the same text, though not always those of the merges.
-The `sentencepiece` library only reads the model file and normalises. Nothing is shuffled.
+In a BPE model the scores are the ranks of merges. There the search only takes steps from one piece
+to another that the merges would leave side by side, and just one path consists of such steps (van
+Antwerpen and Neubeck, 2024). So both kinds of model give the ids of the `sentencepiece` library,
+which itself only reads the model file and normalises. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -26,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 
 from larder.llm.arrays import row_slices, values_of
 from larder.llm.corpus import ids_and_texts
+from larder.llm.merges import pair_rule
 from larder.llm.wordwise import ENCODING_BYTES, WordwiseEncoder
 from larder.llm.workers import share
 
@@ -35,8 +36,6 @@ SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_NO_PIECE = -1
-
 
 class PieceCodec(WordwiseEncoder):
     """Encodes and decodes with the pieces of one model file."""
@@ -49,11 +48,10 @@ class PieceCodec(WordwiseEncoder):
 
         reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [n for n in range(len(model)) if not any(test(n) for test in reserved)]
-        scores = [model.get_score(n) for n in ordinary]
-        if all(score.is_integer() for score in scores):
-            scores = zipf_scores(len(ordinary))
-        self.pieces = {self._surface(n).decode(): (n, score) for n, score in zip(ordinary, scores)}
-        self._unknown_score = min(scores) - UNKNOWN_PENALTY
+        self._ids_of_pieces = {self._surface(n).decode(): n for n in ordinary}
+        self._scores = {piece: model.get_score(n) for piece, n in self._ids_of_pieces.items()}
+        self._has_merges = all(score.is_integer() for score in self._scores.values())
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, after the model's normalisation."""
@@ -61,7 +59,7 @@ class PieceCodec(WordwiseEncoder):
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. No list may be null."""
-        ids, bounds = values_of(id_lists, null=_NO_PIECE)
+        ids, bounds = values_of(id_lists, null=self._model.unk_id())
         ids = np.where((ids >= 0) & (ids < len(self._model)), ids, self._model.unk_id())
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._surfaces.take(ids)), b"")
         texts = (content.decode(errors="replace") for content in joined.to_pylist())
@@ -75,30 +73,32 @@ class PieceCodec(WordwiseEncoder):
         return [self._viterbi(word) for word in words]
 
     def _viterbi(self, text: str) -> list[int]:
-        best, arrivals = [0.0], [(0, _NO_PIECE)]
+        best, last_pieces, may_follow = [0.0], [""], self._may_follow
 
         def reach(end: int) -> None:
             # A position can always be reached by taking one more character as unknown.
-            while len(best) <= end:
-                arrivals.append((len(best) - 1, _NO_PIECE))
+            for character in text[len(best) - 1 : end]:
+                last_pieces.append(character)
                 best.append(best[-1] + self._unknown_score)
 
-        for last, (length, piece, score) in self._automaton.iter(text):
+        for last, (piece, score) in self._automaton.iter(text):
             end = last + 1
             if end >= len(best):
                 reach(end)
-            total = best[end - length] + score
-            if total > best[end]:
-                best[end], arrivals[end] = total, (end - length, piece)
+            start = end - len(piece)
+            total = best[start] + score
+            if total > best[end] and may_follow(last_pieces[start], piece):
+                best[end], last_pieces[end] = total, piece
         reach(len(text))
 
         backwards, end = [], len(text)
         while end:
-            end, piece = arrivals[end]
-            if piece != _NO_PIECE:
-                backwards.append(piece)
+            piece = last_pieces[end]
+            end -= len(piece)
+            if piece in self._ids_of_pieces:
+                backwards.append(self._ids_of_pieces[piece])
             elif self._byte_ids:
-                backwards += [self._byte_ids[byte] for byte in reversed(text[end].encode())]
+                backwards += [self._byte_ids[byte] for byte in reversed(piece.encode())]
             elif backwards[-1:] != [self._model.unk_id()]:
                 backwards.append(self._model.unk_id())
         return backwards[::-1]
@@ -128,28 +128,27 @@ class PieceCodec(WordwiseEncoder):
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for piece, (piece_id, score) in self.pieces.items():
-            automaton.add_word(piece, (len(piece), piece_id, score))
+        for piece, score in self._scores.items():
+            # Ranks are no log-probabilities, so with merges every piece costs the same.
+            automaton.add_word(piece, (piece, -1.0 if self._has_merges else score))
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _may_follow(self) -> Callable[[str, str], bool]:
+        return pair_rule(self._scores) if self._has_merges else lambda left, right: True
+
     @cached_property
     def _within_a_piece(self) -> np.ndarray:
         """For two bytes, whether one id can cover both, as a piece or as a run of unknown text."""
         within = np.zeros((256, 256), bool)
-        for pair in {pair for piece in self.pieces for pair in pairwise(piece.encode())}:
+        for pair in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
             within[pair] = True
         if not self._byte_ids:
-            within[:, [byte for byte in range(128) if chr(byte) not in self.pieces]] = True
+            within[:, [byte for byte in range(128) if chr(byte) not in self._scores]] = True
         return within
 
 
-def zipf_scores(count: int) -> list[float]:
-    """Log-probabilities for `count` pieces in the order of their frequency, by Zipf's law."""
-    total = sum(1 / rank for rank in range(1, count + 1))
-    return [-math.log(rank * total) for rank in range(1, count + 1)]
-
-
 def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """`doc_id` and the `ids` of each whole text.
 
