@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from itertools import product
 
@@ -26,6 +27,11 @@ _LETTER = _byte_class(string.ascii_letters.encode())
 _MAY_OPEN_SHORT_BLANK = _byte_class(b"\xc2")
 _MAY_OPEN_LONG_BLANK = _byte_class(b"\xe1\xe2\xe3")
 
+# A plain word is a run of Latin, Greek or Cyrillic letters, perhaps after one space. The dotted
+# capital I is left out, since in lower case it is a letter and a mark.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x500)) if letter.lower().isalpha())
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+
 # Put together in every order, these show whether a vocabulary has tokens that span a cut.
 _PROBE_PARTS = ("of", "The", "é", "12", "'s", ".", ",", "!", ")", " ", "  ", "\n", "\r\n", "\t")
 
@@ -38,8 +44,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class DocumentEncoder(WordwiseEncoder):
     """Gives each text the library's ids, without added special tokens, and then `end_id`.
 
-    Common tokenizers start a new token where white space begins, and where letters give way to
-    punctuation. One that does otherwise on a set of probes is given its texts uncut.
+    Two shortcuts hold for common tokenizers. They start a new token where white space begins and
+    where letters give way to punctuation, so texts can be cut there. And they hand a plain word to
+    their model in one piece, rewritten letter by letter, so it need not pass all their other steps.
+    Each shortcut is taken only if it changes no id of a set of probes.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int) -> None:
@@ -50,9 +58,17 @@ class DocumentEncoder(WordwiseEncoder):
         self._tokenizer.no_padding()
 
         probes = ["".join(parts) for parts in product(_PROBE_PARTS, repeat=3)]
+        probes += [f"{lead}{letter * 2}" for letter in _PLAIN_LETTERS for lead in ("", " ", " a")]
+        probes += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        expected = self._encode_in_full(probes)
+
+        self._rewriting = {ord(letter): self._as_modelled(letter) for letter in _PLAIN_LETTERS}
+        self._rewriting[ord(" ")] = self._as_modelled(" a").removesuffix(self._as_modelled("a"))
+        if self.encode_words(probes) != expected:
+            self._rewriting = {}
         self._may_cut = True
-        self._may_cut = self.encode(pa.array(probes)).to_pylist() == self.encode_words(probes)
-        self._forget()
+        if self.encode(pa.array(probes)).to_pylist() != expected:
+            self._may_cut = False
 
     def safe_cuts(self, content: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(content <= ord("."))
@@ -62,12 +78,30 @@ class DocumentEncoder(WordwiseEncoder):
         return places[is_safe & self._may_cut]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        # Spark already runs one task for each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [word.ids for word in encoded]
+        is_plain = [self._rewriting and _PLAIN_WORD.fullmatch(word) for word in words]
+        others = iter(self._encode_in_full([w for w, plain in zip(words, is_plain) if not plain]))
+        tokenize, rewriting = self._tokenizer.model.tokenize, self._rewriting
+        return [
+            [token.id for token in tokenize(word.translate(rewriting))] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
 
     def encode_documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and their bounds."""
         ids, bounds = values_of(self.encode(texts))
         return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+    def _encode_in_full(self, texts: list[str]) -> list[list[int]]:
+        # Spark already runs one task for each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [text.ids for text in encoded]
+
+    def _as_modelled(self, text: str) -> str:
+        """`text` as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(part for part, _ in splitter.pre_tokenize_str(text))
+        return text

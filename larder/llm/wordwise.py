@@ -12,15 +12,18 @@ from larder.llm.arrays import bytes_of, from_bytes, text_slices
 
 IDS = pa.list_(pa.int32())
 
-# How much an encoder may remember. Beyond it, the encoder starts afresh.
-MEMORY_BYTES = 64 * 1024 * 1024
+# How much an encoder may remember. Beyond it, only the words of the latest slice are kept.
+MEMORY_BYTES = 128 * 1024 * 1024
 
 # The text to encode at once. The remembered words are scanned once for each such slice.
-ENCODING_BYTES = 8 * 1024 * 1024
+ENCODING_BYTES = 16 * 1024 * 1024
 
 # New words become Python objects, many times their size, so they are handled in small runs.
 _NEW_WORD_BYTES = 32 * 1024
 
+# Each slice adds a chunk of words. Joining them copies all, so that waits until there are many.
+_MOST_CHUNKS = 64
+
 
 class WordwiseEncoder(ABC):
     """An encoder whose tokens never span certain places of a text; a word is what lies between.
@@ -30,7 +33,8 @@ class WordwiseEncoder(ABC):
     """
 
     def __init__(self) -> None:
-        self._forget()
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
 
     @abstractmethod
     def safe_cuts(self, content: np.ndarray) -> np.ndarray:
@@ -53,20 +57,22 @@ class WordwiseEncoder(ABC):
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, encoding and remembering those that are new."""
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
-        wanted = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        runs = text_slices(new_words, _NEW_WORD_BYTES)
-        new_ids = [pa.array(self.encode_words(run.to_pylist()), IDS) for run in runs]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
+        places = pc.index_in(pa.chunked_array(self._words, pa.large_string()), words)
+        known_ids = pa.chunked_array(self._ids, IDS).filter(places.is_valid())
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS)
+        new_words = words.filter(is_new)
+        runs = text_slices(new_words, _NEW_WORD_BYTES)
+        new_ids = pa.concat_arrays([pa.array(self.encode_words(r.to_pylist()), IDS) for r in runs])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
+        ids = pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
+
+        self._words.append(new_words)
+        self._ids.append(new_ids)
+        if sum(chunk.nbytes for chunk in self._words + self._ids) > MEMORY_BYTES:
+            self._words, self._ids = [words], [ids]
+        elif len(self._words) > _MOST_CHUNKS:
+            self._words, self._ids = [pa.concat_arrays(self._words)], [pa.concat_arrays(self._ids)]
+        return ids
