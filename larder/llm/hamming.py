@@ -123,9 +123,9 @@ class _Tile:
 
         crowded = sizes > CROWD
         if crowded.any():
-            self._verify_other_trees(probes[crowded], starts[crowded], sizes[crowded])
+            self._verify_crowds(probes[crowded], starts[crowded], sizes[crowded])
 
-    def _verify_other_trees(self, probes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+    def _verify_crowds(self, probes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         """Verify all entries under a key except the probe's own tree, which could add nothing."""
         by_tree = np.repeat(self._starts, self._sizes) << 32 | self._roots[self._entries]
         order, own = np.argsort(by_tree), starts << 32 | self._roots[probes]
@@ -137,7 +137,8 @@ class _Tile:
         self, probes: np.ndarray, entries: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> None:
         for run in portions(sizes, WORKING_PAIRS):
-            left, right = np.repeat(probes[run], sizes[run]), entries[spans(starts[run], sizes[run])]
+            left = np.repeat(probes[run], sizes[run])
+            right = entries[spans(starts[run], sizes[run])]
             differing = (self._values[left] ^ self._values[right]).view(np.uint64)
             near = np.bitwise_count(differing) <= self._max_distance
             self._unite(left[near], right[near])

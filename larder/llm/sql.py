@@ -9,3 +9,22 @@ SELECT doc_id,
 FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+# The part of the URL verdicts that the rules decide; the verdict is null where none fits.
+PAGE_RULES = """
+WITH rules(verdict, domain, prefix) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'),
+        ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+),
+addresses AS (
+    SELECT page_id, if(contains(url, '://'), url[instr(url, '://') + 3:], '') AS rest,
+        split_part(split_part(rest, '?', 1), '#', 1) AS address,
+        split_part(address, '/', 1) AS name, address[length(name) + 1:] AS path,
+        translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT DISTINCT ON (page_id) page_id, host, path, domain || prefix AS rule, verdict
+FROM addresses
+LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
+ORDER BY length(rule) DESC
+"""

@@ -62,7 +62,7 @@ def test_a_unigram_model_gives_the_ids_of_the_library(unigram, text):
     assert codec.encode_texts(pa.array([text])).to_pylist() == [library.encode(text)]
 
 
-@given(st.text("thera sing.;\r") | st.text("a -=\n") | st.text().filter(lambda text: "▁" not in text))
+@given(st.text("thera sing.;\r") | st.text("a -=\n") | st.text().filter(lambda t: "▁" not in t))
 @examples
 def test_a_model_with_merges_gives_the_ids_of_the_library(codec, library, text):
     texts = [text, text * 9, " " * len(text) * 3 + "end"]
