@@ -53,6 +53,7 @@ def classify(raw_foods: DataFrame, food_labels: DataFrame, model_dir: str) -> Cl
     # A model of two classes keeps the session in its training summary and so cannot be sent to
     # tasks. The saved one has no summary, and scoring with it shows that it can be used later.
     _fit(train, classes).save(model_dir)
+    log.info("Saved the food class model in %s", model_dir)
     return _measured(score(entries, model_dir), classes[0])
 
 

@@ -15,7 +15,7 @@ from larder.learning.sentiment import mention_sentiment, sentiment_per_food
 from larder.models.facts import facts_of
 from larder.models.staging import mention_rows, stage
 from larder.schedule import FORECAST_START
-from larder.scratch import scratch_path
+from larder.scratch import lasting_path, materialize
 from larder.sources.inputs import read_input, read_spread
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def food_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nutrition entry with the class that a model learned from the labels gives it."""
     tables = [read_input(spark, data_dir, name) for name in ("raw_foods", "food_labels")]
-    return classify(*tables, model_dir=scratch_path(spark, "food-class-model")).predictions
+    return classify(*tables, model_dir=lasting_path(spark, "food-class-model")).predictions
 
 
 def calorie_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,12 @@ def calorie_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's segment, of five, by the mix of foods that it mentions."""
-    segmented = segment_channels(food_counts(facts_of(read_input(spark, data_dir, "raw_videos"))))
-    for line in sorted(describe_segments(segmented).collect()):
+    facts = facts_of(read_input(spark, data_dir, "raw_videos"))
+    counts = materialize(food_counts(facts), "channel-foods")
+    segmented = segment_channels(counts)
+    for line in sorted(describe_segments(segmented, counts).collect()):
         log.info("Segment %d, %d channels: food %s is %s, mean share %s", *line)
-    return segmented.drop("shares")
+    return segmented
 
 
 def mention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from larder.insights.channels import CHANNEL
 from larder.operators.ranking import top_per_key
+from larder.operators.skew import join_skewed
 from larder.scratch import materialize, materialize_counted
 from larder.session import in_parallel
 
@@ -19,9 +21,9 @@ SEGMENTS = 5
 # With fewer facts than this, a channel's mix says too little to place it.
 MIN_MENTIONS = 5
 
-# The foods that the most channels mention span the space. A rarer food is near zero in every
-# segment's mean, so it adds about the same to a channel's distance from each of them.
-AXES = 64
+# Every food is hashed, with a sign, to one of this many axes (Weinberger et al., 2009). That keeps
+# the distances between profiles, and bounds each vector however many foods there are.
+HASHED_AXES = 2**15
 
 # k-means can settle on a poor split, so it starts from each of these and the tightest result wins.
 SEEDS = (1, 2, 3)
@@ -30,19 +32,15 @@ SEEDS = (1, 2, 3)
 def segment_channels(
     counts: DataFrame, segments: int = SEGMENTS, min_mentions: int = MIN_MENTIONS
 ) -> DataFrame:
-    """Each channel with enough facts, its `segment`, and its `shares` of the widespread foods.
+    """Each channel with enough facts, its `mention_count` and its `segment`.
 
     `counts` holds the video_count of each channel and food.
     """
-    counts = materialize(counts, "channel-foods")
-    widespread = counts.groupBy("food_name").count().orderBy(F.desc("count"), "food_name")
-    axes = [row.food_name for row in widespread.take(AXES)]
-    profiles, channels = materialize_counted(_profiles(counts, axes, min_mentions), "profiles")
+    profiles = _profiles(counts).where(F.col("mention_count") >= min_mentions)
+    points, channels = materialize_counted(profiles, "profiles")
     if not channels:
-        return profiles.withColumn("segment", F.lit(0))
+        return points.drop("features").withColumn("segment", F.lit(0))
 
-    position = F.transform(F.lit(axes), lambda food: F.coalesce(F.col("shares")[food], F.lit(0.0)))
-    points = profiles.withColumn("features", array_to_vector(position))
     # The block solver fails where there are fewer different profiles than segments.
     attempts = [
         KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment")
@@ -50,29 +48,39 @@ def segment_channels(
     ]
     models = in_parallel(counts.sparkSession, *[partial(kmeans.fit, points) for kmeans in attempts])
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
-
-
-def _profiles(counts: DataFrame, axes: list[str], min_mentions: int) -> DataFrame:
-    on_axis = F.when(F.col("food_name").isin(axes), F.struct("food_name", "video_count"))
-    return (
-        counts.groupBy(CHANNEL)
-        .agg(
-            F.sum("video_count").alias("mention_count"),
-            F.map_from_entries(F.collect_list(on_axis)).alias("shares"),
-        )
-        .where(F.col("mention_count") >= min_mentions)
-        .withColumn("shares", F.transform_values("shares", lambda _, n: n / F.col("mention_count")))
+    return materialize(tightest.transform(points).drop("features"), "segments")
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Each channel's mention_count, and its shares of all foods as the sparse vector `features`."""
+    hashed = F.xxhash64("food_name")
+    on_axes = counts.groupBy(CHANNEL, F.pmod(hashed, HASHED_AXES).alias("axis")).agg(
+        F.sum("video_count").alias("mentions"),
+        F.sum(F.when(hashed < 0, -1).otherwise(1) * F.col("video_count")).alias("signed"),
+    )
+    channels = on_axes.groupBy(CHANNEL).agg(
+        F.sum("mentions").alias("mention_count"),
+        F.sort_array(F.collect_list(F.struct("axis", "signed"))).alias("entries"),
     )
+    shares = F.transform("entries.signed", lambda count: count / F.col("mention_count"))
+    features = _sparse_vector(F.col("entries.axis"), shares).alias("features")
+    return channels.select(CHANNEL, "mention_count", features)
+
+
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """No function makes a sparse vector, but Spark can read one from its fields as JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(HASHED_AXES), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
-def describe_segments(segmented: DataFrame, foods: int = 3) -> DataFrame:
-    """Each segment's number of channels and its leading foods with their mean share."""
+def describe_segments(segmented: DataFrame, counts: DataFrame, foods: int = 3) -> DataFrame:
+    """Each segment's number of channels and its leading foods, of all, with their mean share."""
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("channel_count"))
     shares = (
-        segmented.select("segment", F.explode("shares").alias("food_name", "share"))
+        join_skewed(counts, segmented, CHANNEL)
         .groupBy("segment", "food_name")
-        .agg(F.sum("share").alias("summed"))
+        .agg(F.sum(F.col("video_count") / F.col("mention_count")).alias("summed"))
     )
     leading = top_per_key(shares, ["segment"], [F.desc("summed"), "food_name"], foods, "food_rank")
     mean_share = (F.col("summed") / F.col("channel_count")).alias("mean_share")

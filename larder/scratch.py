@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from larder.session import is_local
 from larder.sources.folders import Folder
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -31,7 +35,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside a folder that this application makes and removes when it ends."""
     own = _own_folder(shared_dir(spark))
     Folder(spark, own).create_until_exit()
-    return f"{own}/{label}-{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or own}/{label}-{uuid.uuid4().hex}"
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared folder that is left in place when the application ends."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results in a new folder, and remove that when the block ends."""
+    path = scratch_path(spark, "batch")
+    outer = _short_lived_folder.set(path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        Folder(spark, path).remove()
 
 
 @cache

@@ -35,6 +35,10 @@ class Folder:
             self._files.mkdirs(self._root)
             self._files.deleteOnExit(self._root)
 
+    def remove(self) -> None:
+        """Remove a folder that this application made, with all that it holds."""
+        self._files.delete(self._root, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
@@ -18,7 +19,7 @@ from larder.learning.sentiment import mention_sentiment, sentiment_per_food
 from larder.models.facts import facts_of
 from larder.models.staging import stage
 from larder.sources.inputs import read_input
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_tables import RAW_FOODS
 from tests.rows import food, frame, video, write_inputs
 
@@ -58,6 +59,14 @@ def test_saved_model_ignores_holdout_labels_case_and_padding(spark, sample_dir,
     assert plain.accuracy > plain.commonest_class_accuracy and altered.accuracy == 0
 
 
+def test_the_query_reports_where_it_keeps_its_model(spark, odd_dir, caplog):
+    with caplog.at_level("INFO", "larder"):
+        queries.food_class_model(spark, odd_dir)
+    (path,) = [record.args[0] for record in caplog.records if record.msg.startswith("Saved the")]
+    assert str(Path(path).parent) == spark.conf.get("spark.checkpoint.dir")
+    assert not score(read_input(spark, odd_dir, "raw_foods"), path).isEmpty()
+
+
 @pytest.mark.parametrize("labels, expected", [([], (None, None)), ([(6, "other")], ("other", 1))])
 def test_classes_from_no_label_or_a_single_one(spark, tmp_path, labels, expected):
     tables = frame(spark, "raw_foods", RAW_FOODS), frame(spark, "food_labels", labels)
@@ -108,11 +117,22 @@ def test_segments_are_tighter_than_all_channels_together(spark, folder):
 
 def test_segments_with_fewer_tastes_than_segments(spark):
     rows = [("a", "egg", 5), ("b", "egg", 50), ("c", "rice", 6), ("c", "kale", 2), ("d", "egg", 4)]
-    segmented = segment_channels(frame(spark, CHANNEL_FOODS, rows))
-    described = describe_segments(segmented).drop("segment")
+    counts = frame(spark, CHANNEL_FOODS, rows)
+    described = describe_segments(segment_channels(counts), counts).drop("segment")
     assert rows_of(described) == [(1, 1, "rice", 0.75), (1, 2, "kale", 0.25), (2, 1, "egg", 1)]
 
 
+def test_foods_that_few_channels_mention_can_decide_the_segments(spark):
+    rows = [(f"channel {n}", f"common {k}", 1) for n in range(100) for k in range(64)]
+    rows += [(f"channel {n}", f"niche {n % 5}", 60) for n in range(100)]
+    counts = frame(spark, CHANNEL_FOODS, rows)
+    described = describe_segments(segment_channels(counts), counts, foods=1)
+    assert_same_rows(
+        rows_of(described, "food_name", "channel_count", "mean_share"),
+        [(f"niche {n}", 20, 60 / 124) for n in range(5)],
+    )
+
+
 def test_forecast_beats_repeating_the_year_before(spark, folder):
     facts = facts_of(read_input(spark, folder, "raw_videos"))
     counts = Counter({(name, month): n for name, month, n in monthly_counts(facts).collect()})
