@@ -17,7 +17,7 @@ from larder.functions.text import WORD_CHARACTERS, normalized, searchable_text,
 from larder.matching.terms import usable_terms
 from larder.operators.counting import stack
 from larder.operators.phrases import find_terms
-from larder.operators.skew import lookup
+from larder.operators.skew import join_skewed, lookup
 from larder.scratch import materialize
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -28,10 +28,15 @@ MIN_SUPPORT = 3
 SETTING_KEYWORDS = 5
 SETTING_KEYWORD_SHARE = 0.3
 
-# Usage vouches for a phrase of up to this many words that fills this many settings for foods.
-LONGEST_PHRASE = 2
+# Usage vouches for a phrase, of any length, that fills this many settings for foods.
 MIN_SETTINGS = 6
 
+# Stands before the first token of a text and after the last. No token holds white space.
+TEXT_EDGE = "\n"
+
+# Settings are sifted by their hash, folded into this many slots.
+SETTING_SLOTS = 1 << 20
+
 
 def propose_keywords(
     raw_videos: DataFrame,
@@ -79,14 +84,16 @@ def _holds_keyword(phrase: str, vocabulary: Vocabulary) -> Column:
 
 
 def _nutrition_names(raw_foods: DataFrame) -> DataFrame:
-    """Names of one or two words, and the last two words, the kind of food, of several products."""
-    named = raw_foods.select(F.trim(F.substring_index(F.lower("food_name"), ",", 1)).alias("name"))
+    """Whole names, also up to their first comma, and the endings that several products share."""
+    whole = normalized("food_name")
+    forms = F.array(whole, F.trim(F.substring_index(whole, ",", 1)))
+    names = raw_foods.select(F.explode(forms).alias("name")).distinct()
+    lengths = F.sequence(F.lit(1), F.size(F.split("name", " ")))
+    endings = names.withColumn("words", F.explode(lengths))
     return (
-        named.distinct()
-        .withColumn("term", F.substring_index("name", " ", -2))
-        .groupBy("term")
-        .agg(F.expr("bool_or(term = name)").alias("is_whole"), F.count("*").alias("products"))
-        .where(F.col("is_whole") | (F.col("products") >= MIN_SUPPORT))
+        endings.groupBy(F.expr("substring_index(name, ' ', -words)").alias("term"))
+        .agg(F.min(F.length("name")).alias("shortest"), F.count("*").alias("products"))
+        .where((F.col("shortest") == F.length("term")) | (F.col("products") >= MIN_SUPPORT))
         .select("term")
     )
 
@@ -108,9 +115,10 @@ def _used_like_keywords(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the keywords, and a second counts only what fills those.
     """
     is_keyword = F.col("term").isin(*vocabulary.keywords)
-    of_keywords = _fillings(texts).where(is_keyword).distinct().groupBy("setting").count()
-    varied = of_keywords.where(F.col("count") >= SETTING_KEYWORDS)
-    in_varied = lookup(_fillings(texts), varied, "setting", "left_semi")
+    starts = _phrase_starts(texts)
+    of_keywords = _keyword_fillings(starts, vocabulary).distinct().groupBy("lead", "setting")
+    varied = materialize(of_keywords.count().where(F.col("count") >= SETTING_KEYWORDS), "settings")
+    in_varied = join_skewed(_fillings(starts, varied), varied, "setting", "left_semi")
     fillings = materialize(in_varied.groupBy("setting", "term").count(), "fillings")
 
     keyword_share = F.sum(F.when(is_keyword, F.col("count"))) / F.sum("count")
@@ -125,18 +133,55 @@ def _used_like_keywords(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _fillings(texts: DataFrame) -> DataFrame:
-    """Every short phrase with its setting: a hash of the two tokens before it and the one after."""
-    pattern = rf"[{WORD_CHARACTERS}]+|\S"
-    start, length = F.col("start"), F.col("length")
-    around = [F.get("tokens", place) for place in (start - 2, start - 1, start + length)]
+def _phrase_starts(texts: DataFrame) -> DataFrame:
+    """Every token of every text, with its `lead`: a hash of the two tokens before it."""
+    edge = F.array(F.lit(TEXT_EDGE))
+    tokens = F.concat(edge, edge, _tokens(F.col("text")), edge).alias("tokens")
+    before = [F.get("tokens", F.col("start") - back) for back in (2, 1)]
     return (
-        texts.select(F.regexp_extract_all("text", F.lit(pattern), 0).alias("tokens"))
+        texts.select(tokens)
         .select("tokens", F.posexplode_outer("tokens").alias("start", "token"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(LONGEST_PHRASE))))
-        .where((start >= 2) & (start + length < F.size("tokens")))
-        .select(
-            F.xxhash64(*around).alias("setting"),
-            F.concat_ws(" ", F.slice("tokens", start + 1, length)).alias("term"),
-        )
+        .withColumn("lead", F.xxhash64(*before))
+    )
+
+
+def _keyword_fillings(starts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every use of a keyword, with its lead and its setting."""
+    keywords = [keyword.split(" ") for keyword in vocabulary.keywords]
+    return (
+        starts.where(F.col("token").isin([words[0] for words in keywords]))
+        .withColumn("length", F.explode(F.lit(sorted(set(map(len, keywords))))))
+        .select("lead", _setting().alias("setting"), _phrase().alias("term"))
+        .where(F.col("term").isin(*vocabulary.keywords))
     )
+
+
+def _fillings(starts: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every run of words, however long, that may fill one of the `settings`, with its setting.
+
+    Runs are measured only after a wanted lead, and spelt out only before a wanted token.
+    """
+
+    def sifted(rows: DataFrame, column: str) -> DataFrame:
+        # The slots bound the sieve whatever the number of settings, so it is safe to broadcast.
+        slots = settings.select(F.pmod(column, SETTING_SLOTS).alias("slot")).distinct()
+        return rows.join(F.broadcast(slots), F.pmod(column, SETTING_SLOTS) == slots.slot, "semi")
+
+    rest = F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, F.size("tokens")))
+    words_ahead = F.regexp_count(rest, F.lit(rf"\G[{WORD_CHARACTERS}]+ "))
+    runs = sifted(starts, "lead").withColumn("length", F.explode(F.sequence(F.lit(0), words_ahead)))
+    placed = runs.where(F.col("length") > 0).withColumn("setting", _setting())
+    return sifted(placed, "setting").select("setting", _phrase().alias("term"))
+
+
+def _setting() -> Column:
+    """A hash of the two tokens before a phrase and the one after it."""
+    return F.xxhash64("lead", F.get("tokens", F.col("start") + F.col("length")))
+
+
+def _phrase() -> Column:
+    return F.concat_ws(" ", F.slice("tokens", F.col("start") + 1, F.col("length")))
+
+
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"[{WORD_CHARACTERS}]+|\S"), 0)

@@ -15,6 +15,7 @@ from larder.functions.text import (
 )
 from larder.operators.counting import stack, total
 from larder.operators.literals import literal_rows
+from larder.scratch import materialize
 from larder.sources.table import Table
 from larder.vocabulary import FOODS, Vocabulary
 
@@ -96,7 +97,7 @@ def backfill_keywords(
 
     `raw_videos` may be the target's own rows: they stay readable until the new ones are committed.
     """
-    completed = with_missing_keywords(raw_videos, vocabulary)
+    completed = materialize(with_missing_keywords(raw_videos, vocabulary), "completed")
     target.replace(completed.drop("added_foods"))
     grown = completed.where("added_foods != ''")
     return grown.select("video_id", "loaded_at", "added_foods", "mentioned_foods").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from larder.matching import queries
 from larder.matching.discovery import propose_keywords
 from larder.matching.keywords import backfill_keywords
@@ -46,5 +48,23 @@ def test_a_proposal_needs_backing_and_use_and_no_keyword_in_it(spark, tmp_path):
     ]
 
 
+def test_a_long_name_from_the_nutrition_table_is_proposed(spark, tmp_path):
+    videos = [video(f"v{n}", "tart cherry juice", title="Tart cherry juice!") for n in range(3)]
+    entries = [food(1, "Tart Cherry Juice, bottled")]
+    folder = write_inputs(tmp_path, raw_videos=videos, raw_foods=entries)
+    proposals = rows_of(queries.keyword_discovery(spark, folder))
+    assert proposals == [("tart cherry juice", "lists,nutrition", 3, 3)]
+
+
+@pytest.mark.parametrize("wording", ["{food} {word} today", "runners {word} {food}"])
+def test_usage_at_the_start_or_end_of_a_text_vouches_for_a_long_phrase(spark, tmp_path, wording):
+    foods = ["rice", "pasta", "coffee", "sweet potato", "salmon", "cold brew green tea"]
+    words = ["need", "want", "like", "pack", "buy", "choose"]
+    titles = [wording.format(food=name, word=word) for name in foods for word in words]
+    folder = write_inputs(tmp_path, raw_videos=[video(text, None, title=text) for text in titles])
+    proposals = rows_of(queries.keyword_discovery(spark, folder))
+    assert proposals == [("cold brew green tea", "usage", 6, 6)]
+
+
 def test_nothing_is_proposed_without_videos(spark, empty_dir):
     assert queries.keyword_discovery(spark, empty_dir).isEmpty()
