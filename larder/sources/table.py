@@ -12,37 +12,67 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import first_per_key
+from larder.operators.skew import join_skewed
 from larder.sources.folders import Folder
 
 COMMIT = "commit"
 
+# Rows that were moved to another folder keep the number of the commit that wrote them here.
+FIRST_COMMIT = "first_commit"
+
 # A row with a true value in this column is a deletion: it replaces its key's row and is hidden.
 IS_DELETED = "is_deleted"
 
-# Reading costs one anti join against the upserted keys; this many upserts trigger a rewrite.
-UPSERTS_BEFORE_COMPACTION = 16
+# Reading costs one anti join against the upserted keys; this many upserts are folded together.
+UPSERTS_BEFORE_FOLDING = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its column types, its commit folders, and the writers' notes."""
+    """One state of a table: its column types, its commit folders, and the writers' notes.
+
+    For each commit, `sizes` holds its rows and `maxima` the highest value, as text, of the table's
+    tracked column. From the version `intact_since` on, rows were only added.
+    """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     commits: list[int] = field(default_factory=list)
     upserts: list[int] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    maxima: dict[str, str | None] = field(default_factory=dict)
+    intact_since: int | None = None
+
+    def without(self, commits: Sequence[int]) -> Version:
+        kept = [commit for commit in self.commits if commit not in commits]
+        return replace(
+            self,
+            commits=kept,
+            upserts=[commit for commit in self.upserts if commit in kept],
+            sizes={commit: rows for commit, rows in self.sizes.items() if int(commit) in kept},
+            maxima={commit: value for commit, value in self.maxima.items() if int(commit) in kept},
+        )
+
+    def describes_all_rows(self) -> bool:
+        """Whether every commit was measured and none of its rows can be hidden."""
+        hides_rows = self.upserts or IS_DELETED in self.columns
+        return not hides_rows and len(self.sizes) == len(self.commits)
 
 
 class Table:
-    """A stored table. `key` is needed for upserts; `layout` arranges rows before each write."""
+    """A stored table.
+
+    `key` is needed for upserts, `layout` arranges rows before each write, and the highest value of
+    the column `tracked` is noted with each write.
+    """
 
     def __init__(
         self,
@@ -51,12 +81,14 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         layout: Callable[[DataFrame], DataFrame] | None = None,
+        tracked: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._partition_by = list(partition_by)
         self._layout = layout
+        self._tracked = tracked
         self._folder = Folder(spark, path)
         self._newest = Version()
 
@@ -72,12 +104,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this state after later writes."""
-        return _visible(self._current_rows())
+        return _visible(self._current_rows(self.version().commits))
 
     def read_added_since(self, version: int) -> DataFrame:
         """The current rows that were written after an earlier version; all rows for version 0."""
-        seen = max(self._load(version).commits) if version else 0
-        return _visible(self._current_rows(after_commit=seen))
+        seen = self._last_commit_of(version)
+        newer = [commit for commit in self.version().commits if commit > seen]
+        return _visible(self._current_rows(newer).where(F.col(COMMIT) > seen))
+
+    def read_added_until(self, version: int) -> DataFrame:
+        """The current rows that `read_added_since` leaves out."""
+        rows = self._current_rows(self.version().commits)
+        return _visible(rows.where(F.col(COMMIT) <= self._last_commit_of(version)))
 
     def read_for_merge(self, batch: DataFrame, column: str) -> DataFrame:
         """The current rows and deletions that share a value of `column` with `batch`.
@@ -85,9 +123,28 @@ class Table:
         The column must be one that never changes for a key. While the batch's values are within
         Spark's broadcast limit, the rest of the table is scanned but not shuffled.
         """
-        touched = self._all_rows().join(batch.select(column).distinct(), column, "left_semi")
+        stored, values = self._rows(self.version().commits), batch.select(column).distinct()
+        touched = join_skewed(stored, values, column, "left_semi")
         return first_per_key(touched, self.key, [F.desc(COMMIT)]).drop(COMMIT)
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every row of an earlier version is known to be still there, unchanged."""
+        intact_since = self.version().intact_since
+        return intact_since is not None and intact_since <= version
+
+    def count(self) -> int:
+        """The number of rows. It takes no scan unless rows can be hidden."""
+        state = self.version()
+        return sum(state.sizes.values()) if state.describes_all_rows() else self.read().count()
+
+    def read_maximum(self) -> DataFrame:
+        """One row with the tracked column's highest value; like `count`, mostly without a scan."""
+        state, name = self.version(), self._tracked
+        if not state.describes_all_rows():
+            return self.read().agg(F.max(name).alias(name))
+        noted = F.lit(list(state.maxima.values())).cast(f"array<{state.columns[name]}>")
+        return self.spark.range(0, 1, 1, 1).select(F.array_max(noted).alias(name))
+
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make `rows` the whole table.
 
@@ -108,13 +165,13 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert on.")
         written = self._commit(rows, self.version(), notes, supersedes=self.exists())
-        if len(self.version().upserts) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
+        if len(self.version().upserts) >= UPSERTS_BEFORE_FOLDING:
+            self._fold_upserts()
         return written
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, leaving out superseded ones."""
-        self.replace(self._current_rows().drop(COMMIT))
+        """Move the current rows into one folder, leaving out superseded ones."""
+        self._gather(self.version().commits, supersedes=False)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or failed writes, which may go once no reader has them open."""
@@ -125,56 +182,81 @@ class Table:
     def _load(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
-    def _all_rows(self, after_commit: int = 0) -> DataFrame:
+    def _last_commit_of(self, version: int) -> int:
+        return max(self._load(version).commits) if version else 0
+
+    def _rows(self, commits: Sequence[int]) -> DataFrame:
         """Only the wanted folders are named, so that Spark plans joins with their size alone."""
         state = self.version()
         if not state.number:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        columns = {**state.columns, COMMIT: "int"}
-        commits = [commit for commit in state.commits if commit > after_commit]
+        columns = {**state.columns, FIRST_COMMIT: "int", COMMIT: "int"}
         return (
             self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
             .option("basePath", self.path)
             .parquet(*[f"{self.path}/{COMMIT}={commit}" for commit in commits])
-            .select(*columns)
+            .select(*state.columns, F.coalesce(FIRST_COMMIT, COMMIT).alias(COMMIT))
         )
 
-    def _current_rows(self, after_commit: int = 0) -> DataFrame:
-        rows, upserts = self._all_rows(after_commit), self._newest.upserts
+    def _current_rows(self, commits: Sequence[int]) -> DataFrame:
+        rows = self._rows(commits)
+        upserts = [commit for commit in self._newest.upserts if commit in commits]
         if not upserts:
             return rows
-        later = rows.where(F.col(COMMIT).isin(upserts)).select(*self.key, COMMIT)
+        later = self._rows(upserts).select(*self.key, COMMIT)
         same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in self.key]
         is_older = F.col(f"row.{COMMIT}") < F.col(f"later.{COMMIT}")
         return rows.alias("row").join(later.alias("later"), [*same_key, is_older], "left_anti")
 
+    def _fold_upserts(self) -> None:
+        """Gather the latest upserts, back to one that is over twice as large as all after it.
+
+        So a row is moved only logarithmically often, and the rest of the table is left alone.
+        """
+        state = self.version()
+        sizes = [state.sizes.get(str(commit), 0) for commit in state.upserts]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._gather(state.upserts[first:], supersedes=True)
+
+    def _gather(self, commits: Sequence[int], supersedes: bool) -> None:
+        rows = self._current_rows(commits).withColumnRenamed(COMMIT, FIRST_COMMIT)
+        self._commit(rows, self.version().without(commits), {}, supersedes)
+
     def _commit(
         self, rows: DataFrame, base: Version, notes: dict[str, Any], supersedes: bool = False
     ) -> int:
         previous = self.version()
-        columns = _with_new_columns(base.columns, rows)
+        columns = _with_new_columns(base.columns, rows.drop(FIRST_COMMIT))
         # Folders of failed writes stay behind, unlisted; their numbers are not used again.
         newest = max(previous.commits, default=0)
         commit = _last_present(newest, lambda n: self._folder.has(f"{COMMIT}={n}")) + 1
-        written = self._write(rows, f"{self.path}/{COMMIT}={commit}")
+        written, maximum = self._write(rows, f"{self.path}/{COMMIT}={commit}")
         if written or notes or columns != base.columns:
+            number, hides_rows = previous.number + 1, supersedes and written
             state = Version(
-                number=previous.number + 1,
+                number=number,
                 columns=columns,
                 commits=[*base.commits, commit],
-                upserts=[*base.upserts, commit] if supersedes and written else base.upserts,
+                upserts=[*base.upserts, commit] if hides_rows else base.upserts,
                 notes={**base.notes, **notes},
+                sizes={**base.sizes, str(commit): written},
+                maxima={**base.maxima, str(commit): maximum},
+                intact_since=number if hides_rows else base.intact_since or number,
             )
             self._folder.publish_text(_version_file(state.number), json.dumps(asdict(state)))
             self._newest = state
         return written
 
-    def _write(self, rows: DataFrame, path: str) -> int:
-        counted = Observation()
+    def _write(self, rows: DataFrame, path: str) -> tuple[int, str | None]:
+        measured = Observation()
+        maximum = F.max(self._tracked or F.lit(None)).cast("string").alias("maximum")
         arranged = self._layout(rows) if self._layout else rows
-        writer = arranged.observe(counted, F.count("*").alias("rows")).write
+        writer = arranged.observe(measured, F.count("*").alias("rows"), maximum).write
         writer.partitionBy(*self._partition_by).parquet(path)
-        return counted.get["rows"]
+        measures = measured.get
+        return measures["rows"], measures["maximum"]
 
 
 def _visible(rows: DataFrame) -> DataFrame:

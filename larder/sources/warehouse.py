@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.scratch import scratch_path
 from larder.session import in_parallel
-from larder.sources.inputs import read_input
+from larder.sources.folders import Folder
+from larder.sources.inputs import SCHEMAS, input_path, read_input
 from larder.sources.table import Table
 
 # The tables that start as copies of input tables and that every load adds to.
@@ -16,13 +17,14 @@ LOADED_TABLES = ("raw_videos", "processed_videos")
 
 
 def clustered_by_publication(facts: DataFrame) -> DataFrame:
-    """Give each file its own range of published_at; video_id splits a crowded timestamp."""
-    order = ("published_year", "published_at", "video_id")
+    """Give each file its own range of published_at; the fact's key splits a crowded moment."""
+    order = ("published_year", "published_at", "video_id", "food_key")
     return facts.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 # Tables not listed here have no key and no special layout.
 TABLE_OPTIONS = {
+    "raw_videos": {"tracked": "published_at"},
     "nutrition": {"key": ["fdc_id"]},
     "dim_channels": {"key": ["channel_title_normalized"]},
     "dim_foods": {"key": ["food_name_normalized"]},
@@ -62,6 +64,14 @@ class Warehouse:
         table = self[name]
         return table.read() if table.exists() else read_input(self.spark, data_dir, name)
 
+    def sources(self, data_dir: str) -> dict[str, DataFrame]:
+        """`read_or_input` of every input table that is stored or lies in `data_dir`, by name."""
+        return {
+            name: self.read_or_input(name, data_dir)
+            for name in SCHEMAS
+            if self[name].exists() or Folder(self.spark, input_path(data_dir, name)).exists()
+        }
+
     def seed(self, data_dir: str, *names: str) -> Warehouse:
         """Start the named tables from their input tables, unless they are stored already."""
         copies = [

@@ -51,7 +51,8 @@ def maintain_star_schema(
     """Keep the dimensions and the facts current from a stream of raw videos in any order."""
 
     def store(batch: DataFrame) -> None:
-        star = StarSchema(warehouse, batch, raw_foods, run_time, None, vocabulary, calendar)
+        videos = materialize(batch, "videos")
+        star = StarSchema(warehouse, videos, raw_foods, run_time, None, vocabulary, calendar)
         star.build(DIMENSIONS, Mode.INSERT)
         star.merge_facts()
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.scratch import short_lived_scratch
 from larder.session import is_local
 from larder.sources.warehouse import Warehouse
 
@@ -38,7 +39,8 @@ def catch_up(
     stored_batches = []
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch)
+        with short_lived_scratch(batch.sparkSession):
+            store_batch(batch)
         stored_batches.append(batch_id)
         log.info("%s stored batch %d", job, batch_id)
 

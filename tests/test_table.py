@@ -8,9 +8,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from larder.scratch import materialize_counted, shared_dir
+from larder.scratch import materialize, materialize_counted, shared_dir, short_lived_scratch
+from larder.session import in_parallel
 from larder.sources.folders import Folder
-from larder.sources.table import Table
+from larder.sources.table import UPSERTS_BEFORE_FOLDING, Table
 from tests.compare import rows_of
 from tests.rows import frame
 
@@ -89,14 +90,37 @@ def test_deletions_are_hidden_from_readers_but_not_from_merges(spark, table):
         table.compact()
 
 
-def test_many_upserts_are_compacted_and_nothing_is_deleted(spark, table, monkeypatch):
-    monkeypatch.setattr("larder.sources.table.UPSERTS_BEFORE_COMPACTION", 3)
-    for value in "xyz":
-        table.upsert(frame(spark, PAIRS, [(1, value)]), last=value)
+def test_many_small_upserts_are_folded_and_the_rest_is_left_alone(spark, table):
+    table.upsert(frame(spark, PAIRS, [(k, "large") for k in range(2, 100)]))
+    for number in range(UPSERTS_BEFORE_FOLDING - 1):
+        table.upsert(frame(spark, PAIRS, [(number % 3, str(number))]), last=number)
     state = reopened(table).version()
-    assert (state.commits, state.upserts, state.notes) == ([5], [], {"last": "z"})
-    assert rows_of(table.read()) == [(1, "z"), (2, "b")]
-    assert table.unused_folders() == [f"{table.path}/commit={n}" for n in range(1, 5)]
+    assert (state.commits, state.upserts, state.notes) == ([1, 2, 18], [2, 18], {"last": 14})
+    assert rows_of(table.read())[:4] == [(0, "12"), (1, "13"), (2, "14"), (3, "large")]
+    assert table.count() == 100
+    assert rows_of(table.read_added_since(16)) == [(2, "14")]
+    assert table.unused_folders() == [f"{table.path}/commit={n}" for n in range(3, 18)]
+
+
+def test_compaction_does_not_make_old_rows_look_new(spark, table):
+    table.append(frame(spark, PAIRS, [(3, "c")]))
+    for _ in range(2):
+        table.compact()
+        assert len(table.version().commits) == 1 and table.count() == 3
+        assert [rows_of(table.read_added_since(version)) for version in (1, 2)] == [[(3, "c")], []]
+        assert rows_of(table.read_added_until(1)) == [(1, "a"), (2, "b")]
+        assert table.only_grew_since(1)
+    table.upsert(frame(spark, PAIRS, [(1, "z")]))
+    assert not table.only_grew_since(1)
+
+
+def test_a_small_upsert_adds_no_shuffle_to_reads_of_a_large_table(spark, table, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table.replace(spark.range(100_000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    table.upsert(frame(spark, PAIRS, [(1, "z")]))
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_the_second_writer_of_a_version_fails(spark, tmp_path):
@@ -114,6 +138,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(name.startswith(shared) for name in stored.inputFiles())
 
 
+def test_short_lived_results_go_when_their_block_ends_and_others_stay(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with short_lived_scratch(spark):
+        steps = [lambda: materialize(spark.range(1), "passing").inputFiles()[0]] * 2
+        files = in_parallel(spark, *steps)
+        assert all(Folder(spark, file).exists() for file in files)
+    assert not any(Folder(spark, file).exists() for file in files) and lasting.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
