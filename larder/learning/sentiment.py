@@ -1,56 +1,47 @@
 """Scoring how favourably videos speak of the foods that they list.
 
-No video is labelled, so the score comes from cue phrases. A text is cut into clauses, and a clause
-is favourable or unfavourable by its cues, of which a negation just before turns one around. It
-counts for the foods that it names as whole words, so one video can praise rice and blame gels. A
-question passes no verdict.
+No video is labelled, so the score comes from the cues of a lexicon, of which a negation just
+before turns one around. A statement is cut into clauses at commas and conjunctions, and a cue
+counts for the foods of its own clause, so one sentence can praise rice and blame gels. A clause
+without a cue, such as an item of a list, takes the tone of its neighbour. A question passes no
+verdict.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import WORD_CHARACTERS, computed_once
+from larder.learning.lexicon import ENGLISH, Lexicon, regular_forms
 from larder.models.staging import latest_per_food, mention_rows
 from larder.vocabulary import FOODS, Vocabulary
 
-# English words and runners' idioms that praise or blame, in lower case and without apostrophes.
-FAVOURABLE = (
-    "amazing", "best", "brilliant", "delicious", "dont skip", "easy on the stomach", "enjoy",
-    "enjoyed", "excellent", "favorite", "favourite", "felt fresh", "felt strong", "game changer",
-    "good", "great", "helped", "helps", "kept me going", "love", "loved", "perfect", "recommend",
-    "reliable", "sat well", "sits well", "slept better", "splits held", "swear by", "swears by",
-    "tasty", "underrated", "worked", "works", "worth it",
-)
-UNFAVOURABLE = (
-    "avoid", "awful", "bad", "bloated", "bloating", "bonked", "cramped", "cramps", "disappointing",
-    "disgusting", "faded", "gross", "hate", "hated", "hit the wall", "horrible", "mistake",
-    "nausea", "never again", "overrated", "regret", "ruined", "sick", "sluggish", "stomach said no",
-    "terrible", "threw up", "upset", "useless", "waste", "worst",
-)
-NEGATIONS = (
-    "arent", "cannot", "cant", "didnt", "doesnt", "dont", "hardly", "isnt", "never", "no", "not",
-    "wasnt", "without", "wont", "wouldnt",
-)
-
-# A clause ends after closing punctuation, at a line break, and where the speaker changes tack.
-CLAUSE_BREAK = r"(?<=[.!?;])\s+|\n|\s(?:but|whereas|however|although)\s"
+# A statement ends after closing punctuation, at a line break, and where the speaker changes tack.
+STATEMENT_BREAK = r"(?<=[.!?;])\s+|\n|\s(?:but|whereas|however|although|though|yet|unlike)\s"
+CLAUSE_BREAK = r"[,:]\s|\s(?:and|or|while)\s"
 
 # Apostrophes, also as HTML entities, and the other entities, whose semicolon ends no clause.
 DROPPED = r"['’]|&#?\w+;"
 
-NEGATED = rf"(?:{'|'.join(NEGATIONS)}) (?:\S+ ){{0,2}}?"
-CUE = f"(?:{'|'.join(FAVOURABLE + UNFAVOURABLE)})"
+# A clause is written as one sign per word: + and - for cues, ! for a negation, . for any other.
+TURNED_AROUND = r"!\.{0,2}"
 
 
-def mention_sentiment(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
+def mention_sentiment(
+    staged: DataFrame, vocabulary: Vocabulary = FOODS, lexicon: Lexicon = ENGLISH
+) -> DataFrame:
     """Per video and food, from its latest mention: the clauses for and against, and their balance.
 
     `sentiment` runs from -1 to 1, and is 0 where the video passes no verdict on the food.
     """
     text = F.lower(F.concat_ws("\n", "title_clean", "description_clean"))
-    mentions = mention_rows(staged.withColumn("verdicts", _verdicts(text)), vocabulary, "verdicts")
+    read = staged.withColumn("verdicts", _verdicts(text, vocabulary, lexicon))
+    mentions = mention_rows(read, vocabulary, "verdicts")
     on_food = F.filter(
         "verdicts", lambda verdict: F.exists("forms", lambda form: verdict["words"].contains(form))
     )
@@ -86,25 +77,66 @@ def sentiment_per_food(scored_mentions: DataFrame, prior_videos: int = 5) -> Dat
     )
 
 
-def _verdicts(text: Column) -> Column:
+def _verdicts(text: Column, vocabulary: Vocabulary, lexicon: Lexicon) -> Column:
     """The clauses of `text` that take a side, each as its `words` and a `tone` above or below 0."""
-    clauses = F.split(F.regexp_replace(text, DROPPED, ""), CLAUSE_BREAK)
-    statements = F.filter(clauses, lambda clause: ~clause.endswith("?"))
-    judged = F.transform(
-        F.transform(statements, _spaced_words),
-        lambda words: F.struct(words.alias("words"), _tone(words).alias("tone")),
-    )
-    return F.filter(judged, lambda clause: clause["tone"] != 0)
 
+    def judged(statement: Column) -> Column:
+        clauses = F.transform(F.split(statement, CLAUSE_BREAK), _spaced_words)
+        return F.transform(clauses, lambda words: _clause(words, _tone(words, lexicon)))
+
+    sentences = F.split(F.regexp_replace(text, DROPPED, ""), STATEMENT_BREAK)
+    statements = F.transform(F.filter(sentences, lambda words: ~words.endswith("?")), judged)
+    sided = F.filter(statements, lambda clauses: F.exists(clauses, _takes_a_side))
+    return F.flatten(F.transform(sided, lambda clauses: _with_shared_tones(clauses, vocabulary)))
+
+
+def _clause(words: Column, tone: Column) -> Column:
+    return F.struct(words.alias("words"), tone.alias("tone"))
+
+
+def _takes_a_side(clause: Column) -> Column:
+    return clause["tone"] != 0
+
+
+def _with_shared_tones(clauses: Column, vocabulary: Vocabulary) -> Column:
+    """Give a clause without a cue the tone of the next one with a cue, or else of the last.
+
+    If the last one ends in a food, as in "I love rice, pasta and bread", its list goes on instead.
+    """
+    foods = [*vocabulary.keywords, *vocabulary.synonyms, *chain(*vocabulary.synonyms.values())]
+    ends_in_food = f" {_any_of(foods)}(?:e?s)? $"
+
+    def shared(clause: Column, place: Column) -> Column:
+        last = F.try_element_at(F.filter(F.slice(clauses, 1, place), _takes_a_side), F.lit(-1))
+        ahead = F.get(F.filter(F.slice(clauses, place + 1, F.size(clauses)), _takes_a_side), 0)
+        goes_on = ~_takes_a_side(clause) & last["words"].rlike(ends_in_food)
+        tone = F.when(goes_on, last["tone"]).otherwise(F.coalesce(ahead["tone"], last["tone"]))
+        return _clause(clause["words"], tone)
+
+    return F.transform(clauses, shared)
+
+
+def _tone(words: Column, lexicon: Lexicon) -> Column:
+    """The praising cues of a clause less the blaming ones."""
+    cues = {"+": lexicon.favourable, "-": lexicon.unfavourable}
+    for sign, entries in cues.items():
+        if phrases := [entry for entry in entries if " " in entry]:
+            words = F.regexp_replace(words, f" {_any_of(phrases)}(?= )", f" {sign}")
+
+    def sign_of(word: Column) -> Column:
+        signs = [F.when(word.isin(sign, *regular_forms(cues[sign])), sign) for sign in cues]
+        return F.coalesce(F.when(word.isin(*lexicon.negations), "!"), *signs, F.lit("."))
 
-def _tone(words: Column) -> Column:
     def add(tone: Column, cue: Column) -> Column:
-        praises = cue.rlike(f" (?:{'|'.join(FAVOURABLE)})$")
-        is_negated = cue.rlike(f"^ {NEGATED}{CUE}$")
-        return tone + F.when(praises != is_negated, 1).otherwise(-1)
+        return tone + F.when(cue.endswith("+") != cue.startswith("!"), 1).otherwise(-1)
 
-    cues = F.regexp_extract_all(words, F.lit(f" (?:{NEGATED})??{CUE}(?= )"), 0)
-    return F.aggregate(cues, F.lit(0), add)
+    written = F.array_join(F.transform(F.split(words, " "), sign_of), "")
+    found = F.regexp_extract_all(written, F.lit(f"(?:{TURNED_AROUND})?[+-]"), 0)
+    return F.aggregate(found, F.lit(0), add)
+
+
+def _any_of(phrases: Iterable[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, phrases))})"
 
 
 def _spaced_words(text: Column) -> Column:
@@ -120,6 +152,9 @@ def _written_forms(vocabulary: Vocabulary) -> Column:
     ]
     spellings = F.transform(F.coalesce(*synonyms, F.array("food_name")), _spaced_words)
     singulars = F.array_remove(spellings, " ")
-    return F.flatten(
-        F.transform(singulars, lambda words: F.array(words, F.concat(F.rtrim(words), F.lit("s "))))
-    )
+    return F.flatten(F.transform(singulars, _with_plurals))
+
+
+def _with_plurals(words: Column) -> Column:
+    plurals = [F.concat(F.rtrim(words), F.lit(ending)) for ending in ("s ", "es ")]
+    return F.array(words, *plurals, F.regexp_replace(words, "y $", "ies "))
