@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import iso_seconds, time_literal
-from larder.ingest.extract import newest_published
+from larder.ingest.extract import FIRST_LOOK_BACK, newest_published
 from larder.ingest.load import handled_ids
 from larder.ingest.responses import (
     ARRIVAL_ORDER,
@@ -19,6 +19,7 @@ from larder.ingest.responses import (
     with_keyword_hits,
 )
 from larder.operators.counting import stack, total
+from larder.operators.literals import literal_rows
 from larder.operators.merge import unseen, unseen_in_history
 from larder.operators.ranking import top_per_key
 from larder.scratch import materialize
@@ -59,19 +60,40 @@ def outcomes_per_day(responses: DataFrame) -> DataFrame:
     )
 
 
-def next_requests(responses: DataFrame, mark: datetime) -> DataFrame:
-    """What the fetcher should ask for next with each search phrase.
+def next_requests(
+    responses: DataFrame,
+    mark: datetime,
+    vocabulary: Vocabulary = FOODS,
+    earlier_requests: DataFrame | None = None,
+) -> DataFrame:
+    """What the fetcher should ask for next with each configured phrase and any other it has used.
 
     A phrase normally starts from the high-water mark. If its last successful search is older, the
     mark has moved on through other phrases while this one failed, so it starts from that search.
+    One that has only ever failed starts a look-back before its first failure. `earlier_requests`,
+    the result of the last call, carries both times over from responses that are no longer at hand.
     """
-    succeeded_at = F.when(outcome().isin("answered", "no_results"), F.col("fetched_at"))
-    start = F.least("last_success_at", time_literal(mark))
+    succeeded = outcome().isin("answered", "no_results")
+    searches = parse_responses(responses).select(
+        "search_phrase",
+        F.when(succeeded, F.col("fetched_at")).alias("last_success_at"),
+        F.when(~succeeded, F.col("fetched_at")).alias("first_failure_at"),
+    )
+    configured = [{"search_phrase": phrase} for phrase in vocabulary.search_phrases]
+    known = [searches, literal_rows(responses.sparkSession, configured, "search_phrase string")]
+    if earlier_requests is not None:
+        known.append(earlier_requests.select(*searches.columns))
+
+    covered_until = F.coalesce("last_success_at", F.col("first_failure_at") - FIRST_LOOK_BACK)
     return (
-        parse_responses(responses)
+        stack(known)
+        .where(F.col("search_phrase").isNotNull())
         .groupBy("search_phrase")
-        .agg(F.max(succeeded_at).alias("last_success_at"))
-        .withColumn("published_after", iso_seconds(start))
+        .agg(
+            F.max("last_success_at").alias("last_success_at"),
+            F.min("first_failure_at").alias("first_failure_at"),
+        )
+        .withColumn("published_after", iso_seconds(F.least(covered_until, time_literal(mark))))
         .withColumn("max_results", F.lit(RESULTS_PER_SEARCH))
     )
 

@@ -19,8 +19,8 @@ from larder.sources.warehouse import LOADED_TABLES, Warehouse
 
 def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result of the landed responses, typed and marked valid or not."""
-    parsed, _ = take_in(landed_responses(spark, data_dir).distinct(), Warehouse.scratch(spark))
-    return flatten_results(parsed)
+    parsed, _ = take_in(landed_responses(spark, data_dir), Warehouse.scratch(spark))
+    return flatten_results(parsed).distinct()
 
 
 def extract_videos(spark: SparkSession, data_dir: str) -> DataFrame:

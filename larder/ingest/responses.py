@@ -26,8 +26,6 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-END_MARKER = "end of body"
-
 # The order in which results arrived.
 ARRIVAL_ORDER = ("fetched_at", "response_id", "item_position")
 
@@ -39,16 +37,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     those that are not. Repeated deliveries are left to the caller, who can often drop them after
     the bulky text has gone.
     """
-    # Spark stops at the end of the first JSON value. In an array that has to end with a marker, any
-    # text after the body's own closing brace is an error too.
-    wrapped = F.concat(F.lit('{"bodies":['), "body", F.lit(f',{{"error":"{END_MARKER}"}}]}}'))
+    # Spark stops at the end of the first JSON value. In an array between two markers, any text
+    # around the body's own braces shows. The marker is the body's hash, which it cannot imitate.
+    marker = F.concat(F.lit('{"error":"'), "digest", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"bodies":['), F.concat_ws(",", marker, "body", marker), F.lit("]}"))
     schema = f"bodies array<{BODY_SCHEMA}>, fault string"
-    parsed = responses.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
+    hashed = responses.withColumn("digest", F.md5("body"))
+    parsed = hashed.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
 
-    body, marker = F.get("parsed.bodies", 0), F.get("parsed.bodies", 1)
+    opening, body, closing = (F.get("parsed.bodies", place) for place in range(3))
+    is_enclosed = (opening["error"] == F.col("digest")) & (closing["error"] == F.col("digest"))
     # A member of an unexpected type is a fault as well, but leaves the rest of the body usable.
     well_formed = F.col("parsed.fault").isNull() | F.try_parse_json("parsed.fault").isNotNull()
-    is_readable = body.isNotNull() & marker["error"].eqNullSafe(END_MARKER) & well_formed
+    is_readable = body.isNotNull() & is_enclosed.eqNullSafe(True) & well_formed
     return parsed.withColumn("is_readable", is_readable).select(
         "response_id",
         "fetched_at",

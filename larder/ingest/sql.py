@@ -1,6 +1,7 @@
 """The ingest queries in plain DuckDB SQL. Tests compare the Spark jobs with it."""
 
 from larder.models.sql import KEYWORD_LIST
+from larder.vocabulary import SEARCH_PHRASES
 
 WITH_RESULTS = rf"""
 WITH RECURSIVE responses AS (
@@ -113,15 +114,21 @@ FROM responses LEFT JOIN (
 ) USING (response_id) GROUP BY 1
 """
 
-NEXT_SEARCH_REQUESTS = f"""{WITH_RESULTS}
-SELECT *, strftime(least(last_success_at, (FROM mark)), '%Y-%m-%dT%H:%M:%SZ') AS published_after,
-    50 AS max_results
+NEXT_SEARCH_REQUESTS = f"""{WITH_RESULTS},
+searches AS (
+    SELECT search_phrase, fetched_at, response_id IN (SELECT response_id FROM results)
+        OR (document IS NOT NULL AND (document ->> '$.error') IS NULL) AS succeeded
+    FROM responses
+    UNION ALL SELECT unnest({list(SEARCH_PHRASES)}), NULL, NULL
+)
+SELECT *, strftime(
+    least(coalesce(last_success_at, first_failure_at - INTERVAL 7 DAYS), (FROM mark)),
+    '%Y-%m-%dT%H:%M:%SZ'
+) AS published_after, 50 AS max_results
 FROM (
-    SELECT search_phrase, max(fetched_at) FILTER (
-        response_id IN (SELECT response_id FROM results)
-        OR (document IS NOT NULL AND (document ->> '$.error') IS NULL)
-    ) AS last_success_at
-    FROM responses GROUP BY 1
+    SELECT search_phrase, max(fetched_at) FILTER (succeeded) AS last_success_at,
+        min(fetched_at) FILTER (NOT succeeded) AS first_failure_at
+    FROM searches GROUP BY 1
 )
 """
 

@@ -15,6 +15,12 @@ KEYWORDS = (
     "bagel", "smoothie", "fruit",
 )
 
+# What the fetcher searches for every night.
+SEARCH_PHRASES = (
+    "runner nutrition food", "marathon nutrition", "running diet", "ultramarathon fueling",
+    "what runners eat",
+)
+
 # Canonical food names, each with the other spellings that stand for it.
 SYNONYMS = {
     "carbohydrates": ("carb", "carbs", "carbohydrate"),
@@ -32,13 +38,14 @@ WHOLE_FOODS = (
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The word lists that a job works with. All entries are lower case and hold no commas."""
+    """The word lists that a job works with. Names of foods are lower case and hold no commas."""
 
     keywords: Sequence[str] = KEYWORDS
     synonyms: Mapping[str, Sequence[str]] = field(default_factory=lambda: dict(SYNONYMS))
     macronutrients: Sequence[str] = MACRONUTRIENTS
     sports_nutrition: Sequence[str] = SPORTS_NUTRITION
     whole_foods: Sequence[str] = WHOLE_FOODS
+    search_phrases: Sequence[str] = SEARCH_PHRASES
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -48,6 +55,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not self.keywords:
             raise ValueError("There must be at least one keyword.")
+        if isinstance(self.search_phrases, str):
+            raise ValueError(f"{self.search_phrases!r} must be a list of phrases.")
         classes = [self.macronutrients, self.sports_nutrition, self.whole_foods]
         for names in [self.keywords, self.synonyms, *self.synonyms.values(), *classes]:
             _check_names(names)

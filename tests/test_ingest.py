@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 
 import pytest
 
 from larder.ingest import queries, sql
+from larder.ingest.audits import next_requests
 from larder.ingest.extract import Skipped, extract, last_extract, take_in
 from larder.ingest.load import load, repair_ledger
 from larder.ingest.responses import flatten_results, parse_responses
@@ -102,20 +104,43 @@ def test_repair_adds_missing_ledger_rows_once_and_removes_none(spark, warehouse)
     assert rows_of(ledger.read()) == [("a", "SUCCESS"), ("stray", "FAILED")]
 
 
-def test_a_failing_phrase_is_searched_again_from_its_last_success(spark, tmp_path):
+def test_every_phrase_is_searched_again_from_where_it_was_last_covered(spark):
+    def requested(rows, earlier=None):
+        responses = frame(spark, "search_responses", rows)
+        configured = Vocabulary(search_phrases=["brand new", "working"])
+        return next_requests(responses, at("2026-11-05"), configured, earlier)
+
     failure = '{"error": {"code": 403}}'
-    responses = [
-        response(1, [], "2026-11-01", "failing"),
-        response(2, failure, "2026-11-06", "failing"),
-        response(3, [result("a")], "2026-11-06", "working"),
+    first_night = [response(1, [], "2026-11-01", "failing"), response(2, "", "2026-11-01", "never")]
+    tonight = [
+        response(3, failure, "2026-11-06", "failing"),
+        response(4, failure, "2026-11-06", "never"),
+        response(5, [result("a")], "2026-11-06", "working"),
     ]
-    stored = [video("newest", published="2026-11-05")]
-    folder = write_inputs(tmp_path, search_responses=responses, raw_videos=stored)
-    requests = queries.next_search_requests(spark, folder)
-    assert rows_of(requests, "search_phrase", "published_after") == [
-        ("failing", "2026-11-01T00:00:00Z"),
-        ("working", "2026-11-05T00:00:00Z"),
+    for requests in (requested(first_night + tonight), requested(tonight, requested(first_night))):
+        assert rows_of(requests, "search_phrase", "published_after") == [
+            ("brand new", "2026-11-05T00:00:00Z"),
+            ("failing", "2026-11-01T00:00:00Z"),
+            ("never", "2026-10-25T00:00:00Z"),
+            ("working", "2026-11-05T00:00:00Z"),
+        ]
+
+
+def test_a_body_with_anything_around_its_object_is_unreadable(spark):
+    # These bodies are made up to imitate or close the text that the parser wraps them in.
+    whole = json.dumps({"items": [result("a")]})
+    marker = json.dumps({"error": hashlib.md5(whole.encode()).hexdigest()})
+    bodies = [
+        f'{whole},{{"error":"end of body"}}',
+        f"{whole},{marker}",
+        f"{whole},{marker}]}}",
+        f'{{}}],"bodies":[{marker},{whole}',
+        f'{whole}],"other":[{{}}',
+        f"{whole},{whole}",
+        None,
     ]
+    responses = frame(spark, "search_responses", [response(*pair) for pair in enumerate(bodies)])
+    assert rows_of(parse_responses(responses), "is_readable", "results") == [(False, None)] * 7
 
 
 @pytest.mark.parametrize("seed", [1, 2])
