@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.foods import CALORIES_PER_GRAM, NUTRIENTS, calorie_pct, measured_or_zero
 from larder.functions.text import normalized
+from larder.operators.as_of import join_as_of
 from larder.operators.counting import stack
 from larder.operators.ranking import RANGE, first_per_key, in_sorted_ranges
-from larder.operators.skew import join_skewed
+from larder.operators.skew import join_skewed, lookup
+from larder.scratch import materialize
 
 REVISION_ORDER = ("revised_at", "revision_id")
 
@@ -50,6 +52,29 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return first_per_key(revisions, ["fdc_id"], [F.desc(name) for name in REVISION_ORDER])
 
 
+def nutrition_when_published(
+    facts: DataFrame, raw_foods: DataFrame, revisions: DataFrame
+) -> DataFrame:
+    """Each named fact with the version of its food's entry that was valid when it was published.
+
+    Foods are matched to entries by their first names. Unknown values are 0, as in the dimension.
+    """
+    entries = entries_by_name(raw_foods).select("food_name", "fdc_id")
+    mentions = facts.select("video_id", "food_name", "published_at")
+    linked = materialize(lookup(mentions, entries, "food_name", "left"), "linked-facts")
+    versions = materialize(version_history(raw_foods, revisions), "versions")
+    return join_as_of(linked, versions, "fdc_id", at="published_at", since="valid_from").select(
+        "video_id",
+        "food_name",
+        "published_at",
+        F.col("fdc_id").alias("usda_fdc_id"),
+        "version",
+        "valid_from",
+        "valid_to",
+        *[measured_or_zero(nutrient).alias(nutrient) for nutrient in NUTRIENTS],
+    )
+
+
 def version_history(raw_foods: DataFrame, revisions: DataFrame) -> DataFrame:
     """Every distinct state of each entry's nutrients, numbered, with the time it was valid.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.models import staging
-from larder.models.nutrition import calorie_shares
+from larder.models.facts import facts_of
+from larder.models.nutrition import calorie_shares, nutrition_when_published
 from larder.sources.inputs import read_input
 
 
@@ -22,3 +23,9 @@ def food_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_calorie_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nutrition entry's share of calories from protein, carbohydrate and fat."""
     return calorie_shares(read_input(spark, data_dir, "raw_foods"))
+
+
+def nutrition_as_of_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the version of its food's nutrition entry that was valid at publication."""
+    entries = [read_input(spark, data_dir, name) for name in ("raw_foods", "food_revisions")]
+    return nutrition_when_published(facts_of(read_input(spark, data_dir, "raw_videos")), *entries)

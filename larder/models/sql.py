@@ -104,3 +104,35 @@ SELECT fdc_id, food_name AS food_name_normalized,
     if(calories > 0, 900 * fat_g / calories, NULL) AS fat_pct
 FROM entries
 """
+
+ENTRY_VERSIONS = """
+WITH states AS (
+    SELECT DISTINCT fdc_id, protein_g, carbs_g, fat_g, calories, NULL::TIMESTAMP AS valid_from
+    FROM raw_foods
+    UNION ALL (
+        SELECT DISTINCT ON (fdc_id, revised_at)
+            fdc_id, protein_g, carbs_g, fat_g, calories, revised_at
+        FROM food_revisions ORDER BY revision_id DESC
+    )
+),
+changes AS (
+    FROM states
+    QUALIFY [protein_g, carbs_g, fat_g, calories] IS DISTINCT FROM
+        lag([protein_g, carbs_g, fat_g, calories])
+        OVER (PARTITION BY fdc_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT fdc_id, (row_number() OVER entry)::INT AS version, protein_g, carbs_g, fat_g, calories,
+    valid_from, lead(valid_from) OVER entry AS valid_to, valid_to IS NULL AS is_current
+FROM changes WINDOW entry AS (PARTITION BY fdc_id ORDER BY valid_from NULLS FIRST)
+"""
+
+NUTRITION_AS_OF_MENTIONS = f"""{WITH_MODELS},
+versions AS (
+    SELECT fdc_id, version, valid_from, valid_to, {MEASURED_NUTRIENTS} FROM ({ENTRY_VERSIONS})
+)
+SELECT video_id, food_name, published_at, usda_fdc_id, version, valid_from, valid_to,
+    {", ".join(f"ifnull(versions.{name}, 0) AS {name}" for name in NUTRIENTS)}
+FROM facts JOIN foods USING (food_name)
+LEFT JOIN versions ON fdc_id = usda_fdc_id
+    AND ifnull(valid_from <= published_at, true) AND ifnull(published_at < valid_to, true)
+"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+from larder.models.queries import nutrition_as_of_mentions
+from larder.operators.as_of import join_as_of
 from larder.plans import queries, sql
 from larder.plans.nutrition import apply_revisions, start_nutrition
-from tests.compare import assert_matches_sql, rows_of
-from tests.rows import food, frame, revision, write_inputs
+from tests.compare import assert_matches_sql, in_order, rows_of
+from tests.rows import at, food, frame, revision, video, write_inputs
 
 
 def test_revisions_add_fibre_and_apply_only_once_and_only_forwards(spark, warehouse):
@@ -29,3 +31,36 @@ def test_history_of_an_entry_that_spans_many_tasks(spark, tmp_path, many_partiti
     others = [revision(-n, n, "2024-01-01", 2.0) for n in range(1, 10)]
     folder = write_inputs(tmp_path, raw_foods=[food(5, "rice")], food_revisions=hot + others)
     assert_matches_sql(queries.nutrition_history(spark, folder), sql.NUTRITION_HISTORY, folder)
+
+
+def test_a_fact_gets_the_version_of_its_moment(spark, tmp_path):
+    change = at("2024-03-01")
+    videos = [
+        video("before", "rice,kale", "2024-02-29 23:59:59.999999"),
+        video("instant", "rice", "2024-03-01"),
+    ]
+    revisions = [revision(1, 5, "2024-03-01", None), revision(2, 9, "2020-01-01", name="kale")]
+    entries = [food(5, " Rice", 2.5), food(6, "rice", 9.0)]
+    folder = write_inputs(tmp_path, raw_videos=videos, raw_foods=entries, food_revisions=revisions)
+    shown = ("video_id", "usda_fdc_id", "version", "valid_from", "valid_to", "protein_g")
+    assert rows_of(nutrition_as_of_mentions(spark, folder), *shown) == [
+        ("before", None, None, None, None, 0),
+        ("before", 5, 1, None, change, 2.5),
+        ("instant", 5, 2, change, None, 0),
+    ]
+
+
+def test_versions_are_handed_down_across_many_tasks(spark, many_partitions):
+    chance, keys = random.Random(5), [1, 2, 2, 2, 3, 4, None]
+    events = [(n, chance.choice(keys), chance.randrange(50)) for n in range(600)]
+    starts = [(1, 20), (2, None), (2, 7), (2, 8), (2, 45), (4, 10), (5, 0), (None, 3)]
+    versions = [(number, key, since) for number, (key, since) in enumerate(starts)]
+
+    def due(key, time):
+        begun = [number for number, of, since in versions if of == key and (since or 0) <= time]
+        return max(begun, default=None) if key else None
+
+    left = frame(spark, "event int, k int, t int", events)
+    right = frame(spark, "version int, k int, s int", versions)
+    expected = in_order((n, due(key, time)) for n, key, time in events)
+    assert rows_of(join_as_of(left, right, "k", at="t", since="s"), "event", "version") == expected
