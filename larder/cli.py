@@ -13,16 +13,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.catalog import named_queries
-from larder.ingest import backfill, load
+from larder.ingest import audits, backfill, load
+from larder.ingest.extract import high_water_mark
 from larder.learning import food_classes
 from larder.matching import keywords
 from larder.models.calendar import CALENDAR, Calendar
 from larder.plans.daily import run_daily
 from larder.plans.nutrition import apply_revisions, current_nutrition, start_nutrition
 from larder.plans.reports import REPORTS, stored_report
-from larder.plans.star_schema import MODELS, Mode, StarSchema, register_views
+from larder.plans.restatement import food_renames, restate_foods
+from larder.plans.star_schema import MODELS, Mode, StarSchema
+from larder.plans.views import answer_sql
 from larder.quality import sources as source_audits
 from larder.quality.checks import run_checks
+from larder.quality.configured import read_checks
 from larder.quality.suite import declared_checks
 from larder.session import build_session
 from larder.sources.folders import Folder
@@ -56,7 +60,7 @@ def daily_run(args: Arguments) -> int:
         args.run_time,
         args.vocabulary,
         args.calendar,
-        test_history=not args.test_arrivals_only,
+        args.tests,
     )
     print(json.dumps(asdict(outcome), default=str))
     return 0 if outcome.passed else DATA_TESTS_FAILED
@@ -68,8 +72,10 @@ def build(args: Arguments) -> None:
 
 
 def check(args: Arguments) -> int:
-    """Run the declared data tests on the sources and the stored models."""
-    results = run_checks(_star(args).tables(), declared_checks(args.calendar))
+    """Run the declared data tests, and any of your own, on the sources and the stored models."""
+    star = _star(args)
+    tables = star.warehouse.sources(args.input) | star.tables()
+    results = run_checks(tables, [*declared_checks(args.calendar), *args.tests])
     print(results)
     return 0 if results.passed else DATA_TESTS_FAILED
 
@@ -92,10 +98,18 @@ def report(args: Arguments) -> None:
 
 
 def sql(args: Arguments) -> None:
-    """Run Spark SQL over the sources and the stored models."""
-    star = _star(args)
-    register_views(star.tables())
-    _deliver(star.warehouse.spark.sql(args.statement), args)
+    """Run Spark SQL over the sources, the two views and whichever models are stored."""
+    _deliver(answer_sql(args.statement, _warehouse(args), args.input, args.vocabulary), args)
+
+
+def next_requests(args: Arguments) -> None:
+    """Tell the fetcher from when to search with each phrase, remembering how each has fared."""
+    warehouse = _warehouse(args)
+    table, responses = warehouse["search_requests"], landed_responses(warehouse.spark, args.input)
+    mark = high_water_mark(warehouse.read_or_input("raw_videos", args.input), args.run_time)
+    earlier = table.read() if table.exists() else None
+    table.replace(audits.next_requests(responses, mark, args.vocabulary, earlier))
+    _deliver(table.read(), args)
 
 
 def load_nights(args: Arguments) -> None:
@@ -127,6 +141,14 @@ def revise_nutrition(args: Arguments) -> None:
     print(json.dumps({"nutrition": apply_revisions(nutrition, revisions), **written}))
 
 
+def restate_synonyms(args: Arguments) -> None:
+    """Merge the stored foods that the table of terms calls the same, and rebuild the mart."""
+    star = _star(args)
+    food_terms = read_input(star.warehouse.spark, args.input, "food_terms")
+    renames = food_renames(star.warehouse["dim_foods"].read(), food_terms)
+    print(json.dumps(restate_foods(star, renames)))
+
+
 def quarantine(args: Arguments) -> None:
     """Store the raw videos as clean and faulty ones, and count the faulty ones by their reasons."""
     warehouse = _warehouse(args)
@@ -277,14 +299,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(daily_run, reads, stores).add_argument(
-        "--test-arrivals-only",
-        action="store_true",
-        help="test only the videos loaded since the last run, not the whole history",
-    )
-    for command in (check, check_freshness, revise_nutrition):
+    for command in (daily_run, check):
+        add(command, reads, stores).add_argument(
+            "--tests", type=_explained(read_checks), default=[], help="JSON file of more data tests"
+        )
+    for command in (check_freshness, revise_nutrition, restate_synonyms):
         add(command, reads, stores)
-    for command in (load_nights, repair_ledger, backfill_keywords, quarantine):
+    for command in (next_requests, load_nights, repair_ledger, backfill_keywords, quarantine):
         add(command, reads, stores, returns)
     building = add(build, reads, stores)
     building.add_argument("--models", nargs="+", choices=MODELS, default=MODELS)

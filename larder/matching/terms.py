@@ -26,16 +26,17 @@ def term_mentions(raw_videos: DataFrame, food_terms: DataFrame) -> DataFrame:
     )
 
 
-def resolved_foods(raw_videos: DataFrame, food_terms: DataFrame) -> DataFrame:
-    """Each listed food with the name at the end of its chain of terms, or null if it loops.
+def chain_ends(food_terms: DataFrame) -> DataFrame:
+    """Each term that leads on, as `node`, with the `target` where it ends, or null if it loops.
 
     A term with several meanings takes the smallest, so that the result never varies by run.
     """
-    links = (
-        usable_terms(food_terms)
-        .groupBy(F.col("term").alias("node"))
-        .agg(F.min("food_name").alias("target"))
-    )
+    terms = usable_terms(food_terms).groupBy(F.col("term").alias("node"))
+    return follow_chains(terms.agg(F.min("food_name").alias("target")))
+
+
+def resolved_foods(raw_videos: DataFrame, food_terms: DataFrame) -> DataFrame:
+    """Each listed food with the name at the end of its chain of terms, or null if it loops."""
     listed = (
         raw_videos.select("video_id", F.explode(F.split("mentioned_foods", ",")).alias("entry"))
         .groupBy(normalized("entry").alias("listed_food"))
@@ -43,7 +44,7 @@ def resolved_foods(raw_videos: DataFrame, food_terms: DataFrame) -> DataFrame:
         .where("listed_food != ''")
     )
     stays = F.col("node").isNull()
-    return listed.join(follow_chains(links), F.col("listed_food") == F.col("node"), "left").select(
+    return listed.join(chain_ends(food_terms), F.expr("listed_food = node"), "left").select(
         "listed_food",
         F.when(stays, F.col("listed_food")).otherwise(F.col("target")).alias("food_name"),
         F.when(stays, 0).otherwise(F.col("hops")).alias("hops"),

@@ -94,6 +94,11 @@ def food_mentions(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFram
     )
 
 
+def views_of(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> dict[str, DataFrame]:
+    """The models that are recomputed on every read instead of being stored, by name."""
+    return {"stage_videos": staged, "food_mentions": food_mentions(staged, vocabulary)}
+
+
 def video_foods(staged: DataFrame, vocabulary: Vocabulary = FOODS) -> DataFrame:
     """The distinct pairs of video_id and food_name, for jobs that need no more of a mention."""
     return mention_rows(staged, vocabulary).select("video_id", "food_name").distinct()

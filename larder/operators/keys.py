@@ -11,9 +11,9 @@ KEY_LANES = 16**LANE_DIGITS
 
 
 def with_surrogate_keys(
-    rows: DataFrame, column: str, natural_key: str, stored: DataFrame | None = None
+    rows: DataFrame, column: str, natural_key: str, stored: DataFrame | None = None, above: int = 0
 ) -> DataFrame:
-    """Fill `column`, where it is null or absent, with unique keys above all keys in `stored`.
+    """Fill `column`, where it is null or absent, with unique keys over `above` and all `stored`.
 
     A hash of the natural key deals the rows into lanes, and lane `i` hands out the numbers `i`,
     `i + KEY_LANES`, and so on. That takes one pass and no coordination between tasks, and a key
@@ -21,9 +21,9 @@ def with_surrogate_keys(
     """
     if column not in rows.columns:
         rows = rows.withColumn(column, F.lit(None).cast("bigint"))
-    highest = F.lit(0)
+    highest = F.lit(above)
     if stored is not None:
-        highest = stored.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+        highest = stored.agg(F.greatest(F.max(column), highest)).scalar()
     lane = F.conv(F.substring(F.md5(natural_key), 1, LANE_DIGITS), 16, 10).cast("int")
     unkeyed_first = Window.partitionBy("_lane").orderBy(F.asc_nulls_first(column), natural_key)
     turn = F.row_number().over(unkeyed_first).cast("bigint") - 1

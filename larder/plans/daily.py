@@ -8,24 +8,25 @@ with the number of its batch. A batch with a higher number therefore belongs to
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from larder.functions.times import time_literal
 from larder.ingest.extract import Extract, extract, last_extract
 from larder.ingest.load import insert_videos, load, record_videos
 from larder.insights.foods import top_of_mart
 from larder.models.calendar import CALENDAR, Calendar
-from larder.operators.counting import row_counts
 from larder.operators.literals import literal_rows
 from larder.plans.nutrition import current_nutrition
 from larder.plans.star_schema import DIMENSIONS, Mode, StarSchema
-from larder.quality.checks import run_checks
+from larder.quality.checks import Check, CheckResults
+from larder.quality.running import checks_brought_up_to_date, totals_note
 from larder.quality.suite import declared_checks
 from larder.session import in_parallel
+from larder.sources.inputs import read_input
 from larder.sources.landing import landed_responses
 from larder.sources.warehouse import LOADED_TABLES, Warehouse
 from larder.vocabulary import FOODS, Vocabulary
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 REPORT_SCHEMA = (
     "run_time timestamp_ntz, mark string, unreadable_responses bigint, invalid_results bigint, "
     "new_videos bigint, total_videos bigint, total_mentions bigint, top_foods array<string>, "
-    "failed_tests array<string>, passed boolean"
+    "failed_tests array<string>, warnings array<string>, passed boolean"
 )
 
 
@@ -52,6 +53,7 @@ class RunReport:
     total_mentions: int
     top_foods: list[str]
     failed_tests: list[str]
+    warnings: list[str]
     passed: bool
 
 
@@ -62,15 +64,14 @@ def run_daily(
     run_time: datetime,
     vocabulary: Vocabulary = FOODS,
     calendar: Calendar = CALENDAR,
-    test_history: bool = True,
+    extra_checks: Sequence[Check] = (),
     after_step: Callable[[str], None] = lambda step: None,
 ) -> RunReport:
     """Bring a warehouse up to date with the responses in `input_dir`, or finish a stopped run.
 
-    A new warehouse starts from the raw videos and the ledger in `input_dir`. Failed data tests
-    mark the report as failed but undo nothing. Without `test_history`, they leave out the videos
-    that earlier runs have tested, and the history is only scanned, not shuffled. `after_step` is
-    told each step that has been stored.
+    A new warehouse starts from the raw videos and the ledger in `input_dir`. The declared data
+    tests run with `extra_checks`; those of severity error that fail mark the report as failed but
+    undo nothing. `after_step` is told each step that has been stored.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     night = _batch_to_load(warehouse, input_dir, run_time, vocabulary)
@@ -89,7 +90,13 @@ def run_daily(
         star.build(models, Mode.INSERT)
         after_step(step)
 
-    report = _test_and_report(star, night, test_history)
+    tables = star.tables()
+    tested = warehouse.sources(input_dir) | tables if extra_checks else tables
+    checks = [*declared_checks(calendar), *extra_checks]
+    tests, top_foods = in_parallel(
+        spark, lambda: _test(star, tested, checks, night), top_of_mart(tables["food_mart"]).collect
+    )
+    report = _report(star, night, tests, top_foods)
     after_step("tests")
     warehouse["runs"].append(
         literal_rows(spark, [asdict(report)], REPORT_SCHEMA),
@@ -119,7 +126,8 @@ def _batch_to_load(
             return unfinished
         load(unfinished.batch, warehouse, unfinished.run_time)
 
-    stored = warehouse.read_or_input("raw_videos", input_dir)
+    raw = warehouse["raw_videos"]
+    stored = raw.read_maximum() if raw.exists() else read_input(spark, input_dir, "raw_videos")
 
     def new_batch() -> Extract:
         return extract(landed_responses(spark, input_dir), stored, warehouse, run_time, vocabulary)
@@ -135,20 +143,22 @@ def _arrivals(warehouse: Warehouse, calendar: Calendar) -> DataFrame | None:
     return warehouse["raw_videos"].read_added_since(last_run["raw_version"])
 
 
-def _test_and_report(star: StarSchema, night: Extract, test_history: bool) -> RunReport:
-    spark, tables = star.warehouse.spark, star.tables()
-    tested = tables if test_history else star.tables_of_arrivals()
-    sizes = row_counts({name: tables[name] for name in ("raw_videos", "fact_mentions")})
-    tests, top_foods, totals = in_parallel(
-        spark,
-        lambda: run_checks(tested, declared_checks(star.calendar)),
-        top_of_mart(tables["food_mart"]).collect,
-        lambda: dict(sizes.collect()),
-    )
+def _test(
+    star: StarSchema, tables: Mapping[str, DataFrame], checks: Sequence[Check], night: Extract
+) -> CheckResults:
+    """Run the tests, and store their results with the totals that the next run starts from."""
     history = star.warehouse["test_results"]
-    if history.version().notes.get("batch") != night.number:
-        results = tests.as_table(spark).withColumn("run_time", time_literal(star.run_time))
-        history.append(results, batch=night.number)
+    last_run = history.version().notes
+    tests = checks_brought_up_to_date(star, tables, checks, last_run.get("totals"))
+    if last_run.get("batch") != night.number:
+        results = tests.as_table(history.spark).withColumn("run_time", time_literal(star.run_time))
+        history.append(results, batch=night.number, totals=totals_note(star, tests))
+    return tests
+
+
+def _report(
+    star: StarSchema, night: Extract, tests: CheckResults, top_foods: list[Row]
+) -> RunReport:
     for food in top_foods:
         log.info("Top food %d: %s, %d videos, %s g protein, %s kcal", *food)
     return RunReport(
@@ -156,9 +166,10 @@ def _test_and_report(star: StarSchema, night: Extract, test_history: bool) -> Ru
         mark=night.mark,
         **asdict(night.skipped),
         new_videos=night.size,
-        total_videos=totals["raw_videos"],
-        total_mentions=totals["fact_mentions"],
+        total_videos=star.warehouse["raw_videos"].count(),
+        total_mentions=star.warehouse["fact_mentions"].count(),
         top_foods=[food.food_name for food in top_foods],
         failed_tests=[str(check) for check in tests.failed],
+        warnings=[str(check) for check in tests.warned],
         passed=tests.passed,
     )

@@ -21,7 +21,9 @@ from larder.operators.merge import with_merge_action
 from larder.plans.daily import run_daily
 from larder.plans.drills import rerun_drill, restart_drill
 from larder.plans.nutrition import apply_revisions, start_nutrition
-from larder.plans.star_schema import DIMENSIONS, Mode, StarSchema, named_facts, register_views
+from larder.plans.restatement import food_renames, restate_foods, restatement_report
+from larder.plans.star_schema import DIMENSIONS, MODELS, Mode, StarSchema, named_facts
+from larder.plans.views import VIDEOS_WITHOUT_FOOD, answer_sql, register_views
 from larder.schedule import EARLIER_RUN_TIME, REPORT_QUARTER, RUN_TIME
 from larder.sources.inputs import read_input
 from larder.sources.warehouse import Warehouse
@@ -169,6 +171,21 @@ def nutrition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def synonym_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after the stored foods that the table of terms calls the same have been merged."""
+    star = _built(spark, data_dir, MODELS)
+    foods, mart = star.warehouse["dim_foods"], star.warehouse["food_mart"]
+    old_foods, old_mart = foods.read(), mart.read()
+    renames = food_renames(old_foods, read_input(spark, data_dir, "food_terms"))
+    restate_foods(star, renames)
+    return restatement_report(mart.read(), old_mart, old_foods, renames)
+
+
+def sql_on_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the staged videos that name no food, asked in SQL of an empty warehouse."""
+    return answer_sql(VIDEOS_WITHOUT_FOOD, Warehouse.scratch(spark), data_dir)
+
+
 def _after_daily_run(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     run_daily(spark, data_dir, warehouse.path, RUN_TIME)
@@ -196,7 +213,9 @@ def _two_runs(
     warehouse = Warehouse.scratch(spark)
     _star(warehouse, data_dir, EARLIER_RUN_TIME).build(models, mode)
     between = warehouse[models[-1]].read()
-    _star(warehouse, data_dir, RUN_TIME).build(models, mode)
+    later = _star(warehouse, data_dir, RUN_TIME)
+    later.arrivals = later.raw_videos.where(F.col("loaded_at") >= time_literal(EARLIER_RUN_TIME))
+    later.build(models, mode)
     return warehouse, between
 
 

@@ -1,7 +1,7 @@
 """What the stored tables should hold, in plain DuckDB SQL. Tests compare the Spark jobs with it."""
 
 from larder.ingest.sql import WITH_RESULTS
-from larder.models.sql import MEASURED_NUTRIENTS, MODEL_TABLES, WITH_MODELS
+from larder.models.sql import ENTRY_VERSIONS, MEASURED_NUTRIENTS, MODEL_TABLES, WITH_MODELS
 
 
 def _with_keys(rows: str, name: str, key: str, run: str = "1") -> str:
@@ -157,23 +157,55 @@ FROM {LATEST_REVISIONS}
 UNION ALL SELECT DISTINCT *, NULL, 'kept' FROM raw_foods ANTI JOIN food_revisions USING (fdc_id)
 """
 
-NUTRITION_HISTORY = """
-WITH states AS (
-    SELECT DISTINCT fdc_id, protein_g, carbs_g, fat_g, calories, NULL::TIMESTAMP AS valid_from
-    FROM raw_foods
-    UNION ALL (
-        SELECT DISTINCT ON (fdc_id, revised_at)
-            fdc_id, protein_g, carbs_g, fat_g, calories, revised_at
-        FROM food_revisions ORDER BY revision_id DESC
-    )
+NUTRITION_HISTORY = ENTRY_VERSIONS
+
+SQL_ON_VIEWS = f"""{WITH_MODELS},
+years AS (
+    SELECT year(published_at)::INT AS year, count(*) AS staged_rows,
+        count(DISTINCT video_id) AS video_count,
+        count(DISTINCT video_id) FILTER (video_id NOT IN (SELECT video_id FROM mentions))
+            AS videos_without_food
+    FROM staged GROUP BY 1
+)
+SELECT years.*, count(food_name) AS mention_count, count(DISTINCT food_name) AS food_count
+FROM years LEFT JOIN mentions ON year(published_at) = year GROUP BY 1, 2, 3, 4
+"""
+
+_OLD_AND_NEW_FOODS = """(
+    SELECT food_name, min(run) AS run
+    FROM (SELECT food_name, 1 AS run FROM foods UNION SELECT new_name, 2 FROM renamed) GROUP BY 1
+)"""
+
+SYNONYM_RESTATEMENT = f"""{WITH_MODELS},
+moves AS (
+    SELECT lower(trim(term, ' ')) AS name, min(lower(trim(food_name, ' '))) AS target
+    FROM food_terms WHERE trim(term, ' ') <> '' AND trim(food_name, ' ') <> ''
+    GROUP BY 1 HAVING target <> name
+),
+walks(food_name, name, path) AS (
+    SELECT food_name, food_name, [food_name] FROM foods
+    UNION ALL
+    SELECT food_name, target, list_append(path, target) FROM walks JOIN moves USING (name)
+    WHERE NOT list_contains(path, target)
+),
+renamed AS (
+    SELECT food_name, coalesce(name, food_name) AS new_name
+    FROM foods LEFT JOIN (FROM walks ANTI JOIN moves USING (name)) USING (food_name)
 ),
-changes AS (
-    FROM states
-    QUALIFY [protein_g, carbs_g, fat_g, calories] IS DISTINCT FROM
-        lag([protein_g, carbs_g, fat_g, calories])
-        OVER (PARTITION BY fdc_id ORDER BY valid_from NULLS FIRST)
+restated AS (
+    SELECT new_name AS food_name, count(*) AS n, min(day) AS first_mentioned,
+        max(day) AS last_mentioned, len(list_distinct(flatten(list(sources)))) AS source_foods
+    FROM (
+        SELECT video_id, new_name, max(published_date) AS day, list(food_name) AS sources
+        FROM facts JOIN renamed USING (food_name) GROUP BY 1, 2
+    ) GROUP BY 1
 )
-SELECT fdc_id, (row_number() OVER entry)::INT AS version, protein_g, carbs_g, fat_g, calories,
-    valid_from, lead(valid_from) OVER entry AS valid_to, valid_to IS NULL AS is_current
-FROM changes WINDOW entry AS (PARTITION BY fdc_id ORDER BY valid_from NULLS FIRST)
+SELECT food_key, food_name, n AS video_mention_count, restated.first_mentioned,
+    restated.last_mentioned, row_number() OVER (ORDER BY n DESC, food_name)::INT AS mention_rank,
+    ifnull(calories, 0) AS usda_calories, source_foods,
+    ifnull(mart.video_mention_count, 0) AS count_before, if(run = 1, food_key, NULL) AS key_before
+FROM restated
+JOIN {_with_keys(_OLD_AND_NEW_FOODS, "food_name", "food_key", "run")} USING (food_name)
+LEFT JOIN named_entries USING (food_name)
+LEFT JOIN mart USING (food_name)
 """

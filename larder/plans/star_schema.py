@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import datetime
 from enum import Enum
 
@@ -16,10 +16,10 @@ from larder.models.dimensions import channel_members, food_members, revised_food
 from larder.models.facts import keyed_facts, with_names
 from larder.models.mart import food_mart
 from larder.models.nutrition import entries_of
-from larder.models.staging import MENTION_ORDER, food_mentions, latest_mentions, mention_rows, stage
+from larder.models.staging import MENTION_ORDER, latest_mentions, mention_rows, stage, views_of
 from larder.operators.keys import with_surrogate_keys
 from larder.operators.merge import changed_rows, unseen, unseen_in_history
-from larder.operators.skew import join_skewed
+from larder.operators.skew import join_skewed, lookup
 from larder.scratch import materialize
 from larder.session import in_parallel
 from larder.sources.table import IS_DELETED, Table
@@ -34,6 +34,9 @@ DIMENSIONS = ("dim_date", "dim_channels", "dim_foods")
 LAYERS = (DIMENSIONS, ("fact_mentions",), ("food_mart",))
 MODELS = tuple(model for layer in LAYERS for model in layer)
 
+# The note by which a dimension remembers the keys of removed members, so that none is used again.
+HIGHEST_RETIRED_KEY = "highest_retired_key"
+
 
 class Mode(Enum):
     """What a build does with rows that are stored already. Surrogate keys survive every mode."""
@@ -76,23 +79,13 @@ class StarSchema:
 
     def views(self) -> dict[str, DataFrame]:
         """The models that are recomputed on every read instead of being stored."""
-        return _views(self.staged, self.vocabulary)
+        return views_of(self.staged, self.vocabulary)
 
     def tables(self) -> dict[str, DataFrame]:
         """The sources, the views and the models, which must have been built, by name."""
         sources = {"raw_videos": self.raw_videos, "raw_foods": self.raw_foods}
         return sources | self.views() | {model: self.warehouse[model].read() for model in MODELS}
 
-    def tables_of_arrivals(self) -> dict[str, DataFrame]:
-        """`tables`, with those that have a video_id narrowed to all rows of the arriving videos."""
-        tables = self.tables()
-        if self.arrivals is None:
-            return tables
-        videos = self.arrivals.select("video_id").distinct()
-        for name in ("raw_videos", "fact_mentions"):
-            tables[name] = _of_videos(tables[name], videos)
-        return tables | _views(stage(tables["raw_videos"]), self.vocabulary)
-
     def build(self, models: Iterable[str] = MODELS, mode: Mode = Mode.REBUILD) -> dict[str, int]:
         """Store the chosen models in dependency order; return the rows written for each.
 
@@ -127,6 +120,14 @@ class StarSchema:
         members = revised_food_members(table.read(), revisions)
         return self._store_dimension(table, members, "food_key", Mode.UPSERT)
 
+    def add_foods(self, names: DataFrame) -> int:
+        """Add the foods whose food_name the dimension lacks, with their classes and nutrition."""
+        table = self.warehouse["dim_foods"]
+        # Few foods are new, so only their nutrition entries have to be shuffled.
+        new = materialize(unseen(names.distinct(), table.read(), "food_name"), "new-foods")
+        members = food_members(new, entries_of(new, self.raw_foods), self.vocabulary)
+        return self._store_dimension(table, members, "food_key", Mode.INSERT)
+
     def merge_facts(self) -> int:
         """Merge the facts of `raw_videos`, which may be any part of the history, in any order.
 
@@ -166,12 +167,9 @@ class StarSchema:
     def _store_foods(self, mode: Mode) -> int:
         table = self.warehouse["dim_foods"]
         mentions = mention_rows(self._rows_to_search(table, mode), self.vocabulary)
-        names, entries = mentions.select("food_name").distinct(), self.raw_foods
         if mode is Mode.INSERT and table.exists():
-            # Few foods are new, so only their nutrition entries have to be shuffled.
-            names = materialize(unseen(names, table.read(), "food_name"), "new-foods")
-            entries = entries_of(names, entries)
-        members = food_members(names, entries, self.vocabulary)
+            return self.add_foods(mentions.select("food_name"))
+        members = food_members(mentions, self.raw_foods, self.vocabulary)
         return self._store_dimension(table, members, "food_key", mode)
 
     def _rows_to_search(self, dimension: Table, mode: Mode) -> DataFrame:
@@ -192,7 +190,8 @@ class StarSchema:
             rows, write = unseen(members, stored, name), table.append
         else:
             rows, write = changed_rows(members, stored, name), table.upsert
-        keyed = self._with_created_at(with_surrogate_keys(rows, key, name, stored))
+        retired = table.version().notes.get(HIGHEST_RETIRED_KEY, 0)
+        keyed = self._with_created_at(with_surrogate_keys(rows, key, name, stored, above=retired))
         return write(keyed.withColumn("updated_at", time_literal(self.run_time)))
 
     def _store_facts(self, mode: Mode) -> int:
@@ -210,7 +209,7 @@ class StarSchema:
     def _rows_of_videos_without_facts(self, facts: Table) -> DataFrame:
         stored = facts.read().select("video_id")
         if self.arrivals is None:
-            return join_skewed(self.staged, stored, "video_id", "left_anti")
+            return lookup(self.staged, stored.distinct(), "video_id", "left_anti")
         arriving = self.arrivals.select("video_id").distinct()
         videos = materialize(unseen_in_history(arriving, stored, "video_id"), "new-videos")
         # An older row of an arriving video may be its latest. Hardly any video has one, so they are
@@ -234,16 +233,6 @@ def _of_videos(rows: DataFrame, videos: DataFrame) -> DataFrame:
     return join_skewed(rows, videos, "video_id", "left_semi")
 
 
-def _views(staged: DataFrame, vocabulary: Vocabulary) -> dict[str, DataFrame]:
-    return {"stage_videos": staged, "food_mentions": food_mentions(staged, vocabulary)}
-
-
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Make `tables` available to `spark.sql` under their names."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-
-
 def named_facts(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     """The warehouse's facts, or the given part of them, in the shape that reports take."""
     return with_names(

@@ -22,7 +22,13 @@ from larder.session import in_parallel
 log = logging.getLogger(__name__)
 
 LABEL_SCHEMA = "table_name string, column_name string, check_name string"
-RESULT_SCHEMA = f"{LABEL_SCHEMA}, failures bigint, passed boolean"
+RESULT_SCHEMA = (
+    f"{LABEL_SCHEMA}, failures bigint, passed boolean, "
+    "test_name string, severity string, status string"
+)
+
+# A failed test of the first severity fails the run; one of the second is only reported.
+ERROR, WARN = "error", "warn"
 
 
 @dataclass(frozen=True)
@@ -30,22 +36,26 @@ class Check:
     """One test of one column.
 
     It is either a SQL `condition` that each row must not contradict, or a test of the column's
-    values: that each is in the same column of the table `parent` or, without one, is unique.
+    values: that each is in `parent_column` of the table `parent` or, without one, is unique. A
+    condition on the row as a whole has no column. Reports use the `title`, if there is one.
     """
 
     table: str
-    column: str
+    column: str | None
     name: str
     condition: str | None = None
     parent: str | None = None
+    parent_column: str | None = None
+    severity: str = ERROR
+    title: str | None = None
 
     @property
-    def label(self) -> dict[str, str]:
+    def label(self) -> dict[str, str | None]:
         """The columns by which reports tell this test from the others."""
         return {"table_name": self.table, "column_name": self.column, "check_name": self.name}
 
     def __str__(self) -> str:
-        return f"{self.name}({self.table}.{self.column})"
+        return self.title or f"{self.name}({self.table}.{self.column})"
 
 
 def not_null(table: str, *columns: str) -> list[Check]:
@@ -64,9 +74,9 @@ def accepted_values(table: str, column: str, values: Iterable[bool | int | str])
     return Check(table, column, "accepted_values", f"`{column}` IN ({listed})")
 
 
-def relationship(table: str, column: str, parent: str) -> Check:
-    """A test that each of the column's values is in the same column of the table `parent`."""
-    return Check(table, column, "relationships", parent=parent)
+def relationship(table: str, column: str, parent: str, field: str | None = None) -> Check:
+    """A test that each of the column's values is in `field`, or the same column, of `parent`."""
+    return Check(table, column, "relationships", parent=parent, parent_column=field or column)
 
 
 def expression_is_true(table: str, column: str, rest: str) -> Check:
@@ -86,15 +96,28 @@ class CheckResults:
 
     @property
     def failed(self) -> list[Check]:
-        return [check for check, count in self.failures.items() if count]
+        """The tests of severity error that found something."""
+        return [check for check in self.failures if self.status(check) == ERROR]
+
+    @property
+    def warned(self) -> list[Check]:
+        return [check for check in self.failures if self.status(check) == WARN]
 
     @property
     def passed(self) -> bool:
         return not self.failed
 
+    def status(self, check: Check) -> str:
+        return check.severity if self.failures[check] else "pass"
+
     def __str__(self) -> str:
-        details = "".join(f"; {check}: {self.failures[check]}" for check in self.failed)
-        return f"{len(self.failed)} of {len(self.failures)} data tests failed{details}"
+        details = [f"; {check}: {self.failures[check]}" for check in self.failed]
+        details += [f"; warning {check}: {self.failures[check]}" for check in self.warned]
+        return f"{len(self.failed)} of {len(self.failures)} data tests failed{''.join(details)}"
+
+    def logged(self) -> CheckResults:
+        log.log(logging.WARNING if any(self.failures.values()) else logging.INFO, "%s", self)
+        return self
 
     def raise_if_failed(self) -> None:
         if not self.passed:
@@ -104,6 +127,7 @@ class CheckResults:
         """One row per test, with its failures and whether it passed."""
         rows = [
             {**check.label, "failures": count, "passed": not count}
+            | {"test_name": str(check), "severity": check.severity, "status": self.status(check)}
             for check, count in self.failures.items()
         ]
         return literal_rows(spark, rows, RESULT_SCHEMA)
@@ -111,12 +135,18 @@ class CheckResults:
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> CheckResults:
     """Run all `checks`, whatever the others find, and log a warning if any fails."""
+    return CheckResults(count_failures(tables, checks)).logged()
+
+
+def count_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[Check, int]:
+    """The failures of each of the `checks`."""
+    named = {name for check in checks for name in (check.table, check.parent) if name}
+    if unknown := named - set(tables):
+        raise ValueError(f"Unknown tables {sorted(unknown)}; choose from {sorted(tables)}.")
     spark = next(iter(tables.values())).sparkSession
     totals = [part.groupBy("check").sum("failures").collect for part in _offences(tables, checks)]
     found = dict(chain.from_iterable(in_parallel(spark, *totals)))
-    results = CheckResults({check: found.get(index, 0) for index, check in enumerate(checks)})
-    log.log(logging.INFO if results.passed else logging.WARNING, "%s", results)
-    return results
+    return {check: found.get(index, 0) for index, check in enumerate(checks)}
 
 
 def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -143,8 +173,8 @@ def _contradictions(tables: Mapping[str, DataFrame], checks: Mapping[int, Check]
     def verdicts(table: str) -> DataFrame:
         own = {index: check for index, check in checks.items() if check.table == table}
         suspects = tables[table].where(" OR ".join(f"NOT ({c.condition})" for c in own.values()))
-        probes = [(index, check.column, check.condition) for index, check in own.items()]
-        return _one_row_per_probe(suspects, probes, "holds")
+        probes = [(index, _as_text(check.column), check.condition) for index, check in own.items()]
+        return _one_row_per_probe(suspects, probes, "check, value, holds")
 
     return (
         stack(map(verdicts, sorted({check.table for check in checks.values()})))
@@ -158,13 +188,17 @@ def _repeats_and_orphans(tables: Mapping[str, DataFrame], checks: Mapping[int, C
     """One scan of each table and one shuffle, which tasks pre-aggregate for.
 
     A parent's values go through the shuffle beside the child's, so there is no join in which a hot
-    foreign key could pile up.
+    foreign key could pile up. Integers travel as a `number`, all other values as `text`.
     """
     probes = defaultdict(list)
     for index, check in checks.items():
-        probes[check.table].append((index, check.column, "false"))
+        sides = [(check.table, check.column, False)]
         if check.parent:
-            probes[check.parent].append((index, check.column, "true"))
+            sides.append((check.parent, check.parent_column, True))
+        kinds = {dict(tables[table].dtypes).get(column) for table, column, _ in sides}
+        for table, column, is_parent in sides:
+            number, text = (f"`{column}`", None) if kinds <= {"int", "bigint"} else ("NULL", column)
+            probes[table].append((index, f"bigint({number})", _as_text(text), is_parent))
 
     on_uniqueness = F.col("check").isin([i for i, check in checks.items() if not check.parent])
     failures = (
@@ -172,22 +206,26 @@ def _repeats_and_orphans(tables: Mapping[str, DataFrame], checks: Mapping[int, C
         .when(F.col("has_parent"), 0)
         .otherwise(F.col("row_count"))
     )
+    columns = "check, number, text, is_parent"
+    value = F.coalesce("text", F.col("number").cast("string")).alias("value")
     return (
-        stack(_one_row_per_probe(tables[name], own, "is_parent") for name, own in probes.items())
-        .where("value IS NOT NULL")
-        .groupBy("check", "value")
+        stack(_one_row_per_probe(tables[name], own, columns) for name, own in probes.items())
+        .where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("check", "number", "text")
         .agg(F.count("*").alias("row_count"), F.bool_or("is_parent").alias("has_parent"))
-        .select("check", "value", "row_count", failures.alias("failures"))
+        .select("check", value, "row_count", failures.alias("failures"))
         .where("failures > 0")
     )
 
 
-def _one_row_per_probe(
-    rows: DataFrame, probes: Sequence[tuple[int, str, str]], flag: str
-) -> DataFrame:
-    """Each row as `check`, `value` and `flag`, once for each index, column and SQL condition."""
-    cells = ", ".join(f"{index}, string(`{column}`), {sql}" for index, column, sql in probes)
-    return rows.selectExpr(f"stack({len(probes)}, {cells}) AS (check, value, {flag})")
+def _one_row_per_probe(rows: DataFrame, probes: Sequence[tuple], columns: str) -> DataFrame:
+    """Each row once for each probe, which holds the SQL of each of the `columns`."""
+    cells = ", ".join(map(str, chain.from_iterable(probes)))
+    return rows.selectExpr(f"stack({len(probes)}, {cells}) AS ({columns})")
+
+
+def _as_text(column: str | None) -> str:
+    return f"string(`{column}`)" if column else "string(NULL)"
 
 
 def _sql(value: bool | int | str) -> str:

@@ -11,6 +11,7 @@ from larder.models.staging import channel_rows, latest_mentions, mention_rows, s
 from larder.plans.star_schema import StarSchema
 from larder.quality import models, sources
 from larder.quality.checks import offending_values, run_checks
+from larder.quality.configured import EXAMPLE_TESTS, read_checks
 from larder.quality.suite import declared_checks
 from larder.schedule import EARLIER_RUN_TIME, RUN_TIME
 from larder.sources.inputs import read_input
@@ -19,7 +20,15 @@ from larder.sources.warehouse import Warehouse
 
 def declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of every declared data test, on the sources and on freshly built models."""
-    return run_checks(_freshly_built(spark, data_dir), declared_checks()).as_table(spark)
+    results = run_checks(_freshly_built(spark, data_dir), declared_checks()).as_table(spark)
+    return results.select("table_name", "column_name", "check_name", "failures", "passed")
+
+
+def user_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures and the status of each data test that the example configuration declares."""
+    tables = Warehouse.scratch(spark).sources(data_dir) | _freshly_built(spark, data_dir)
+    results = run_checks(tables, read_checks(EXAMPLE_TESTS)).as_table(spark)
+    return results.select("test_name", "severity", "failures", "status")
 
 
 def declared_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data quality queries in plain DuckDB SQL. Tests compare the Spark jobs with it."""
 
-from larder.models.sql import FOOD_MENTIONS, WITH_MODELS
+from larder.models.sql import FOOD_MENTIONS, STAGE_VIDEOS, WITH_MODELS
 from larder.plans import sql as stored
 from larder.quality.checks import Check
 from larder.quality.suite import declared_checks
@@ -43,6 +43,29 @@ FROM ({_of_every_check("count(*) AS bad_values, sum(row_count) AS bad_rows")})
 
 DECLARED_TEST_FAILURES = f"{_WITH_STORED_MODELS} {_of_every_check('offending_value, row_count')}"
 
+USER_DECLARED_TESTS = f"""{_WITH_STORED_MODELS},
+stage_videos AS ({STAGE_VIDEOS}),
+counted(test_name, severity, failures) AS (
+    SELECT 'entry_known', 'error', count(usda_fdc_id)
+    FROM dim_foods ANTI JOIN raw_foods ON usda_fdc_id = fdc_id
+    UNION ALL SELECT 'day_known', 'warn', count(published_date)
+    FROM food_mentions ANTI JOIN dim_date ON published_date = full_date
+    UNION ALL SELECT 'name_known', 'warn', count(food_name)
+    FROM food_revisions ANTI JOIN raw_foods USING (food_name)
+    UNION ALL SELECT 'video_logged', 'error', count(video_id)
+    FROM raw_videos ANTI JOIN processed_videos USING (video_id)
+    UNION ALL SELECT 'ledger_once', 'warn', count(*)
+    FROM (SELECT video_id FROM processed_videos GROUP BY 1 HAVING count(video_id) > 1)
+    UNION ALL SELECT 'ledger_status', 'warn', count(*)
+    FROM processed_videos WHERE processing_status <> 'SUCCESS'
+    UNION ALL SELECT 'has_channel', 'error', count(*)
+    FROM stage_videos WHERE channel_title_clean IS NULL
+    UNION ALL SELECT 'year_agrees', 'warn', count(*) FROM stage_videos WHERE year <> year_int
+    UNION ALL SELECT 'span_valid', 'warn', count(*) FROM food_mart WHERE days_active < 0
+)
+SELECT *, if(failures = 0, 'pass', severity) AS status FROM counted
+"""
+
 RAW_VIDEO_QUARANTINE = """
 SELECT video_id, loaded_at, concat_ws(',',
     if(title IS NULL, 'missing_title', NULL),

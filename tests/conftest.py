@@ -28,6 +28,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
+        # Tests that read the metrics of their stages run beside thousands of others.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -12,6 +12,7 @@ from larder.catalog import named_queries
 from larder.cli import DATA_TESTS_FAILED, main
 from larder.insights import sql
 from larder.plans.reports import REPORTS
+from larder.vocabulary import SEARCH_PHRASES
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import food, frame, response, result, revision, video, write_inputs
 
@@ -56,6 +57,32 @@ def test_failing_data_tests_have_an_exit_status_of_their_own(built, capsys):
     assert "unique(raw_videos.video_id): 6" in capsys.readouterr().out
 
 
+def test_own_tests_fail_a_run_only_at_the_severity_error(larder, tmp_path):
+    def declared(**more: str) -> str:
+        test = {"name": "logged", "table": "raw_videos", "test": "relationships"}
+        test |= {"column": "video_id", "to": "processed_videos", **more}
+        (tmp_path / "tests.json").write_text(json.dumps([test]))
+        return str(tmp_path / "tests.json")
+
+    status, output = larder("daily-run", "--tests", declared(severity="warn"))
+    assert (status, json.loads(output)["warnings"]) == (0, ["logged"])
+    status, output = larder("check", "--tests", declared(field="processing_status"))
+    assert (status, output.strip()) == (DATA_TESTS_FAILED, "1 of 59 data tests failed; logged: 2")
+
+
+def test_sql_reads_the_views_of_an_empty_warehouse_and_follows_the_raw_table(larder):
+    statement = "SELECT count(*) FROM food_mentions JOIN stage_videos USING (video_id)"
+    assert "|1 " in larder("sql", statement)[1]
+    larder("load-nights")
+    assert "|2 " in larder("sql", statement)[1]
+
+
+def test_requests_are_stored_for_configured_and_used_phrases(larder, warehouse):
+    assert [larder("next-requests")[0] for _ in range(2)] == [0, 0]
+    phrases = rows_of(warehouse["search_requests"].read(), "search_phrase")
+    assert phrases == sorted((phrase,) for phrase in (*SEARCH_PHRASES, "race food"))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_stored_models_give_the_reports_of_raw_videos(spark, built, odd_dir, tmp_path, name):
     output = str(tmp_path / "report")

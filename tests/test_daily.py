@@ -5,11 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.models.calendar import Calendar
 from larder.plans.daily import RunReport, run_daily
 from larder.plans.drills import differences, fingerprints, stop_run_after
 from larder.plans.star_schema import MODELS, StarSchema, named_facts
+from larder.quality.checks import run_checks
+from larder.quality.suite import declared_checks
 from larder.session import in_parallel
 from larder.sources.inputs import read_input
 from larder.sources.landing import land_responses
@@ -62,6 +65,7 @@ def test_two_nights_build_on_each_other(spark, warehouse, tonight, tomorrow):
         total_mentions=5,
         top_foods=["milk", "rice", "egg"],
         failed_tests=[],
+        warnings=[],
         passed=True,
     )
     facts = set(rows_of(warehouse["fact_mentions"].read()))
@@ -113,15 +117,46 @@ def test_failed_tests_undo_nothing_and_a_longer_calendar_heals_them(spark, wareh
     assert ("new year", 20270101) in rows_of(named_facts(warehouse), "video_id", "date_key")
 
 
-def test_testing_only_arrivals_finds_new_faults_and_leaves_old_ones(spark, warehouse, tmp_path):
-    def failed_tests(run_time) -> list[str]:
-        return run_daily(spark, folder, warehouse.path, run_time, test_history=False).failed_tests
-
-    history = [video("undated", published=None), video("fine")]
-    folder = write_inputs(tmp_path / "input", raw_videos=history)
-    assert failed_tests(TONIGHT) == ["not_null(raw_videos.published_at)"]
-    warehouse["raw_videos"].append(frame(spark, "raw_videos", [video("fine", loaded="2026-11-06")]))
-    assert failed_tests(TOMORROW) == ["unique(raw_videos.video_id)"]
+def test_running_totals_equal_those_of_testing_everything(spark, warehouse, tmp_path):
+    history = [video("undated", published=None), video("early", published="2019-05-01")]
+    folder = write_inputs(tmp_path / "input", raw_videos=[*history, *[video("twice")] * 2])
+    raw, facts, foods = (warehouse[name] for name in ("raw_videos", "fact_mentions", "dim_foods"))
+
+    def assert_exact_on(night: str) -> None:
+        run_daily(spark, folder, warehouse.path, at(night))
+        star = StarSchema(warehouse, raw.read(), frame(spark, "raw_foods"), at(night))
+        in_full = run_checks(star.tables(), declared_checks()).as_table(spark)
+        stored = warehouse["test_results"].read().where(f"date(run_time) = '{night}'")
+        assert rows_of(stored, *in_full.columns) == rows_of(in_full)
+
+    assert_exact_on("2026-11-06")
+    # One fault is healed, one is repeated, and others are planted, also in the stored facts.
+    reloads = [video(name, loaded="2026-11-06") for name in ("early", "twice", "new", None)]
+    raw.append(frame(spark, "raw_videos", reloads))
+    facts.append(facts.read().withColumn("channel_key", F.lit(-1).cast("bigint")))
+    raw.compact()
+    assert_exact_on("2026-11-07")
+    raw.append(frame(spark, "raw_videos", [video(None, loaded="2026-11-07")]))
+    foods.replace(foods.read().withColumn("food_key", F.col("food_key") + 1))
+    assert_exact_on("2026-11-08")
+
+
+def test_a_night_of_one_video_shuffles_none_of_the_history(spark, warehouse, tmp_path, tomorrow):
+    def rows_shuffled_by(folder: str, run_time) -> int:
+        context, group = spark.sparkContext, f"night of {run_time}"
+        context.setJobGroup(group, "")
+        run_daily(spark, folder, warehouse.path, run_time)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    history = [video(f"v{n}", "rice,egg") for n in range(20_000)]
+    assert rows_shuffled_by(write_inputs(tmp_path / "input", raw_videos=history), TONIGHT) > 100_000
+    assert rows_shuffled_by(tomorrow, TOMORROW) < 10_000
+    assert mart_of(warehouse)[2:] == [(3, "milk", 1), (4, "pasta", 1)]
 
 
 def test_the_comparison_of_runs_notices_copies_and_moved_values(spark, warehouse):

@@ -16,6 +16,7 @@ from larder.quality.checks import (
     run_checks,
     unique,
 )
+from larder.quality.configured import parse_check
 from larder.quality.sources import quarantine
 from larder.quality.suite import declared_checks
 from larder.sources.inputs import read_input
@@ -80,6 +81,25 @@ def test_offending_values_are_listed_with_their_rows(tables):
     ]
 
 
+def test_a_parent_field_may_be_named_otherwise_and_warnings_fail_nothing(tables):
+    common = {"table": "meals", "severity": "warn"}
+    declared = [
+        {"name": "known", "test": "relationships", "column": "low", "to": "meals", "field": "id"},
+        {"name": "ordered", "test": "expression_is_true", "expression": "low < id OR kind = 'x'"},
+    ]
+    results = run_checks(tables, [parse_check(test | common) for test in declared])
+    assert list(results.failures.values()) == [7, 2]
+    assert results.passed and list(map(str, results.warned)) == ["known", "ordered"]
+
+
+@pytest.mark.parametrize(
+    "fault", [{"name": ""}, {"severity": "fatal"}, {"test": "sorted"}, {"colum": "id"}]
+)
+def test_a_faulty_declaration_is_refused(fault):
+    with pytest.raises(ValueError):
+        parse_check({"name": "once", "table": "meals", "test": "unique", "column": "id"} | fault)
+
+
 def test_the_declared_suite_covers_every_source_and_model():
     checks = declared_checks()
     assert len(set(map(str, checks))) == 58
