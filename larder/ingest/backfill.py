@@ -21,6 +21,7 @@ from larder.ingest.responses import ARRIVAL_ORDER, food_results, parse_responses
 from larder.operators.literals import literal_rows
 from larder.operators.merge import unseen_in_history
 from larder.operators.ranking import first_per_key
+from larder.operators.skew import lookup
 from larder.scratch import materialize
 from larder.session import in_parallel
 from larder.sources.warehouse import Warehouse
@@ -48,7 +49,8 @@ def load_nights(
     # Of one night's results with the same video and time, only the first can ever be inserted.
     offer = ["video_id", "run_date", "published_at"]
     timing = first_per_key(found.select(*offer, *ARRIVAL_ORDER), offer, ARRIVAL_ORDER)
-    insertable = materialize(unseen_in_history(timing, handled, "video_id"), "insertable")
+    unhandled = unseen_in_history(found.select("video_id").distinct(), handled, "video_id")
+    insertable = materialize(lookup(timing, unhandled, "video_id", "left_semi"), "insertable")
     marks = _marks_table(spark, _settle_marks(insertable, nights, newest))
 
     extracted = _at_or_after_mark(found, marks)

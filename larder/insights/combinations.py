@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import frequent_sets, pair_counts
+from larder.operators.skew import join_skewed
 from larder.scratch import materialize
 from larder.session import in_parallel
 
@@ -22,15 +23,12 @@ def pairs_with_lift(video_foods: DataFrame) -> DataFrame:
         items.select("basket").distinct().count,
     )
     by_chance = F.col("videos_a").cast("double") * F.col("videos_b")
-    return (
-        pairs.join(singles.toDF("item_a", "videos_a"), "item_a")
-        .join(singles.toDF("item_b", "videos_b"), "item_b")
-        .select(
-            F.col("item_a").alias("food_a"),
-            F.col("item_b").alias("food_b"),
-            F.col("baskets").alias("video_count"),
-            (F.col("baskets") * float(videos) / by_chance).alias("lift"),
-        )
+    with_first = join_skewed(pairs, singles.toDF("item_a", "videos_a"), "item_a")
+    return join_skewed(with_first, singles.toDF("item_b", "videos_b"), "item_b").select(
+        F.col("item_a").alias("food_a"),
+        F.col("item_b").alias("food_b"),
+        F.col("baskets").alias("video_count"),
+        (F.col("baskets") * float(videos) / by_chance).alias("lift"),
     )
 
 

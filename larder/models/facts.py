@@ -88,11 +88,10 @@ def keyed_facts(
 
 def with_names(facts: DataFrame, dim_foods: DataFrame, dim_channels: DataFrame) -> DataFrame:
     """Keyed facts with their food, channel and published date spelt out."""
-    return (
-        facts.join(dim_foods.select("food_key", "food_name"), "food_key")
-        .join(dim_channels.select("channel_key", "channel_title_normalized"), "channel_key")
-        .withColumn("published_date", F.col("published_at").cast("date"))
-    )
+    foods = dim_foods.select("food_key", "food_name")
+    channels = dim_channels.select("channel_key", "channel_title_normalized")
+    named = join_skewed(join_skewed(facts, foods, "food_key"), channels, "channel_key")
+    return named.withColumn("published_date", F.col("published_at").cast("date"))
 
 
 def published_between(facts: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ import multiprocessing
 from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from datetime import timedelta
+from itertools import starmap
 from pathlib import Path
 
 import pytest
@@ -42,8 +43,20 @@ QUERIES = (
     "channel_top_foods",
     "publishing_rollup",
     "food_pairs",
+    "nutrition_as_of_mentions",
+    "synonym_restatement",
 )
 
+# Exact copies collapse before any shuffle, so these also run on a hot video whose loads all differ.
+ON_DIFFERING_LOADS = (
+    "daily_load_history",
+    "fact_mentions",
+    "fact_mentions_incremental",
+    "stream_star_schema",
+    "channel_rename_groups",
+)
+CASES = [*(f"{name}/copies" for name in QUERIES), *(f"{name}/loads" for name in ON_DIFFERING_LOADS)]
+
 SCALED_DOWN = {
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
@@ -95,24 +108,51 @@ def hot_tables() -> dict[str, list]:
     }
 
 
-def run_logged(data_dir: str, log_dir: Path, shared_dir: Path) -> None:
+def differing_loads() -> dict[str, list]:
+    """`hot_tables`, but the hot video has another food, time and channel whenever it comes."""
+
+    def reloaded(n: int, row: dict) -> dict:
+        if row["video_id"] != "hot":
+            return row
+        moment = at("2024-12-20") + timedelta(minutes=n)
+        published = moment if n % 4 == 0 else at("2024-01-15")
+        return video("hot", f"own food {n}", str(published), str(moment), f"Renamed {n}")
+
+    def found(n: int) -> dict:
+        published = f"{at('2026-11-03') + timedelta(seconds=n):%Y-%m-%dT%H:%M:%SZ}"
+        return result("new hot" if n % 3 == 0 else f"new {n}", published=published)
+
+    tables = hot_tables()
+    return tables | {
+        "raw_videos": list(starmap(reloaded, enumerate(tables["raw_videos"]))),
+        "search_responses": [
+            response(n, list(map(found, range(n, n + 6)))) for n in range(0, ROWS, 6)
+        ],
+    }
+
+
+def run_logged(data_dir: Path, log_dir: Path, shared_dir: Path) -> None:
     folders = {"spark.eventLog.dir": str(log_dir), "spark.checkpoint.dir": str(shared_dir)}
     spark = build_session("local[8]", SCALED_DOWN | folders)
     spark.sparkContext.setLogLevel("OFF")
 
-    def run(name: str) -> None:
-        spark.sparkContext.setLocalProperty("query", name)
-        named_queries()[name](spark, data_dir).write.format("noop").mode("append").save()
+    def run(case: str) -> None:
+        spark.sparkContext.setLocalProperty("query", case)
+        name, tables = case.split("/")
+        rows = named_queries()[name](spark, str(data_dir / tables))
+        rows.write.format("noop").mode("append").save()
 
     with ThreadPoolExecutor(6) as pool:
-        list(pool.map(run, QUERIES))
+        list(pool.map(run, reversed(CASES)))
     spark.stop()
 
 
 @pytest.fixture(scope="module")
 def excess_rows(tmp_path_factory) -> Counter:
     """Per query, the most shuffled rows that any task read beyond an even share of its stage."""
-    data_dir = write_inputs(tmp_path_factory.mktemp("hot"), **hot_tables())
+    data_dir = tmp_path_factory.mktemp("hot")
+    write_inputs(data_dir / "copies", **hot_tables())
+    write_inputs(data_dir / "loads", **differing_loads())
     log_dir, shared_dir = tmp_path_factory.mktemp("events"), tmp_path_factory.mktemp("shared")
     with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
         process.submit(run_logged, data_dir, log_dir, shared_dir).result()
@@ -133,7 +173,7 @@ def excess_rows(tmp_path_factory) -> Counter:
     return excess
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_task_is_handed_half_of_a_hot_key(excess_rows, name):
-    batches = REPLAY_BATCHES if name.startswith("stream") else 1
-    assert 0 < excess_rows[name] < HOT_ROWS / batches / 2
+@pytest.mark.parametrize("case", CASES)
+def test_no_task_is_handed_half_of_a_hot_key(excess_rows, case):
+    batches = REPLAY_BATCHES if case.startswith("stream") else 1
+    assert 0 < excess_rows[case] < HOT_ROWS / batches / 2
