@@ -36,6 +36,9 @@ PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its stem, so that an insult is known in forms that the labels never showed.
 STEM_LETTERS = 5
 
+# The bytes of text, or the features, that the fit works on at once. It shares a small machine.
+_TRAINING_SLICE = 2**18
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -71,9 +74,7 @@ class ToxicityModel:
 
     @cached_property
     def _is_weighted(self) -> np.ndarray:
-        is_weighted = np.zeros(2**FEATURE_BITS, bool)
-        is_weighted[self.features] = True
-        return is_weighted
+        return _membership(self.features)
 
 
 def train_toxicity_model(
@@ -129,16 +130,15 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 def fit(texts: pa.Array, toxic: np.ndarray, settings: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit a model to texts in memory, one text at a time, in a fixed random order."""
     examples = []
-    for run in text_slices(texts):
+    for run in text_slices(texts, _TRAINING_SLICE):
         rows, features = _features(run)
         ends = np.searchsorted(rows, np.arange(len(run)), "right")
         examples += np.split(features.astype(np.int32), ends)[:-1]
     features, scales = _feature_scales(examples, toxic)
 
     # Coordinate 0 is the bias, which every example has and which is not pulled to zero.
-    coordinate = np.zeros(2**FEATURE_BITS, np.int32)
-    coordinate[features] = np.arange(1, len(features) + 1)
-    examples = [own[own > 0] for own in map(coordinate.take, examples)]
+    is_used = _membership(features)
+    examples = [np.searchsorted(features, example[is_used[example]]) + 1 for example in examples]
     scales, l1 = np.append(1.0, scales), np.append(0.0, np.full(len(features), settings.l1))
     pull, squares = np.zeros(len(scales)), np.zeros(len(scales))
 
@@ -170,12 +170,21 @@ def _feature_scales(examples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.n
     counts = np.zeros((2, 2**FEATURE_BITS), np.min_scalar_type(len(examples)))
     for example, label in zip(examples, toxic):
         counts[label, example] += 1
-    features = np.flatnonzero(counts[0] + counts[1] > 1)
-    sizes = np.bincount(toxic, minlength=2)[:, None] + 1
-    smoothed = counts[:, features] + sizes / sizes.sum()
-    rates = np.log(smoothed / sizes)
-    scales = np.abs(rates[1] - rates[0]) - np.sqrt((1 / smoothed).sum(axis=0))
-    return features[scales > 0], scales[scales > 0]
+    sizes, leaning, scales = np.bincount(toxic, minlength=2)[:, None] + 1, [], []
+    for first in range(0, 2**FEATURE_BITS, _TRAINING_SLICE):
+        features = first + np.flatnonzero(counts[:, first : first + _TRAINING_SLICE].sum(0) > 1)
+        smoothed = counts[:, features] + sizes / sizes.sum()
+        rates = np.log(smoothed / sizes)
+        scale = np.abs(rates[1] - rates[0]) - np.sqrt((1 / smoothed).sum(axis=0))
+        leaning.append(features[scale > 0].astype(np.int32))
+        scales.append(scale[scale > 0])
+    return np.concatenate(leaning), np.concatenate(scales)
+
+
+def _membership(features: np.ndarray) -> np.ndarray:
+    is_member = np.zeros(2**FEATURE_BITS, bool)
+    is_member[features] = True
+    return is_member
 
 
 def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
