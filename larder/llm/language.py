@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import bounds_of, buckets, bytes_of, owners, spans, text_slices
 from larder.llm.corpus import readable_text
-from larder.llm.sampling import labelled_sample
+from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.words import Words, split_words
 from larder.llm.workers import share
 
@@ -169,8 +169,8 @@ def _descend(
     subwords, bounds = _subwords(passages.spellings)
     sizes = np.diff(bounds)
 
-    passes = -(-settings.steps // len(classes))
-    order = np.concatenate([random.permutation(len(classes)) for _ in range(passes)])
+    per_passage = np.add.reduceat(sizes[passages.places], passages.bounds[:-1])
+    order = training_order(per_passage, settings.steps)
     for step, passage in enumerate(order):
         places = passages.places[passages.bounds[passage] : passages.bounds[passage + 1]]
         rows, counts = np.unique(subwords[spans(bounds[places], sizes[places])], return_counts=True)

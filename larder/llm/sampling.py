@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,9 @@ from larder.llm.corpus import readable_text
 from larder.operators.skew import lookup
 from larder.scratch import materialize
 
+# Examples that have more features than this on average count as several steps of a fit each.
+FEATURES_PER_STEP = 2000
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
@@ -45,6 +51,17 @@ def labelled_sample(
     return in_turn.select(["text", "label"])
 
 
+def training_order(sizes: np.ndarray, steps: int) -> np.ndarray:
+    """The examples in shuffled passes: enough for `steps` steps, and at least one pass.
+
+    `sizes` holds each example's number of features. A huge example counts as many steps, so that
+    a few very long texts do not take longer to learn from than many ordinary ones.
+    """
+    steps_per_pass = max(len(sizes), np.sum(sizes) / FEATURES_PER_STEP, 1)
+    random, passes = np.random.default_rng(0), max(math.ceil(steps / steps_per_pass), 1)
+    return np.concatenate([random.permutation(len(sizes)) for _ in range(passes)])
+
+
 def _draw_ids(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` labelled ids. An id's `turn` is about its random rank within its label."""
     usable = labels.select("doc_id", "label").dropna()

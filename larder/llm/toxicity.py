@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.arrays import buckets, owners, scramble, text_slices
 from larder.llm.corpus import readable_text
-from larder.llm.sampling import labelled_sample
+from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.words import split_words, word_hashes
 from larder.llm.workers import share
 
@@ -147,15 +147,14 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: Ftrl = Ftrl()) -> Toxicity
         excess = np.maximum(np.abs(pull[active]) - l1[active], 0)
         return -np.sign(pull[active]) * excess / stiffness
 
-    random = np.random.default_rng(0)
-    for _ in range(-(-settings.steps // len(examples)) if examples else 0):
-        for number in random.permutation(len(examples)):
-            shown = examples[number][random.random(len(examples[number])) >= settings.dropout]
-            active = np.append(0, shown)
-            weights, values, before = weights_at(active), scales[active], squares[active]
-            gradient = (_sigmoid(weights @ values) - toxic[number]) * values
-            squares[active] = after = before + gradient**2
-            pull[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
+    random = np.random.default_rng(1)
+    for number in training_order(np.array(list(map(len, examples))), settings.steps):
+        shown = examples[number][random.random(len(examples[number])) >= settings.dropout]
+        active = np.append(0, shown)
+        weights, values, before = weights_at(active), scales[active], squares[active]
+        gradient = (_sigmoid(weights @ values) - toxic[number]) * values
+        squares[active] = after = before + gradient**2
+        pull[active] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
 
     bias, weights = np.split(weights_at(slice(None)) * scales, [1])
     return ToxicityModel(features[weights != 0], weights[weights != 0], float(bias[0]))

@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from larder.llm import queries
-from larder.llm.sampling import labelled_sample
+from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.toxicity import (
     THRESHOLD,
     Ftrl,
@@ -127,3 +128,8 @@ def test_the_sample_is_bounded_balanced_whole_and_repeatable(spark):
     smaller = labelled_sample(table.repartition(7), labels, max_rows=100, max_bytes=5000)
     assert 4000 < len("".join(smaller["text"].to_pylist())) <= 5000
     assert smaller["text"].to_pylist() == texts[: len(smaller)]
+
+
+def test_huge_examples_are_passed_over_less_often_but_at_least_once():
+    assert Counter(training_order(np.array([50, 70]), steps=100).tolist()) == {0: 50, 1: 50}
+    assert sorted(training_order(np.array([50, 10**7]), steps=100)) == [0, 1]
