@@ -48,14 +48,17 @@ def shard_of(key: str, shards: int) -> Column:
     return jump_hash(F.xxhash64(key), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Every row with its `shard` and its `slot` there, which counts from 0 in the order of `key`.
-
-    No other column is read. Null keys come first, and rows of one key get neighbouring slots. A
-    shard is numbered in many ranges at once, never in one task. No rows give no rows.
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", order: str = "doc_id"
+) -> DataFrame:
+    """Every row with the `shard` of its `key`, and its `slot` there, counted from 0 by `order`.
+
+    A shard is numbered in many ranges at once, so a key that most rows share needs no large task.
+    Texts play no part. A null key has a shard like any other, a null in `order` comes first, and
+    repeated rows get neighbouring slots. No rows give no rows.
     """
-    placed = rows.select(whole_row(), F.col(key).alias("key"), shard_of(key, shards).alias("shard"))
-    ranked = with_ranks(placed, ["key"], {"rank": ["shard"]})
+    places = F.col(order).alias("order"), shard_of(key, shards).alias("shard")
+    ranked = with_ranks(rows.select(whole_row(), *places), ["order"], {"rank": ["shard"]})
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("rank") - 1)
     return ranked.select(row.alias("row")).select("row.*")
 
@@ -66,12 +69,14 @@ def rows_to_move(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_
     return rows.withColumns(places).where(F.col("shard") != F.col("new_shard"))
 
 
-def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
+def write_shards(
+    rows: DataFrame, path: str, shards: int, key: str = "doc_id", order: str = "doc_id"
+) -> None:
     """Write Parquet folders `shard=N` under the new folder `path`.
 
     A large shard is written by many tasks. Its files, in the order of their names, hold its rows
     in the order of their slots.
     """
     placed = rows.withColumn("shard", shard_of(key, shards))
-    ordered = placed.repartitionByRange("shard", key).sortWithinPartitions("shard", key)
+    ordered = placed.repartitionByRange("shard", order).sortWithinPartitions("shard", order)
     ordered.write.partitionBy("shard").parquet(path)

@@ -67,6 +67,15 @@ def test_odd_documents_all_get_a_slot(spark, many_partitions):
         assign_shards(table, 0)
 
 
+def test_rows_of_one_key_share_a_shard_and_follow_their_ids(spark, many_partitions):
+    table = documents(spark, [(n, "hot" if n % 3 else None) for n in range(90)])
+    rows = assign_shards(table, 1000, key="text").collect()
+    assert len({row.shard for row in rows}) == 2
+    assert sorted((row.slot, row.doc_id) for row in rows if row.text is None) == [
+        (slot, 3 * slot) for slot in range(30)
+    ]
+
+
 def test_files_hold_each_shard_in_the_order_of_its_slots(spark, many_partitions, tmp_path):
     table = documents(spark, [(n, str(n)) for n in range(300)])
     write_shards(table, str(tmp_path / "shards"), 2)
