@@ -7,18 +7,18 @@ that read them. Only the other digests are shuffled. Everything stays in the JVM
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import whole_row, whole_text
-from larder.operators.ranking import first_per_key
+from larder.operators.ranking import first_per_key, top
 from larder.operators.skew import join_skewed
 from larder.scratch import materialize
 
-# The size of a summary. It misses no digest that has over 7 / COUNTERS of the rows.
+# The size of a summary. It misses no digest that has over 9 / COUNTERS of the rows.
 COUNTERS = 2048
 
-# The summaries of all tasks are merged into this many, so that no one task merges them all.
+# The summaries of all tasks are first merged into this many, so that no one task merges them all.
 LANES = 16
 
 
@@ -57,21 +57,32 @@ def drop_exact_copies(
 
 
 def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The frequent digests with their exact `keep_id` and `group_size`.
+    """At most `counters` frequent digests, with their exact `keep_id` and `group_size`.
 
-    There are at most LANES times `counters` of them. `approx_top_k` is Spark's mergeable
-    Misra-Gries summary: when its counters are full, it lowers them all and drops those that reach
-    zero. A digest that is frequent overall is frequent in some lane, so the lanes miss none. The
-    summary depends on the order of rows, but it only picks a digest's route, never its result.
+    The summary depends on the order of rows, but it only picks a digest's route, not its result.
     """
-    summary = F.expr(f"approx_top_k(hex(digest), {counters:d}, {counters:d})")
-    lanes = digests.groupBy((F.spark_partition_id() % LANES).alias("lane"))
-    counted = lanes.agg(summary.alias("counters")).select(F.inline("counters"))
-    candidates = counted.where("count > 1").select(F.unhex("item").alias("digest"))
+    candidates = misra_gries(digests, counters).select("digest")
     verified = _groups(digests.join(F.broadcast(candidates), "digest", "left_semi"))
     return materialize(verified, "heavy-hitters")
 
 
+def misra_gries(digests: DataFrame, counters: int) -> DataFrame:
+    """A Misra-Gries summary of the repeated digests: at most `counters` rows of `digest`, `count`.
+
+    Each task streams its rows through `approx_top_k`, Spark's own such summary, which lowers all
+    its counters whenever they are full and drops those that reach zero. Summaries merge as in
+    Agarwal et al. (2012): counters are added up, and all are lowered by the first that is too many.
+    """
+    summary = F.expr(f"approx_top_k(hex(digest), {counters:d}, {counters:d})").alias("summary")
+    lanes = digests.groupBy((F.spark_partition_id() % LANES).alias("lane")).agg(summary)
+    added = lanes.select(F.inline("summary")).groupBy("item").agg(F.sum("count").alias("count"))
+
+    largest = top(added, [F.desc("count"), "item"], counters + 1, "rank")
+    too_many = F.max(F.when(F.col("rank") > counters, F.col("count"))).over(Window.partitionBy())
+    lowered = (F.col("count") - F.coalesce(too_many, F.lit(1))).alias("count")
+    return largest.select(F.unhex("item").alias("digest"), lowered).where("count > 0")
+
+
 def _digests(documents: DataFrame, compared: Column | None) -> DataFrame:
     return documents.select("doc_id", _digest(compared))
 

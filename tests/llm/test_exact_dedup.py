@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import queries, sql
-from larder.llm.exact_dedup import drop_exact_copies, heavy_hitters, mark_exact_copies
+from larder.llm.exact_dedup import drop_exact_copies, heavy_hitters, mark_exact_copies, misra_gries
 from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, plan_of, with_clashing_columns, write_corpus
 
@@ -42,6 +42,14 @@ def test_a_small_summary_finds_the_heavy_text_and_its_count_is_exact(spark):
     assert rows_of(heavy_hitters(digests, counters=32)) == [(sha256(b"hot").digest(), 3099, 1000)]
 
 
+def test_the_summary_is_bounded_and_misses_no_frequent_digest(spark):
+    """Each task has its own commonest values, too many for one summary when they are merged."""
+    value = "if(id % 3 = 0, -1, (id div 500) * 10 + id % 5)"
+    digests = spark.range(0, 8000, 1, 16).selectExpr(f"binary(string({value})) AS digest")
+    summary = dict(rows_of(misra_gries(digests, counters=32)))
+    assert len(summary) <= 32 and 2667 - 8000 / 33 <= summary[b"-1"] <= 2667
+
+
 def test_copies_of_a_heavy_text_go_before_the_shuffle(spark, sample_dir):
     plan = plan_of(drop_exact_copies(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert plan.count("Exchange hashpartitioning") == 1
