@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 Each stage takes the session, what the stage before it kept, and the folder of the corpus. All but
-the last return rows of `documents` unchanged.
+the last return rows of `documents` unchanged. Odd rows fare as the operators define.
+
+    spark-submit corpus_pipeline.py CORPUS_DIR NEW_OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import settings
@@ -17,6 +21,7 @@ from larder.llm.simhash import drop_near_copies
 from larder.llm.tokens import vocabulary_path
 from larder.llm.toxicity import drop_toxic, train_toxicity_model
 from larder.scratch import materialize
+from larder.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
