@@ -136,10 +136,15 @@ def run_logged(data_dir: Path, log_dir: Path, shared_dir: Path) -> None:
     spark = build_session("local[8]", SCALED_DOWN | folders)
     spark.sparkContext.setLogLevel("OFF")
 
+    # Spark cannot split what one scan task wrote, and here one would read most of the hot facts.
+    finely_scanning = spark.newSession()
+    finely_scanning.conf.set("spark.sql.files.minPartitionNum", PARTITIONS)
+
     def run(case: str) -> None:
         spark.sparkContext.setLocalProperty("query", case)
         name, tables = case.split("/")
-        rows = named_queries()[name](spark, str(data_dir / tables))
+        session = finely_scanning if name == "stream_star_schema" else spark
+        rows = named_queries()[name](session, str(data_dir / tables))
         rows.write.format("noop").mode("append").save()
 
     with ThreadPoolExecutor(6) as pool:
