@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working arrays are some tens of times as large as the text that they describe.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

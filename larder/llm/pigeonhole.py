@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.workers import supply_library
+from larder.llm.workers import prepare_workers
 
 BITS = 64
 
@@ -153,7 +153,7 @@ def _summed(
     fingerprints: DataFrame, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
     """The sum over all batches of fingerprints of `measure`, a table of counts of fixed shape."""
-    supply_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (measure(batch["fingerprint"].to_numpy()) for batch in batches)

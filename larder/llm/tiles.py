@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from larder.llm.workers import supply_library
+from larder.llm.workers import prepare_workers
 from larder.operators.skew import join_skewed
 from larder.scratch import materialize
 
@@ -30,7 +30,7 @@ def search_in_tiles(
     A cell is one tile unless a side is too large for one. That side is dealt into parts by hash,
     and the other is repeated for each part. So a hot cell is the work of many tasks.
     """
-    supply_library(entries.rows.sparkSession)
+    prepare_workers(entries.rows.sparkSession)
 
     def parts(side: Side, name: str) -> DataFrame:
         return side.rows.groupBy("cell").agg(F.ceil(F.count("*") / side.tile_rows).alias(name))

@@ -22,7 +22,7 @@ from larder.llm.corpus import ids_and_texts
 from larder.llm.offsets import with_offsets
 from larder.llm.tokens import DocumentEncoder
 from larder.llm.wordwise import ENCODING_BYTES
-from larder.llm.workers import share, supply_library
+from larder.llm.workers import prepare_workers, share
 from larder.scratch import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
@@ -78,7 +78,7 @@ def token_manifest(stored: DataFrame) -> DataFrame:
     `start` counts the ids of all documents before it. The checksum is that of the ids as
     little-endian unsigned 32-bit integers; it also orders rows that share a `doc_id`.
     """
-    supply_library(stored.sparkSession)
+    prepare_workers(stored.sparkSession)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -129,6 +129,8 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def fit(texts: pa.Array, toxic: np.ndarray, settings: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit a model to texts in memory, one text at a time, in a fixed random order."""
+    if not len(texts):
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0), bias=0.0)
     examples = []
     for run in text_slices(texts, _TRAINING_SLICE):
         rows, features = _features(run)
@@ -166,16 +168,19 @@ def _feature_scales(examples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.n
     The value is the size of the feature's log-count ratio (Wang and Manning, 2012), less its
     standard error. The thousands of ordinary words of a long text then add no noise to its score.
     """
-    counts = np.zeros((2, 2**FEATURE_BITS), np.min_scalar_type(len(examples)))
-    for example, label in zip(examples, toxic):
-        counts[label, example] += 1
     sizes, leaning, scales = np.bincount(toxic, minlength=2)[:, None] + 1, [], []
-    for first in range(0, 2**FEATURE_BITS, _TRAINING_SLICE):
-        features = first + np.flatnonzero(counts[:, first : first + _TRAINING_SLICE].sum(0) > 1)
+    edges = np.arange(0, 2**FEATURE_BITS + 1, _TRAINING_SLICE, dtype=np.int32)
+    cuts = [np.searchsorted(example, edges) for example in examples]
+    for block, first in enumerate(edges[:-1]):
+        parts = [example[cut[block] : cut[block + 1]] for example, cut in zip(examples, cuts)]
+        labels = np.repeat(toxic, list(map(len, parts)))
+        cells = labels * _TRAINING_SLICE + np.concatenate(parts) - first
+        counts = np.bincount(cells, minlength=2 * _TRAINING_SLICE).reshape(2, -1)
+        features = np.flatnonzero(counts.sum(axis=0) > 1)
         smoothed = counts[:, features] + sizes / sizes.sum()
         rates = np.log(smoothed / sizes)
         scale = np.abs(rates[1] - rates[0]) - np.sqrt((1 / smoothed).sum(axis=0))
-        leaning.append(features[scale > 0].astype(np.int32))
+        leaning.append(first + features[scale > 0].astype(np.int32))
         scales.append(scale[scale > 0])
     return np.concatenate(leaning), np.concatenate(scales)
 

@@ -13,16 +13,16 @@ from larder.llm.arrays import bytes_of, from_bytes, text_slices
 IDS = pa.list_(pa.int32())
 
 # How much an encoder may remember. Beyond it, only the words of the latest slice are kept.
-MEMORY_BYTES = 128 * 1024 * 1024
+MEMORY_BYTES = 80 * 1024 * 1024
 
-# The text to encode at once. The remembered words are scanned once for each such slice.
-ENCODING_BYTES = 16 * 1024 * 1024
+# The text to encode at once, a little over one batch. Each slice scans the remembered words.
+ENCODING_BYTES = 9 * 1024 * 1024
 
 # New words become Python objects, many times their size, so they are handled in small runs.
 _NEW_WORD_BYTES = 32 * 1024
 
-# Each slice adds a chunk of words. Joining them copies all, so that waits until there are many.
-_MOST_CHUNKS = 64
+# New words are added to the last chunk until it is this large, so that little is ever copied.
+_CHUNK_BYTES = 1024 * 1024
 
 
 class WordwiseEncoder(ABC):
@@ -69,10 +69,15 @@ class WordwiseEncoder(ABC):
         order[np.concatenate([known, np.flatnonzero(is_new)])] = np.arange(len(words))
         ids = pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
 
-        self._words.append(new_words)
-        self._ids.append(new_ids)
         if sum(chunk.nbytes for chunk in self._words + self._ids) > MEMORY_BYTES:
             self._words, self._ids = [words], [ids]
-        elif len(self._words) > _MOST_CHUNKS:
-            self._words, self._ids = [pa.concat_arrays(self._words)], [pa.concat_arrays(self._ids)]
+        else:
+            self._remember(new_words, new_ids)
         return ids
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        if self._words and self._words[-1].nbytes < _CHUNK_BYTES:
+            words = pa.concat_arrays([self._words.pop(), words])
+            ids = pa.concat_arrays([self._ids.pop(), ids])
+        self._words.append(words)
+        self._ids.append(ids)

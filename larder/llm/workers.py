@@ -14,13 +14,24 @@ import larder
 from larder.scratch import scratch_path
 from larder.sources.folders import Folder
 
+# A batch is held several times over, in the JVM and in Python. Spark's own limit is 64 MB.
+BATCH_BYTES = 8 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks, also on machines where it is not installed."""
-    if spark.sparkContext in _supplied:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Give tasks this library, and small batches unless the session has chosen their size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _supply_library(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _supply_library(spark: SparkSession) -> None:
+    """Make the library importable also on machines where it is not installed."""
     package, archive = Path(larder.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
         for module in sorted(package.rglob("*.py")):
@@ -28,10 +39,9 @@ def supply_library(spark: SparkSession) -> None:
     folder, name = f"{scratch_path(spark, 'library')}.zip".rsplit("/", 1)
     Folder(spark, folder).publish(name, archive.getvalue())
     spark.sparkContext.addPyFile(f"{Folder(spark, folder).uri()}/{name}")
-    _supplied.add(spark.sparkContext)
 
 
 def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model, whose size must not depend on the corpus, with the code that it needs."""
-    supply_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
