@@ -12,7 +12,8 @@ from larder.functions.foods import CLASS_FLAGS, NUTRIENTS
 from larder.models.calendar import Calendar
 from larder.models.facts import facts_of
 from larder.models.staging import food_mentions, stage
-from larder.plans.star_schema import MODELS, Mode, StarSchema, named_facts, register_views
+from larder.plans.star_schema import MODELS, Mode, StarSchema, named_facts
+from larder.plans.views import register_views
 from larder.sources.inputs import read_input
 from larder.vocabulary import Vocabulary
 from tests.compare import rows_of
