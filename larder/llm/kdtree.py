@@ -11,6 +11,9 @@ from larder.llm.arrays import bounds_of, spans
 
 LEAF_POINTS = 64
 
+# Neighbours are handed out in runs that double up to this length.
+LONGEST_RUN = 1024
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -89,17 +92,18 @@ class IndexedPoints:
             opened += len(opening)
             new = spans(self._starts[opening], self._sizes[opening])
             waiting = np.concatenate([waiting, new])
-            distances = np.concatenate([distances, squared_distances(self._points[new], point)])
+            distances = np.concatenate([distances, squared_distances(self._points, new, point)])
 
             is_due = distances <= gaps[opened]
             due = np.flatnonzero(is_due)[np.argsort(distances[is_due])]
             while len(due):
                 yield self._rows[waiting[due[:run]]], distances[due[:run]]
-                due, run = due[run:], 2 * run
+                due, run = due[run:], min(2 * run, LONGEST_RUN)
             waiting, distances = waiting[~is_due], distances[~is_due]
 
 
-def squared_distances(points: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """The squared Euclidean distance of each row of `points` from `point`."""
-    differences = points - point
+def squared_distances(points: np.ndarray, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The squared Euclidean distances of the given rows of `points` from `point`."""
+    differences = points.take(rows, axis=0)
+    differences -= point
     return np.einsum("ij,ij->i", differences, differences)

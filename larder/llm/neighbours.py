@@ -190,7 +190,7 @@ def _search_tile(
         for rows, projected in tree.nearest_first(point, reach):
             rows = rows[(projected <= reach) & (ids[rows] != query_id)]
             best = np.concatenate([best, ids[rows]])
-            scores = np.concatenate([scores, np.sqrt(squared_distances(vectors[rows], query))])
+            scores = np.concatenate([scores, np.sqrt(squared_distances(vectors, rows, query))])
             contenders = np.flatnonzero(scores <= radius)
             top = contenders[np.lexsort((best[contenders], scores[contenders]))[:k]]
             best, scores = best[top], scores[top]

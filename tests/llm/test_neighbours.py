@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from larder.llm import queries
+from larder.llm import neighbours, queries
 from larder.llm.kdtree import IndexedPoints, KdTree
 from larder.llm.neighbours import build_index, chi_square_quantile, search_index
 from tests.compare import assert_same_rows, rows_of
@@ -64,6 +66,19 @@ def test_the_tree_prunes_far_leaves():
     assert 1 <= len(leaves) <= 9
 
 
+def test_the_stopping_test_spares_most_vectors_of_clustered_data(monkeypatch):
+    chance = np.random.default_rng(4)
+    points = chance.standard_normal((100, 32)).repeat(50, axis=0) * 5 + chance.random((5000, 32))
+    entries = pa.table({"vec_id": np.arange(5000), "embedding": points.tolist()})
+    probe = pa.table({"query_id": [0], "embedding": points[:1].tolist(), "radius": [math.inf]})
+    monkeypatch.setattr(neighbours, "squared_distances", Mock(wraps=neighbours.squared_distances))
+
+    projection, quantile = chance.standard_normal((32, 12)), chi_square_quantile(0.97, 12)
+    found = neighbours._search_tile(entries, probe, projection, 5, quantile)
+    assert len(found) == 5 and max(found["vec_id"].to_pylist()) < 50
+    assert sum(len(call.args[1]) for call in neighbours.squared_distances.call_args_list) < 500
+
+
 def test_recall_on_a_whole_table(spark, large_dir):
     exact = brute_force(stored_rows(large_dir, "embeddings", "vec_id", "embedding"), 100, 10)
     found = rows_of(queries.nearest_neighbours(spark, large_dir))
