@@ -18,7 +18,7 @@ from larder.llm.token_files import read_token_files, token_manifest, write_token
 from larder.llm.tokens import vocabulary_path
 from larder.llm.toxicity import score_toxicity, train_toxicity_model
 from larder.llm.url_filter import judge_pages
-from larder.scratch import scratch_path
+from larder.scratch import materialize, scratch_path
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +97,5 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(described, settings.SHARDS)
+    placed = assign_shards(materialize(described, "sizes"), settings.SHARDS)
     return placed.withColumn("grown_shard", shard_of("doc_id", settings.SHARDS + 1))
