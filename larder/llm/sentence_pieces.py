@@ -154,8 +154,9 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
 
     With `verify`, the ids are also decoded, and `round_trip` tells whether that gave the text back.
     A null or empty text has no ids. A character that no piece covers goes as its bytes, or as the
-    unknown piece if the model has none for bytes. Where segmentations tie, the longer last piece
-    wins. Null ids and repeated rows all stay; no rows give no rows.
+    unknown piece if the model has none for bytes. So does a literal U+2581, which the library
+    would turn into a space. Where segmentations tie, the longer last piece wins. Null ids and
+    repeated rows all stay; no rows give no rows.
     """
     codec = share(documents.sparkSession, PieceCodec(model_path))
 
