@@ -63,12 +63,13 @@ def drop_near_copies(documents: DataFrame, shingle_words: int, max_distance: int
 
     It is the one with the smallest `doc_id`; a null id stays only if the component has no other.
     """
-    identity = F.struct("doc_id", F.xxhash64(whole_text()).alias("digest")).alias("identity")
+    # As one string, not a struct, this lets the last two steps share one shuffle of the texts.
+    identity = F.concat_ws(":", "doc_id", F.xxhash64(whole_text())).alias("identity")
     rooted = _rooted(documents, shingle_words, max_distance, identity)
     firsts = first_per_key(rooted, ["root"], [F.asc_nulls_last("doc_id"), "identity"])
     kept = materialize(firsts.select("identity"), "kept")
     rows = first_per_key(documents.select(whole_row(), identity), ["identity"], ["row.doc_id"])
-    return rows.join(kept, "identity", "left_semi").select("row.*")
+    return rows.join(kept, "identity").select("row.*")
 
 
 def _rooted(

@@ -19,6 +19,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     documents,
+    plan_of,
     prose,
     stored_rows,
     with_clashing_columns,
@@ -138,6 +139,12 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(firsts)
 
 
+def test_dropping_shuffles_the_texts_and_the_kept_ids_once_each(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    assert plan_of(drop_near_copies(table, 4, 4)).count("Exchange hashpartitioning") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert group_near_copies(documents(spark), 4, 4).isEmpty()
     assert drop_near_copies(documents(spark), 4, 4).isEmpty()
