@@ -8,7 +8,7 @@ over the texts, with no shuffle.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import buckets, owners, scramble, text_slices
+from larder.llm.arrays import buckets, owners, portions, scramble, text_slices
 from larder.llm.corpus import readable_text
 from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.words import split_words, word_hashes
@@ -36,7 +36,7 @@ PAIR_DISTANCES = (1, 2, 3)
 # A word also counts by its stem, so that an insult is known in forms that the labels never showed.
 STEM_LETTERS = 5
 
-# The bytes of text, or the features, that the fit works on at once. It shares a small machine.
+# The bytes of text, or the features, that the fit works on at once.
 _TRAINING_SLICE = 2**18
 
 
@@ -88,7 +88,7 @@ def train_toxicity_model(
 
     The fit sees at most `max_rows` whole texts and `max_bytes` bytes, half of each class where
     there are enough; scores are probabilities under that mix. Null and other labels are ignored,
-    and copies of a text count once. With no labelled text, every score is 0.5.
+    and copies of a text count once. Unless both classes have a text, every score is 0.5.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(documents, marked.where("label in (0, 1)"), max_rows, max_bytes)
@@ -118,7 +118,8 @@ def drop_toxic(
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = share(spark, ToxicityModel(model.features, model.weights, model.bias))
+    # A copy leaves behind the large lookup table, which each worker builds for itself.
+    shared = share(spark, replace(model))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -129,18 +130,16 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def fit(texts: pa.Array, toxic: np.ndarray, settings: Ftrl = Ftrl()) -> ToxicityModel:
     """Fit a model to texts in memory, one text at a time, in a fixed random order."""
-    if not len(texts):
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), bias=0.0)
-    examples = []
-    for run in text_slices(texts, _TRAINING_SLICE):
-        rows, features = _features(run)
-        ends = np.searchsorted(rows, np.arange(len(run)), "right")
-        examples += np.split(features.astype(np.int32), ends)[:-1]
-    features, scales = _feature_scales(examples, toxic)
+    if len(set(toxic)) < 2:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias=0.0)
+    features, scales = _feature_scales(texts, toxic)
 
     # Coordinate 0 is the bias, which every example has and which is not pulled to zero.
-    is_used = _membership(features)
-    examples = [np.searchsorted(features, example[is_used[example]]) + 1 for example in examples]
+    examples, is_used = [], _membership(features)
+    for run in text_slices(texts, _TRAINING_SLICE):
+        rows, present = _features(run, wanted=is_used)
+        starts = np.searchsorted(rows, np.arange(1, len(run)))
+        examples += np.split(np.searchsorted(features, present) + 1, starts)
     scales, l1 = np.append(1.0, scales), np.append(0.0, np.full(len(features), settings.l1))
     pull, squares = np.zeros(len(scales)), np.zeros(len(scales))
 
@@ -162,25 +161,25 @@ def fit(texts: pa.Array, toxic: np.ndarray, settings: Ftrl = Ftrl()) -> Toxicity
     return ToxicityModel(features[weights != 0], weights[weights != 0], float(bias[0]))
 
 
-def _feature_scales(examples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _feature_scales(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that lean to one class, and the value that each has where it is present.
 
     The value is the size of the feature's log-count ratio (Wang and Manning, 2012), less its
     standard error. The thousands of ordinary words of a long text then add no noise to its score.
     """
-    sizes, leaning, scales = np.bincount(toxic, minlength=2)[:, None] + 1, [], []
-    edges = np.arange(0, 2**FEATURE_BITS + 1, _TRAINING_SLICE, dtype=np.int32)
-    cuts = [np.searchsorted(example, edges) for example in examples]
-    for block, first in enumerate(edges[:-1]):
-        parts = [example[cut[block] : cut[block + 1]] for example, cut in zip(examples, cuts)]
-        labels = np.repeat(toxic, list(map(len, parts)))
-        cells = labels * _TRAINING_SLICE + np.concatenate(parts) - first
-        counts = np.bincount(cells, minlength=2 * _TRAINING_SLICE).reshape(2, -1)
-        features = np.flatnonzero(counts.sum(axis=0) > 1)
+    counts = np.zeros((2, 2**FEATURE_BITS), np.min_scalar_type(len(texts)))
+    for run in portions(pc.binary_length(texts).to_numpy(), _TRAINING_SLICE):
+        rows, present = _features(texts[run])
+        cells = toxic[run][rows].astype(np.int64) << FEATURE_BITS | present
+        np.add.at(counts.ravel(), cells, counts.dtype.type(1))
+
+    sizes, leaning, scales = np.bincount(toxic)[:, None] + 1, [], []
+    for first in range(0, 2**FEATURE_BITS, _TRAINING_SLICE):
+        features = first + np.flatnonzero(counts[:, first : first + _TRAINING_SLICE].sum(0) > 1)
         smoothed = counts[:, features] + sizes / sizes.sum()
         rates = np.log(smoothed / sizes)
         scale = np.abs(rates[1] - rates[0]) - np.sqrt((1 / smoothed).sum(axis=0))
-        leaning.append(first + features[scale > 0].astype(np.int32))
+        leaning.append(features[scale > 0])
         scales.append(scale[scale > 0])
     return np.concatenate(leaning), np.concatenate(scales)
 
