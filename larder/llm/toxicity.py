@@ -34,7 +34,12 @@ FEATURE_BITS = 24
 PAIR_DISTANCES = (1, 2, 3)
 
 # A word also counts by its stem, so that an insult is known in forms that the labels never showed.
-STEM_LETTERS = 5
+# Stems differ in length, so each of these is offered and the fit keeps those that matter.
+STEM_LETTERS = (4, 6)
+
+# A text that harps on a stem is told from one that mentions it: each further form in which it uses
+# the stem is a feature of its own, and the last of these stands for that many forms or more.
+STEM_FORMS = 4
 
 # The bytes of text, or the features, that the fit works on at once.
 _TRAINING_SLICE = 2**18
@@ -198,21 +203,39 @@ def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     """
     words = split_words(texts)
     hashes, rows, half = word_hashes(words.spellings), owners(words.bounds), FEATURE_BITS - 1
-    stems = ~word_hashes(pc.utf8_slice_codeunits(words.spellings, 0, STEM_LETTERS))
 
-    def keys(rows: np.ndarray, features: np.ndarray, valid: np.ndarray) -> np.ndarray:
-        keep = valid if wanted is None else valid & wanted[features]
+    def keys(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        keep = slice(None) if wanted is None else wanted[features]
         return rows[keep] << FEATURE_BITS | features[keep]
 
-    everywhere, running = np.ones(len(rows), bool), hashes[words.places]
-    found = [keys(rows, buckets(form, half)[words.places], everywhere) for form in (hashes, stems)]
+    # Spellings that differed only in case are one word.
+    _, firsts, alike = np.unique(hashes, return_index=True, return_inverse=True)
+    users, used = _halves(_distinct(rows << 32 | firsts[alike][words.places]), 32)
+    found = [keys(users, buckets(hashes, half)[used])]
+    for letters in STEM_LETTERS:
+        stems = word_hashes(pc.utf8_slice_codeunits(words.spellings, 0, letters))
+        uses = np.sort(users << 32 | buckets(stems, 32)[used])
+        for form in range(STEM_FORMS):
+            user, stem = _halves(uses, 32)
+            found.append(keys(user, buckets(scramble(stem * STEM_FORMS + form), half)))
+            uses = uses[1:][uses[1:] == uses[:-1]]
+
+    running = hashes[words.places]
     for distance in PAIR_DISTANCES:
         first = scramble(hashes + distance)[words.places[:-distance]]
         pairs = buckets(first ^ running[distance:], half) + 2**half
-        found.append(keys(rows[distance:], pairs, rows[distance:] == rows[:-distance]))
-    ordered = np.sort(np.concatenate(found))
-    distinct = ordered[np.diff(ordered, prepend=-1) != 0]
-    return distinct >> FEATURE_BITS, distinct & (2**FEATURE_BITS - 1)
+        within = rows[distance:] == rows[:-distance]
+        found.append(keys(rows[distance:][within], pairs[within]))
+    return _halves(_distinct(np.concatenate(found)), FEATURE_BITS)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def _halves(numbers: np.ndarray, low_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> low_bits, numbers & (2**low_bits - 1)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from statistics import mean
@@ -63,7 +64,7 @@ def test_held_out_labels_are_predicted(spark, large_dir):
         held_out = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
         return mean(row.predicted for row in held_out)
 
-    assert share_flagged(1) >= 0.85 and share_flagged(0) <= 0.01
+    assert share_flagged(1) >= 0.9 and share_flagged(0) <= 0.01
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
@@ -94,6 +95,22 @@ def test_pairs_of_words_that_are_harmless_alone_are_learned(gap):
     assert flagged(model, *unseen) == [False, True] * 10
 
 
+def test_harping_on_a_stem_is_told_from_mentioning_it():
+    def text(n: int, forms: int) -> str:
+        endings = random.Random(n).sample(range(10**6), forms)
+        return " ".join([prose(n), *(f"blimzor{ending} BLIMZOR{ending}" for ending in endings)])
+
+    model = fitted([(n, text(n, 4 if n % 2 else 1), n % 2) for n in range(400)])
+    unseen = [text(1000 + forms, forms) for forms in (0, 1, 4, 50)]
+    assert flagged(model, *unseen) == [False, False, True, True]
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [text.upper() if n % 2 else text for n, text, _ in ROWS[:40]] + ["", "one"]
+    alone = [model.scores(pa.array([text]))[0] for text in texts]
+    assert model.scores(pa.array(texts)).tolist() == alone
+
+
 def test_the_l1_term_makes_the_model_small(model):
     assert len(model.weights) < len(fitted(ROWS, Ftrl(l1=0, steps=6000)).weights) / 5
 
