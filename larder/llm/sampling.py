@@ -16,6 +16,9 @@ from larder.scratch import materialize
 # Examples that have more features than this on average count as several steps of a fit each.
 FEATURES_PER_STEP = 2000
 
+# A drawn text waits one turn longer for every so many of its bytes.
+BYTES_PER_TURN = 8192
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
@@ -24,18 +27,20 @@ def labelled_sample(
 
     `labels` holds `doc_id` and `label`; its rows with a null or without a document are ignored.
     Every label gets about the same number of rows, as far as it has them, and a text is returned
-    once per label however many copies were drawn. The draw depends on the ids alone, not on their
-    order or partitioning. Only ids are shuffled; the texts are scanned once.
+    once per label however many copies were drawn. Very long texts get the room that ordinary ones
+    leave, so that a few books cannot crowd a label out. The draw does not depend on the order or
+    partitioning of rows. Only ids are shuffled; the texts are scanned once.
     """
     drawn = _draw_ids(documents, labels, max_rows)
     texts = documents.select("doc_id", readable_text().alias("text"))
+    size = F.octet_length("text")
     candidates = materialize(
         texts.join(F.broadcast(drawn), "doc_id").select(
-            "turn",
+            (F.col("turn") + F.floor(size / BYTES_PER_TURN)).alias("turn"),
             "label",
             "text",
             F.xxhash64("label", "text").alias("digest"),
-            F.octet_length("text").alias("size"),
+            size.alias("size"),
             F.monotonically_increasing_id().alias("candidate"),
         ),
         "sample",
