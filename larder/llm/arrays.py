@@ -47,10 +47,21 @@ def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> list[pa.Array]:
 
 
 def row_slices(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    """The rows of `batches` in runs whose column `text` is small enough to be worked on at once."""
+    """The rows of `batches`, joined or cut into runs with up to `budget` bytes of `text`.
+
+    A longer text is a run alone.
+    """
+    waiting, room = [], budget
     for batch in batches:
-        for run in portions(pc.binary_length(batch["text"]).to_numpy(), budget):
-            yield batch[run]
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        for run in portions(sizes, budget):
+            if waiting and sizes[run].sum() > room:
+                joined, waiting, room = pa.concat_batches(waiting), [], budget
+                yield joined
+            waiting.append(batch[run])
+            room -= sizes[run].sum()
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from larder.llm.arrays import bounds_of, buckets, bytes_of, owners, spans, text_
 from larder.llm.corpus import readable_text
 from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.words import Words, split_words
-from larder.llm.workers import share
+from larder.llm.workers import share, tidy_udf
 
 log = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = share(spark, model)
 
-    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    @tidy_udf("lang_pred string, score double, accepted boolean")
     def language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.predict(run) for run in text_slices(texts)])
 

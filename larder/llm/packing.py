@@ -23,7 +23,7 @@ from larder.llm.hilbert import hilbert_keys
 from larder.llm.offsets import with_offsets
 from larder.llm.tokens import DocumentEncoder
 from larder.llm.wordwise import ENCODING_BYTES
-from larder.llm.workers import share
+from larder.llm.workers import share, tidy
 from larder.scratch import materialize
 
 ID_BYTES = 4
@@ -102,6 +102,7 @@ def _encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     """Each row's ids and key, and a `row_id` that tells it from all others once it is stored."""
     encoder = share(documents.sparkSession, DocumentEncoder(tokenizer_path, end_id))
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, ENCODING_BYTES):
             ids, bounds = encoder.value.encode_documents(rows["text"])

@@ -28,7 +28,7 @@ from larder.llm.arrays import row_slices, values_of
 from larder.llm.corpus import ids_and_texts
 from larder.llm.merges import pair_rule
 from larder.llm.wordwise import ENCODING_BYTES, WordwiseEncoder
-from larder.llm.workers import share
+from larder.llm.workers import share, tidy
 
 # How SentencePiece writes a space, what it decodes an unknown piece to, and how far below the
 # worst piece it scores an unknown character.
@@ -160,6 +160,7 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     """
     codec = share(documents.sparkSession, PieceCodec(model_path))
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, ENCODING_BYTES):
             columns = {"doc_id": rows["doc_id"], "ids": codec.value.encode_texts(rows["text"])}

@@ -16,7 +16,7 @@ from xxhash import xxh64_digest
 
 from larder.llm.corpus import whole_row, whole_text
 from larder.llm.hamming import spanning_links
-from larder.llm.workers import prepare_workers
+from larder.llm.workers import prepare_workers, tidy_udf
 from larder.operators.graph import connected_components
 from larder.operators.ranking import first_per_key
 from larder.operators.skew import join_skewed, lookup
@@ -88,7 +88,7 @@ def _rooted(
 def _fingerprints(spark: SparkSession, shingle_words: int) -> Column:
     prepare_workers(spark)
 
-    @F.arrow_udf("bigint")
+    @tidy_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 

@@ -22,7 +22,7 @@ from larder.llm.corpus import ids_and_texts
 from larder.llm.offsets import with_offsets
 from larder.llm.tokens import DocumentEncoder
 from larder.llm.wordwise import ENCODING_BYTES
-from larder.llm.workers import prepare_workers, share
+from larder.llm.workers import prepare_workers, share, tidy
 from larder.scratch import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
@@ -44,6 +44,7 @@ def write_token_files(
     """
     encoder = share(documents.sparkSession, DocumentEncoder(tokenizer_path, end_id))
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, ENCODING_BYTES):
             ids, bounds = encoder.value.encode_documents(rows["text"])

@@ -21,7 +21,7 @@ from larder.llm.arrays import buckets, owners, portions, scramble, text_slices
 from larder.llm.corpus import readable_text
 from larder.llm.sampling import labelled_sample, training_order
 from larder.llm.words import split_words, word_hashes
-from larder.llm.workers import share
+from larder.llm.workers import share, tidy_udf
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,7 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     # A copy leaves behind the large lookup table, which each worker builds for itself.
     shared = share(spark, replace(model))
 
-    @F.arrow_udf("double")
+    @tidy_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value.scores(run) for run in text_slices(texts)]))
 

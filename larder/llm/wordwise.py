@@ -15,8 +15,8 @@ IDS = pa.list_(pa.int32())
 # How much an encoder may remember. Beyond it, only the words of the latest slice are kept.
 MEMORY_BYTES = 80 * 1024 * 1024
 
-# The text to encode at once, a little over one batch. Each slice scans the remembered words.
-ENCODING_BYTES = 9 * 1024 * 1024
+# The text to encode at once: several batches, since each slice scans the remembered words.
+ENCODING_BYTES = 8 * 1024 * 1024
 
 # New words become Python objects, many times their size, so they are handled in small runs.
 _NEW_WORD_BYTES = 32 * 1024

@@ -1,21 +1,28 @@
-"""Getting this library and its models to the Python workers of a cluster."""
+"""Getting this library and its models to a cluster's Python workers, and keeping those small."""
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import zipfile
+from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import Broadcast, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 import larder
 from larder.scratch import scratch_path
 from larder.sources.folders import Folder
 
-# A batch is held several times over, in the JVM and in Python. Spark's own limit is 64 MB.
-BATCH_BYTES = 8 * 1024 * 1024
+# A batch is held several times over outside the JVM's heap, in buffers that double as they grow
+# and are kept afterwards. So this is just under a power of two. Spark's own limit is 64 MB.
+BATCH_BYTES = 1_000_000
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -45,3 +52,41 @@ def share[Model](spark: SparkSession, model: Model) -> Broadcast[Model]:
     """Broadcast a model, whose size must not depend on the corpus, with the code that it needs."""
     prepare_workers(spark)
     return spark.sparkContext.broadcast(model)
+
+
+def tidy[Batch](
+    task: Callable[[Iterator[Batch]], Iterator[Batch]],
+) -> Callable[[Iterator[Batch]], Iterator[Batch]]:
+    """Make a task hand freed memory back to the system when it starts and when it ends.
+
+    Workers outlive their tasks. Each would otherwise stay as large as in its most demanding one,
+    also while the JVM needs the room for a later stage.
+    """
+
+    @wraps(task)
+    def tidy_task(batches: Iterator[Batch]) -> Iterator[Batch]:
+        _release_memory()
+        yield from task(batches)
+        _release_memory()
+
+    return tidy_task
+
+
+def tidy_udf(returns: str) -> Callable[[Callable[[pa.Array], pa.Array]], Callable[..., Column]]:
+    """Like `arrow_udf` for a function of one column, but in `tidy` tasks."""
+
+    def decorate(work: Callable[[pa.Array], pa.Array]) -> Callable[..., Column]:
+        def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(work, batches)
+
+        task.__name__ = work.__name__
+        return F.arrow_udf(tidy(task), returns)
+
+    return decorate
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # numpy and the tokenizers allocate through the C library; only the GNU one has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
