@@ -26,7 +26,8 @@ def propagate_trust(
 
     Each seed starts with 1, so scores mean the same in a graph of any size. In each step, every
     host passes `damping` of what it last received on to its neighbours, in equal parts. Steps end
-    when at most `tolerance` of the seeds' mass is still on its way. A hub is only ever summed over
+    when all further ones could add at most `tolerance` to all scores together. So no score is more
+    than that below its exact value, however many seeds there are. A hub is only ever summed over
     or joined to one row, so its links never have to fit in one task.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
@@ -38,9 +39,9 @@ def propagate_trust(
         rows, measures = materialize_measured(wave, "wave", mass=F.sum("mass"))
         return rows, measures["mass"] or 0.0
 
-    wave, seeded = stored(start.distinct().withColumn("mass", F.lit(1.0)))
-    waves, moving = [wave], seeded
-    while moving > tolerance * seeded:
+    wave, moving = stored(start.distinct().withColumn("mass", F.lit(1.0)))
+    waves = [wave]
+    while moving * damping / (1 - damping) > tolerance:
         arrivals = join_skewed(steps, wave, "node").groupBy(F.col("onward").alias("node"))
         passed_on = damping * F.sum(F.col("mass") / F.col("degree"))
         wave, moving = stored(arrivals.agg(passed_on.alias("mass")))

@@ -102,6 +102,31 @@ def test_distrust_flows_back_along_links_and_trust_outweighs_it(spark):
     assert (careless.trust, careless.distrust) == pytest.approx((0.85, 0.425))
 
 
+def test_thousands_of_unrelated_seeds_change_no_verdict(spark):
+    chain = [
+        page(1, "casino.example.org"),
+        page(2, "farm.org", "casino.example.org"),
+        page(3, "feeder.org", "farm.org"),
+    ]
+    unrelated = [page(n, f"site{n}.com") for n in range(4, 2004)]
+    for rows in (chain, chain + unrelated):
+        judged = judge_pages(frame(spark, PAGES, rows), URL_RULES).where("page_id <= 3")
+        _, verdicts, distrust = zip(*rows_of(judged, "page_id", "verdict", "distrust"))
+        assert verdicts == (BLOCK,) * 3
+        assert distrust == pytest.approx((1, 0.85, 0.85**2))
+
+
+def test_many_tiny_shares_still_add_up_at_a_hub(spark):
+    farms = [f"farm{n}" for n in range(10_000)]
+    edges = [link for farm in farms for link in (("hub", farm), (farm, "casino"))]
+    seeds = [("casino", False), *((f"site{n}", True) for n in range(2000))]
+    scores = propagate_trust(
+        frame(spark, "source string, target string", edges),
+        frame(spark, "host string, trusted boolean", seeds),
+    )
+    assert rows_of(scores.where("host = 'hub'"), "distrust") == [(pytest.approx(0.85**2),)]
+
+
 def test_a_whole_table_follows_the_rules(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir)
     by_rule = judged.withColumn("verdict", F.expr("nvl2(rule, verdict, NULL)"))
