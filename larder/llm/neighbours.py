@@ -5,9 +5,10 @@ over their true one follows the chi-square law with m degrees of freedom. A quer
 the order of projected distance and verifies them. It stops once a vector nearer than its k-th best
 would, with the chosen confidence, have come up already.
 
-A kd-tree fitted on a bounded sample cuts all vectors into cells. A query first searches its own
-cell, then the other cells that the stopping test has not ruled out. A task holds one tile of a
-cell, in a kd-tree of its own, and one block of queries.
+Only vectors of equal length have a distance. For each length, a kd-tree fitted on a bounded sample
+cuts all its vectors into cells. A query first searches its own cell, then the other cells of its
+length that the stopping test has not ruled out. A task holds one tile of a cell, in a kd-tree of
+its own, and one block of queries.
 """
 
 from __future__ import annotations
@@ -38,15 +39,21 @@ _WORKING_PAIRS = 2**16
 # Equal vectors may be projected a rounding error apart, relative to their squared length.
 _ROUNDING = 1e-24
 
+# A cell's number is this many times the length of its vectors, plus its leaf.
+_CELLS_PER_LENGTH = 2**32
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """`entries` is a stored table of every usable `vec_id` and `embedding` with its `cell`."""
+    """`entries` is a stored table of every usable `vec_id` and `embedding` with its `cell`.
+
+    Vectors of length n are projected by the first n rows of `projection` and cut by `cells[n]`.
+    """
 
     projection: np.ndarray
-    cells: KdTree
+    cells: dict[int, KdTree]
     cell_rows: int
     entries: DataFrame
 
@@ -57,25 +64,31 @@ def build_index(
     """Index every usable row of `vec_id` and `embedding`, in cells of up to about `cell_rows`.
 
     Only the borders of the cells are fitted on a sample, of at most `sample_rows` vectors. Rows
-    take no part if the id is null, or the vector is null, zero, holds null or non-finite
-    components, or lacks the most common length. No rows give an index that finds nothing.
+    take no part if the id is null, or the vector is null, zero, or holds null or non-finite
+    components. Vectors may differ in length. No rows give an index that finds nothing.
     """
-    lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-    length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = _usable(vectors).where(F.size("embedding") == length)
-    projection = np.random.default_rng(0).standard_normal((length, projections))
+    usable = _usable(vectors)
+    counts = dict(usable.groupBy(F.size("embedding")).count().collect())
+    size = sum(counts.values())
+    projection = np.random.default_rng(0).standard_normal((max(counts, default=1), projections))
 
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(size, 1)))
     wanted = min(sample_rows, 256 * math.ceil(size / cell_rows))
     sample = usable.where(draw < wanted).orderBy(draw, "vec_id").limit(wanted).toArrow()
-    points = _matrix(sample["embedding"], length) @ projection
-    cells = KdTree.fit(points, min(size / cell_rows, len(points) / 8))
+    sampled = {length: points for length, _, points in _projected(sample["embedding"], projection)}
+    cells = {}
+    for length, count in counts.items():
+        points = sampled.get(length, np.empty((0, projections)))
+        cells[length] = KdTree.fit(points, min(count / cell_rows, len(points) / 8))
 
     shared = share(vectors.sparkSession, cells)
 
     @F.arrow_udf("bigint")
     def cell_of(embeddings: pa.Array) -> pa.Array:
-        return pa.array(shared.value.leaf_of(_matrix(embeddings, length) @ projection))
+        numbers = np.empty(len(embeddings), np.int64)
+        for length, rows, points in _projected(embeddings, projection):
+            numbers[rows] = length * _CELLS_PER_LENGTH + shared.value[length].leaf_of(points)
+        return pa.array(numbers)
 
     entries = materialize(usable.withColumn("cell", cell_of("embedding")), "index")
     return NeighbourIndex(projection, cells, cell_rows, entries)
@@ -86,17 +99,18 @@ def search_index(
 ) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank`, `vec_id` and `score`.
 
-    `queries` has `vec_id` and `embedding`, usable by the rules of the index. A query never finds
-    its own id. The score is the exact distance in double precision, and ties go to the smaller
-    `vec_id`. Each true neighbour is found with a probability of at least `confidence`; with fewer
-    than `k` candidates, all are. Repeated rows of the index count as different candidates, and of
-    queries that share an id only the smallest vector is searched for.
+    `queries` has `vec_id` and `embedding`, usable by the rules of the index. A query's candidates
+    are the vectors of its own length with another id. The score is the exact distance in double
+    precision, and ties go to the smaller `vec_id`. Each true neighbour is found with a probability
+    of at least `confidence`; with fewer than `k` candidates, all are. Repeated rows of the index
+    count as different candidates, and of queries that share an id only the smallest vector is
+    searched for.
     """
     if k < 1 or not 0 < confidence < 1:
         raise ValueError("k must be at least 1, and the confidence between 0 and 1.")
     projection, indexed = index.projection, Side(index.entries, "vec_id", 2 * index.cell_rows)
     quantile = chi_square_quantile(confidence, degrees=projection.shape[1])
-    usable = _usable(queries).where(F.size("embedding") == len(projection))
+    usable = _usable(queries).where(F.size("embedding").isin(list(index.cells)))
     asked = usable.groupBy(F.col("vec_id").alias("query_id")).agg(
         F.min("embedding").alias("embedding")
     )
@@ -147,6 +161,16 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, length)
 
 
+def _projected(
+    embeddings: pa.Array | pa.ChunkedArray, projection: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length among `embeddings`, with the numbers of its rows and their projected points."""
+    lengths = np.asarray(pc.list_value_length(embeddings))
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        yield length, rows, _matrix(embeddings.take(rows), length) @ projection[:length]
+
+
 def _reach(points: np.ndarray, radius: np.ndarray, quantile: float) -> np.ndarray:
     """The squared projected distance beyond which the test rules out anything within `radius`."""
     return quantile * radius**2 + _ROUNDING * (points**2).sum(axis=-1)
@@ -158,16 +182,23 @@ def _routed(index: NeighbourIndex, queries: DataFrame, quantile: float, at_home:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in portions(np.full(len(batch), 2**cells.value.depth), _WORKING_PAIRS):
-                block = batch[run]
-                points = _matrix(block["embedding"], len(projection)) @ projection
-                rows, targets = np.arange(len(block)), cells.value.leaf_of(points)
-                if not at_home:
-                    reach = _reach(points, block["radius"].to_numpy(), quantile)
-                    rows, reached, _ = cells.value.leaves_within(points, reach)
-                    away = reached != targets[rows]
-                    rows, targets = rows[away], reached[away]
-                yield block.take(rows).append_column("cell", pa.array(targets))
+            for length, members, points in _projected(batch["embedding"], projection):
+                yield from route_length(batch.take(members), points, length)
+
+    def route_length(
+        batch: pa.RecordBatch, projected: np.ndarray, length: int
+    ) -> Iterator[pa.RecordBatch]:
+        tree = cells.value[length]
+        for run in portions(np.full(len(batch), 2**tree.depth), _WORKING_PAIRS):
+            block, points = batch[run], projected[run]
+            rows, targets = np.arange(len(block)), tree.leaf_of(points)
+            if not at_home:
+                reach = _reach(points, block["radius"].to_numpy(), quantile)
+                rows, reached, _ = tree.leaves_within(points, reach)
+                away = reached != targets[rows]
+                rows, targets = rows[away], reached[away]
+            numbers = pa.array(length * _CELLS_PER_LENGTH + targets)
+            yield block.take(rows).append_column("cell", numbers)
 
     schema = "query_id bigint, embedding array<double>, radius double, cell bigint"
     return queries.select("query_id", "embedding", "radius").mapInArrow(route, schema)
@@ -177,6 +208,9 @@ def _search_tile(
     entries: pa.Table, probes: pa.Table, projection: np.ndarray, k: int, quantile: float
 ) -> pa.Table:
     """For each probe, the `k` nearest entries that are verified before the stopping test holds."""
+    if not len(entries):
+        return _FOUND.empty_table()
+    projection = projection[: len(entries["embedding"][0])]
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["embedding"], len(projection))
     tree = IndexedPoints(vectors @ projection)
     queries = _matrix(probes["embedding"], len(projection))

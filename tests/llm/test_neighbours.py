@@ -97,6 +97,18 @@ def test_recall_across_many_cells_with_a_third_of_the_rows_alike(spark, many_par
     assert [row[2:] for row in found if row[0] == 60] == [(n, 0.0) for n in (0, 3, 6, 9, 12)]
 
 
+def test_vectors_of_every_length_find_neighbours_of_their_own_length(spark):
+    chance = np.random.default_rng(5)
+    lengths = [3, 8, 8] * 200 + [20] * 3 + [1] * 20
+    rows = [(n, chance.standard_normal(length).tolist()) for n, length in enumerate(lengths)]
+    found = searched(spark, rows, 10, 5, cell_rows=60)
+    assert {row[0] for row in found} == set(range(0, len(rows), 10))
+    assert all(lengths[query_id] == lengths[vec_id] for query_id, _, vec_id, _ in found)
+    for length in set(lengths):
+        exact = brute_force([row for row in rows if len(row[1]) == length], 10, 5)
+        assert recall([row for row in found if lengths[row[0]] == length], exact) >= 0.95
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     usable = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (1, [0.0, -1.0]), (-2, [1e30, 1e-30])]
     faulty = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
