@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.corpus import readable_text
-from larder.operators.skew import lookup
+from larder.operators.skew import join_skewed, lookup
 from larder.scratch import materialize
 
 # Examples that have more features than this on average count as several steps of a fit each.
@@ -26,27 +26,27 @@ def labelled_sample(
     """Whole texts, `text` and `label`, in at most `max_rows` rows and `max_bytes` bytes of text.
 
     `labels` holds `doc_id` and `label`; its rows with a null or without a document are ignored.
-    Every label gets about the same number of rows, as far as it has them, and a text is returned
-    once per label however many copies were drawn. Very long texts get the room that ordinary ones
-    leave, so that a few books cannot crowd a label out. The draw does not depend on the order or
-    partitioning of rows. Only ids are shuffled; the texts are scanned once.
+    Every label gets about the same number of distinct texts, as far as it has them: copies are
+    folded before the draw, so a text takes one place per label. Very long texts get the room that
+    ordinary ones leave, so that a few books cannot crowd a label out. The draw does not depend on
+    the order or partitioning of rows. Only ids and hashes are shuffled; texts are scanned twice.
     """
-    drawn = _draw_ids(documents, labels, max_rows)
     texts = documents.select("doc_id", readable_text().alias("text"))
-    size = F.octet_length("text")
+    drawn = texts.join(F.broadcast(_draw(texts, labels, max_rows, max_bytes)), "doc_id")
     candidates = materialize(
-        texts.join(F.broadcast(drawn), "doc_id").select(
-            (F.col("turn") + F.floor(size / BYTES_PER_TURN)).alias("turn"),
+        # Different texts may share an id.
+        drawn.where(F.xxhash64("text") == F.col("content")).select(
+            (F.col("turn") + F.floor(F.col("size") / BYTES_PER_TURN)).alias("turn"),
             "label",
             "text",
-            F.xxhash64("label", "text").alias("digest"),
-            size.alias("size"),
+            "digest",
+            "size",
             F.monotonically_increasing_id().alias("candidate"),
         ),
         "sample",
     )
 
-    distinct = candidates.where(F.col("size") <= max_bytes).groupBy("digest")
+    distinct = candidates.groupBy("digest")
     firsts = distinct.agg(*[F.min(name).alias(name) for name in ("turn", "size", "candidate")])
     so_far = F.sum("size").over(Window.orderBy("turn", "digest"))
     fitting = firsts.orderBy("turn", "digest").limit(max_rows).withColumn("so_far", so_far)
@@ -67,11 +67,20 @@ def training_order(sizes: np.ndarray, steps: int) -> np.ndarray:
     return np.concatenate([random.permutation(len(sizes)) for _ in range(passes)])
 
 
-def _draw_ids(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` labelled ids. An id's `turn` is about its random rank within its label."""
-    usable = labels.select("doc_id", "label").dropna()
-    usable = materialize(usable.join(documents.select("doc_id"), "doc_id", "left_semi"), "labels")
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+def _draw(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """At most `max_rows` distinct pairs of a `label` and a text of at most `max_bytes`.
+
+    A text is given by its hash `content`, its `size` and one `doc_id` that holds it. A pair's
+    `digest` is the hash of both parts, and its `turn` is about its random rank within its label.
+    """
+    content, size = F.xxhash64("text").alias("content"), F.octet_length("text").alias("size")
+    marks = labels.select("doc_id", "label").dropna().distinct()
+    marked = join_skewed(texts.select("doc_id", content, size), marks, "doc_id")
+    folded = marked.groupBy("label", "content", "size").agg(F.min("doc_id").alias("doc_id"))
+    usable = materialize(folded, "labels").where(F.col("size") <= max_bytes)
+
+    digest = F.xxhash64("label", "content")
+    chance = F.shiftrightunsigned(digest, 11) / 2**53
     ranked = lookup(usable, usable.groupBy("label").count(), "label")
-    turns = ranked.select("doc_id", "label", (chance * F.col("count")).alias("turn"))
-    return turns.where(F.col("turn") < 2 * max_rows).orderBy("turn", "label").limit(max_rows)
+    turns = ranked.withColumns({"digest": digest, "turn": chance * F.col("count")})
+    return turns.where(F.col("turn") < 2 * max_rows).orderBy("turn", "digest").limit(max_rows)

@@ -1,4 +1,4 @@
-"""What very long texts do to the bounded sample that classifiers learn from."""
+"""What very long texts and copies do to the bounded sample that classifiers learn from."""
 
 from __future__ import annotations
 
@@ -31,3 +31,18 @@ def test_books_do_not_crowd_ordinary_texts_out(spark):
 def test_a_book_is_taken_where_there_is_room(spark):
     texts = [book(0), prose(1), prose(2)]
     assert sampled_labels(spark, texts, ["long", "short", "short"]) == {"long": 1, "short": 2}
+
+
+def test_a_large_group_of_copies_takes_one_place(spark):
+    texts = [prose(n) for n in range(1200)] + [prose(0)] * 5000
+    counts = sampled_labels(spark, texts, ["a", "b"] * 600 + ["a"] * 5000)
+    assert counts.total() == 500 and min(counts.values()) > 200
+
+
+def test_all_distinct_texts_are_taken_where_they_fit_even_if_they_share_an_id(spark):
+    rows = [(n, "copy") for n in range(300)] + [(0, "twin"), (0, "twin"), (300, "other")]
+    marks = [(n, "a") for n in range(301)] + [(0, "a"), (1, "b")]
+    labels = frame(spark, "doc_id bigint, label string", marks)
+    sample = labelled_sample(documents(spark, rows), labels, 4, BUDGET).to_pylist()
+    pairs = sorted((row["label"], row["text"]) for row in sample)
+    assert pairs == [("a", "copy"), ("a", "other"), ("a", "twin"), ("b", "copy")]
